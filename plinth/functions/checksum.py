@@ -33,29 +33,72 @@ def crc_table(poly: int) -> np.ndarray:
 _TABLES: dict[int, np.ndarray] = {}
 
 
-def chunk_crcs(data: bytes, chunk: int, poly: int = CRC32C_POLY) -> bytes:
-    """Big-endian CRCs of every ``chunk``-byte piece of ``data`` (last one short)."""
-    n = len(data)
-    if n == 0:
-        return b""
+
+
+def _table(poly: int) -> np.ndarray:
     table = _TABLES.get(poly)
     if table is None:
         table = _TABLES[poly] = crc_table(poly)
-    full, rest = divmod(n, chunk)
-    buf = np.frombuffer(data, dtype=np.uint8)
-    out = []
-    if full:
-        grid = buf[: full * chunk].reshape(full, chunk)
-        crc = np.full(full, 0xFFFFFFFF, dtype=np.uint32)
-        for j in range(chunk):
-            crc = table[(crc ^ grid[:, j]) & 0xFF] ^ (crc >> 8)
-        out.append((crc ^ np.uint32(0xFFFFFFFF)).astype(">u4").tobytes())
-    if rest:
-        crc = np.uint32(0xFFFFFFFF)
-        for b in buf[full * chunk:]:
-            crc = table[(crc ^ b) & 0xFF] ^ (crc >> np.uint32(8))
-        out.append(np.array([crc ^ np.uint32(0xFFFFFFFF)], dtype=">u4").tobytes())
-    return b"".join(out)
+    return table
+
+
+def chunk_crcs_many(buffers: list, chunk: int, poly: int = CRC32C_POLY) -> list:
+    """Big-endian CRCs of every ``chunk``-byte piece of each buffer.
+
+    All chunks of all buffers advance together through one (chunks x chunk)
+    byte grid, one column per step; short last chunks are masked once their
+    bytes run out. Returns one ``bytes`` (4 per chunk) per buffer, None for None.
+    """
+    table = _table(poly)
+    counts, pieces = [], []
+    for b in buffers:
+        if b is None:
+            counts.append(None)
+            continue
+        data = bytes(b)
+        n = (len(data) + chunk - 1) // chunk
+        counts.append(n)
+        if n:
+            pieces.append(data)
+    total = sum(c for c in counts if c)
+    if total == 0:
+        return [None if c is None else b"" for c in counts]
+    grid = np.zeros((total, chunk), dtype=np.uint8)
+    lengths = np.full(total, chunk, dtype=np.int64)
+    row = 0
+    for data in pieces:
+        full, rest = divmod(len(data), chunk)
+        arr = np.frombuffer(data, dtype=np.uint8)
+        if full:
+            grid[row:row + full] = arr[: full * chunk].reshape(full, chunk)
+            row += full
+        if rest:
+            grid[row, :rest] = arr[full * chunk:]
+            lengths[row] = rest
+            row += 1
+    crc = np.full(total, 0xFFFFFFFF, dtype=np.uint32)
+    short = lengths < chunk
+    for j in range(chunk):
+        nxt = table[(crc ^ grid[:, j]) & 0xFF] ^ (crc >> np.uint32(8))
+        crc = np.where(short & (j >= lengths), crc, nxt) if short.any() else nxt
+    raw = (crc ^ np.uint32(0xFFFFFFFF)).astype(">u4").tobytes()
+    out, pos = [], 0
+    for c in counts:
+        if c is None:
+            out.append(None)
+        else:
+            out.append(raw[pos * 4:(pos + c) * 4])
+            pos += c
+    return out
+
+
+def chunk_crcs(data: bytes, chunk: int, poly: int = CRC32C_POLY) -> bytes:
+    """Big-endian CRCs of every ``chunk``-byte piece of ``data`` (last one short)."""
+    return chunk_crcs_many([data], chunk, poly)[0]
+
+
+# Rows are grouped so that one byte grid stays below this many bytes.
+_GRID_BUDGET = 64 << 20
 
 
 def crc32c_chunks_udf(bytes_per_crc: int):
@@ -63,7 +106,18 @@ def crc32c_chunks_udf(bytes_per_crc: int):
 
     @F.pandas_udf(T.BinaryType())
     def crc32c_chunks(blocks: pd.Series) -> pd.Series:
-        return blocks.map(lambda b: None if b is None else chunk_crcs(bytes(b), bytes_per_crc))
+        values = list(blocks)
+        out, group, size = [], [], 0
+        for v in values:
+            n = 0 if v is None else len(v)
+            if group and size + n > _GRID_BUDGET:
+                out.extend(chunk_crcs_many(group, bytes_per_crc))
+                group, size = [], 0
+            group.append(v)
+            size += n
+        if group:
+            out.extend(chunk_crcs_many(group, bytes_per_crc))
+        return pd.Series(out, dtype=object)
 
     return crc32c_chunks
 
@@ -89,4 +143,4 @@ def padded_digest_bytes(n_digest_bytes: Column) -> Column:
     power of two of their byte count, 32 at least."""
     # Bit length of (n - 1) via its binary text: exact, no floating-point log.
     bits = F.length(F.bin(F.greatest(n_digest_bytes, F.lit(32)).cast("bigint") - 1))
-    return F.shiftleft(F.lit(1).cast("bigint"), bits)
+    return F.pow(F.lit(2.0), bits).cast("bigint")

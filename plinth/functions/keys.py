@@ -57,3 +57,11 @@ def sequential_number(key: Column) -> Column:
     digits = F.substring(key, 2, 1 << 20)
     i = F.when(digits.rlike(f"^[0-9]{{{SEQ_DIGITS},}}$"), digits.try_cast("bigint") - 1)
     return F.when((i >= 0) & (sequential_key(i) == key), i)
+
+
+def sequential_key_text(i: int) -> str:
+    """Python form of :func:`sequential_key`, for literal bounds."""
+    code = SEQ_LETTER_BASE + i // SEQ_KEYS_PER_LETTER
+    if code >= SEQ_LETTER_SKIP_FROM:
+        code += SEQ_LETTER_SKIP
+    return f"{chr(code)}{i + 1:0{SEQ_DIGITS}d}"

@@ -60,7 +60,7 @@ def is_number(c, spaces: bool = False) -> Column:
 
 def parse_number(c, spaces: bool = False) -> Column:
     """The double value of a field accepted by :func:`is_number`, else null."""
-    v = F.trim(_col(c), " ") if spaces else _col(c)
+    v = F.trim(_col(c), F.lit(" ")) if spaces else _col(c)
     unsigned = F.regexp_replace(v, r"^[+-]", "")
     negative = v.startswith("-")
     special = (F.when(unsigned == "NaN", F.lit(float("nan")))
