@@ -41,7 +41,8 @@ def blob_blocks(blobs: DataFrame, block_bytes: int) -> DataFrame:
         "path", "length", "block",
         start.alias("block_start"),
         F.least(F.lit(block_bytes).cast("bigint"), F.col("length") - start).alias("block_bytes"),
-        F.substring("content", (start + 1).cast("int"), block_bytes).alias("data"))
+        # A binary cell holds less than 2 GiB, so the slice length fits an int.
+        F.substring("content", (start + 1).cast("int"), min(block_bytes, 2**31 - 1)).alias("data"))
 
 
 def _read_ranges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
