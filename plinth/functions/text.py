@@ -27,8 +27,8 @@ def _col(c) -> Column:
 
 
 def strip_trailing(line, sep: str = ",") -> Column:
-    """The line without the separators at its very end."""
-    return F.regexp_replace(_col(line), re.escape(sep) + "+\\z", "")
+    """The line without the separators at its very end (a character trim, no regex)."""
+    return F.rtrim(_col(line), F.lit(sep))
 
 
 def split_fields(line, sep: str = ",") -> Column:
@@ -43,6 +43,19 @@ def field_count(line, sep: str = ",") -> Column:
         F.size(F.split(stripped, re.escape(sep))))
 
 
+def with_fields(lines, sep: str = ",", line: str = "line"):
+    """Add ``fields`` (the split line) and ``n_fields`` (its count, 0 for a
+    line of only separators or an empty line).
+
+    The split is produced by a generator (``explode`` of a one-element
+    array), so it is computed once per line: filters on the fields cannot be
+    pushed beneath it and re-evaluate the split in every condition.
+    """
+    t = lines.withColumn("fields", F.explode(F.array(split_fields(line, sep))))
+    empty = (F.size("fields") == 1) & (F.get("fields", 0) == "")
+    return t.withColumn("n_fields", F.when(empty, F.lit(0)).otherwise(F.size("fields")))
+
+
 def field(fields, i: int) -> Column:
     """Field ``i`` (0-based) of a split array, null past the end."""
     return F.get(_col(fields), i)

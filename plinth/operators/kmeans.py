@@ -13,21 +13,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _nearest(features: Column, centers: list[list[float]]) -> tuple[Column, Column]:
-    """(cluster, squared distance) of the nearest center; ties to the lower index."""
-    best_c, best_d = None, None
-    for idx, center in enumerate(centers):
-        d = None
-        for j, value in enumerate(center):
-            term = (features[j] - F.lit(float(value))) * (features[j] - F.lit(float(value)))
-            d = term if d is None else d + term
-        if best_d is None:
-            best_c, best_d = F.lit(idx), d
-        else:
-            closer = d < best_d
-            best_c = F.when(closer, F.lit(idx)).otherwise(best_c)
-            best_d = F.when(closer, d).otherwise(best_d)
-    return best_c, best_d
+def _nearest(features: str, centers: list[list[float]]) -> tuple[Column, Column]:
+    """(cluster, squared distance) of the nearest center; ties to the lower index.
+
+    The k squared distances form one array; its minimum and the first
+    position holding it give the answer with each distance computed once.
+    The expression is written as one SQL text (exact double literals), so a
+    round costs one call to build instead of one per arithmetic step.
+    """
+    def dist(center):
+        return " + ".join(f"pow(`{features}`[{j}] - ({float(v)!r}D), 2)" for j, v in enumerate(center))
+    dists = "array(" + ", ".join(dist(c) for c in centers) + ")"
+    return (F.expr(f"CAST(array_position({dists}, array_min({dists})) - 1 AS INT)"),
+            F.expr(f"array_min({dists})"))
 
 
 def kmeans(vectors: DataFrame, initial: list[list[float]], max_rounds: int = 50,
@@ -46,9 +44,9 @@ def kmeans(vectors: DataFrame, initial: list[list[float]], max_rounds: int = 50,
     f = F.col(features)
     while rounds < max_rounds:
         rounds += 1
-        cluster, _ = _nearest(f, centers)
+        cluster, _ = _nearest(features, centers)
         if prev_centers is not None:
-            prev_cluster, _ = _nearest(f, prev_centers)
+            prev_cluster, _ = _nearest(features, prev_centers)
             changed = (prev_cluster != cluster).cast("int")
         else:
             changed = F.lit(1)
@@ -63,6 +61,6 @@ def kmeans(vectors: DataFrame, initial: list[list[float]], max_rounds: int = 50,
         prev_centers, centers = centers, new_centers
         if moved == 0:
             break
-    cluster, d2 = _nearest(f, centers)
+    cluster, d2 = _nearest(features, centers)
     result = vectors.select(id_col, cluster.cast("int").alias("cluster"), F.sqrt(d2).alias("distance"))
     return result, centers, rounds

@@ -17,7 +17,7 @@ from plinth.functions.checksum import (crc32_chunks, crc32c_chunks_udf, md5_byte
 from plinth.functions.text import byte_count, char_count
 from plinth.sinks.text import split_report_line, write_lines
 from plinth.sources.blobs import blob_blocks
-from plinth.sources.lines import load_table
+from plinth.sources.lines import load_lines, load_table, spread
 
 SPLIT_BYTES = 16384
 
@@ -152,11 +152,11 @@ def duplicate_files(blobs: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- runners
 
 def _text(spark, data_dir):
-    return load_table(spark, data_dir, "text_lines").select("path", "offset", "line")
+    return load_lines(spark, data_dir, "text_lines")
 
 
 def _blobs(spark, data_dir):
-    return load_table(spark, data_dir, "blob_files")
+    return spread(load_table(spark, data_dir, "blob_files").select("path", "content"))
 
 
 def split_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:

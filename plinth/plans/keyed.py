@@ -16,7 +16,7 @@ from plinth.operators.lookup import lookup, lookup_few, missing
 from plinth.operators.upsert import latest_per_key
 from plinth.session import work_path
 from plinth.sinks.tables import write_key_manifest, write_keyed
-from plinth.sources.lines import load_table
+from plinth.sources.lines import load_lines, load_table
 from plinth.sources.sensor import sensor_readings, sensor_rejects
 
 CELLS = ["datas", "types", "units"]
@@ -167,7 +167,7 @@ STORE_RANGE = ("0001000", "0002000")
 # ---------------------------------------------------------------- runners
 
 def _sensor_lines(spark, data_dir):
-    return load_table(spark, data_dir, "sensor_lines").select("path", "offset", "line")
+    return load_lines(spark, data_dir, "sensor_lines")
 
 
 def _store(spark, data_dir):

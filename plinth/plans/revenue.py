@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plinth.sinks.text import tsv_line, write_lines
-from plinth.sources.lines import load_table
+from plinth.sources.lines import load_lines
 from plinth.sources.revenue import revenue_records, revenue_rejects
 
 GROUP = ["month", "device"]
@@ -47,7 +47,7 @@ def revenue_median_approx(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "revenue_lines").select("path", "offset", "line")
+    return load_lines(spark, data_dir, "revenue_lines")
 
 
 def avg_revenue_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from plinth.functions.text import char_count
 from plinth.operators.sequence import with_previous
 from plinth.operators.topk import first_n, top_k, top_k_per_group
 from plinth.sinks.text import category_report_line, csv_line, write_lines
-from plinth.sources.lines import load_table
+from plinth.sources.lines import load_lines
 from plinth.sources.trending import (tag_trending, trending_keys, trending_records,
                                      trending_rejects, usable_growth_records)
 
@@ -52,17 +52,20 @@ def write_category_reach(reach: DataFrame, path: str) -> None:
     write_lines(reach, category_report_line(), path, order=["category"])
 
 
-def category_reach_approx(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Category reach from HyperLogLog++ sketches: one pass, no distinct shuffle.
+def category_reach_approx(lines: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Category reach from HyperLogLog sketches: one pass, no distinct shuffle.
 
-    Each task keeps a fixed-size sketch per category, so memory does not grow
-    with the number of videos. ``rsd`` is the relative standard deviation.
+    Each task keeps one fixed-size sketch per category (2^lg_k registers;
+    relative error about 1.04 / 2^(lg_k/2), under 1% at the default), so
+    memory does not grow with the number of videos, and only the sketches
+    are shuffled. A (video, country) pair is sketched as the length-prefixed
+    text ``len(video):video country``, which no other pair can produce.
     """
     keys = trending_keys(lines)
+    pair = F.concat(F.length("video_id").cast("string"), F.lit(":"), F.col("video_id"), F.col("country"))
     return (keys.groupBy("category")
-            .agg(F.approx_count_distinct("video_id", rsd).cast("bigint").alias("videos_est"),
-                 F.approx_count_distinct(F.struct("video_id", "country"), rsd)
-                  .cast("bigint").alias("pairs_est"))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("video_id", lg_k)).alias("videos_est"),
+                 F.hll_sketch_estimate(F.hll_sketch_agg(pair, lg_k)).alias("pairs_est"))
             .withColumn("avg_countries", F.col("pairs_est") / F.col("videos_est")))
 
 
@@ -265,7 +268,7 @@ def controversial_trend_typed(lines: DataFrame, k: int = 10) -> DataFrame:
 # ---------------------------------------------------------------- runners
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "trend_lines").select("path", "offset", "line")
+    return load_lines(spark, data_dir, "trend_lines")
 
 
 def category_reach_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

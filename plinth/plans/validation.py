@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plinth.sources.lines import load_table
+from plinth.sources.lines import load_lines
 from plinth.sources.revenue import tag_revenue
 from plinth.sources.sensor import tag_sensor
 from plinth.sources.trending import TRENDING_FIELDS
@@ -44,6 +44,5 @@ def rejects_summary(sources: dict[str, DataFrame]) -> DataFrame:
 
 
 def rejects_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    sources = {name: load_table(spark, data_dir, name).select("path", "offset", "line")
-               for name in REASONS}
+    sources = {name: load_lines(spark, data_dir, name) for name in REASONS}
     return rejects_summary(sources)

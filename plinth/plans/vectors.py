@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from plinth.operators.kmeans import kmeans
 from plinth.operators.sequence import with_dense_ids
 from plinth.session import work_path
-from plinth.sources.lines import load_table
+from plinth.sources.lines import load_lines
 from plinth.sources.vectors import vector_records, vector_rejects
 
 K = 5
@@ -44,7 +44,7 @@ def vector_kmeans(vectors: DataFrame, k: int = K, max_rounds: int = MAX_ROUNDS)
 
 
 def _lines(spark, data_dir):
-    return load_table(spark, data_dir, "vector_lines").select("path", "offset", "line")
+    return load_lines(spark, data_dir, "vector_lines")
 
 
 def prepare_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Building a Column otherwise captures the Python call stack and makes
+    # several JVM calls per operation, which dominates driver time for jobs
+    # that build expressions in loops.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

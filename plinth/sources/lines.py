@@ -18,9 +18,27 @@ from plinth.session import table_path
 LINE_SCHEMA = "path string, offset bigint, line string"
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over more tasks when it yields fewer partitions than the
+    session has cores (one small file, one row group).
+
+    Parsing and hashing are per-row CPU work; a large input already comes in
+    many splits and is returned unchanged, with no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def load_line_table(spark: SparkSession, path: str) -> DataFrame:
     """Open a Parquet line table (columns path, offset, line)."""
-    return spark.read.parquet(path).select("path", "offset", "line")
+    return spread(spark.read.parquet(path).select("path", "offset", "line"))
+
+
+def load_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Open the line table ``name`` of a data folder."""
+    return load_line_table(spark, table_path(data_dir, name))
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,5 +85,5 @@ def line_table_to_text(lines: DataFrame) -> DataFrame:
     return lines.select(F.col("line").alias("value"))
 
 
-__all__ = ["LINE_SCHEMA", "load_line_table", "load_table", "read_text_lines",
-           "line_table_to_text"]
+__all__ = ["LINE_SCHEMA", "load_line_table", "load_lines", "load_table", "read_text_lines",
+           "line_table_to_text", "spread"]

@@ -12,15 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plinth.functions.text import field, field_count, is_number, parse_number, split_fields
+from plinth.functions.text import field, is_number, parse_number, with_fields
 
 MIN_FIELDS = 9
 
 
 def tag_revenue(lines: DataFrame) -> DataFrame:
     """Add ``fields``, ``n_fields`` and ``reason`` (null when accepted)."""
-    t = (lines.withColumn("fields", split_fields("line"))
-              .withColumn("n_fields", field_count("line")))
+    t = with_fields(lines)
     reason = (F.when(F.col("n_fields") < MIN_FIELDS, F.lit("fields"))
                .when(~is_number(field("fields", 4), spaces=True), F.lit("revenue")))
     return t.withColumn("reason", reason)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plinth.functions.keys import metric_code, sensor_row_key
-from plinth.functions.text import field, field_count, parse_integer, split_fields
+from plinth.functions.text import field, parse_integer, with_fields
 
 SENSOR_FIELDS = 7
 EMPTY_UNIT = "NULL"
@@ -22,9 +22,7 @@ EMPTY_UNIT = "NULL"
 
 def tag_sensor(lines: DataFrame) -> DataFrame:
     """Add ``fields``, ``id`` and ``reason`` (null when accepted)."""
-    t = (lines.withColumn("fields", split_fields("line"))
-              .withColumn("n_fields", field_count("line"))
-              .withColumn("id", parse_integer(field("fields", 0), "int", plus_sign=True)))
+    t = with_fields(lines).withColumn("id", parse_integer(field("fields", 0), "int", plus_sign=True))
     reason = (F.when(F.col("n_fields") != SENSOR_FIELDS, F.lit("fields"))
                .when(F.col("id").isNull(), F.lit("id")))
     return t.withColumn("reason", reason)

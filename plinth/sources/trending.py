@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plinth.functions.text import (field, field_count, parse_day_first_date, parse_flag,
-                                   parse_integer, split_fields)
+                                   parse_integer, with_fields)
 
 # Field names in file order.
 TRENDING_COLUMNS = [
@@ -27,9 +27,7 @@ HEADER_FIRST_FIELD = "video_id"
 
 def tag_trending(lines: DataFrame) -> DataFrame:
     """Add ``fields`` (array), ``n_fields`` and ``accepted`` to a line table."""
-    return (lines
-            .withColumn("fields", split_fields("line"))
-            .withColumn("n_fields", field_count("line"))
+    return (with_fields(lines)
             .withColumn("accepted", (F.col("n_fields") == TRENDING_FIELDS)
                         & (field("fields", 0) != HEADER_FIRST_FIELD)))
 

@@ -11,15 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plinth.functions.text import field_count, is_number, parse_number, split_fields
+from plinth.functions.text import is_number, parse_number, with_fields
 
 SEPARATOR = " "
 
 
 def tag_vectors(lines: DataFrame, dim: int = 3) -> DataFrame:
     """Add ``fields`` and ``reason`` (null when accepted)."""
-    t = lines.withColumn("fields", split_fields("line", SEPARATOR))
-    n = F.when(F.col("line") == "", F.lit(1)).otherwise(field_count("line", SEPARATOR))
+    t = with_fields(lines, SEPARATOR)
+    # An empty line is one empty field (not a line of separators only).
+    n = F.when(F.col("line") == "", F.lit(1)).otherwise(F.col("n_fields"))
     all_numbers = F.forall("fields", lambda x: is_number(x))
     reason = (F.when(n != dim, F.lit("fields"))
                .when(~all_numbers, F.lit("number")))
