@@ -26,6 +26,24 @@ def line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return reader.parquet(source)
 
 
+def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """Session to build a stateful stream in.
+
+    The number of state partitions is fixed when a query first starts (it is
+    kept in the checkpoint), so it is chosen here once: by default the
+    cluster's default parallelism. A separate session carries the setting so
+    the caller's own shuffle settings stay untouched.
+    """
+    n = state_partitions or spark.sparkContext.defaultParallelism
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", str(n))
+    for key in ("spark.sql.session.timeZone",):
+        value = spark.conf.get(key, None)
+        if value is not None:
+            session.conf.set(key, value)
+    return session
+
+
 def _filesystem(path: str):
     from pyarrow import fs
     if path.startswith("file://"):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plinth.session import work_path
 from plinth.sources.revenue import revenue_records
 from plinth.streaming.common import (landing, line_stream, read_latest, run_until_caught_up,
-                                     write_version)
+                                     stream_session, write_version)
 
 AVG_SCHEMA = "month string, device string, avg_revenue double"
 
@@ -24,8 +24,10 @@ def revenue_updates(lines: DataFrame) -> DataFrame:
 
 def start_avg_revenue(spark: SparkSession, source: str, checkpoint: str, output: str,
                       trigger: dict | None = None, max_files_per_trigger: int | None = None,
-                         glob: str | None = None):
-    updates = revenue_updates(line_stream(spark, source, max_files_per_trigger, glob))
+                         glob: str | None = None,
+        state_partitions: int | None = None):
+    session = stream_session(spark, state_partitions)
+    updates = revenue_updates(line_stream(session, source, max_files_per_trigger, glob))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_version(batch, output, batch_id + 1)

@@ -18,7 +18,8 @@ from plinth.plans.keyed import CELLS, KEY
 from plinth.session import table_path, work_path
 from plinth.sources.sensor import sensor_readings, sensor_rejects
 from plinth.streaming.common import (committed_versions, landing, line_stream,
-                                     run_until_caught_up, version_path, write_version)
+                                     run_until_caught_up, stream_session, version_path,
+                                     write_version)
 
 STORE_SCHEMA = "row_key string, datas string, types string, units string"
 _POSITIONED = STORE_SCHEMA + ", src_path string, src_offset bigint"
@@ -30,7 +31,8 @@ def _rank() -> F.Column:
 
 def start_sensor_import(spark: SparkSession, initial: DataFrame, source: str, checkpoint: str,
                         output: str, trigger: dict | None = None,
-                        max_files_per_trigger: int | None = None, glob: str | None = None):
+                        max_files_per_trigger: int | None = None, glob: str | None = None,
+        state_partitions: int | None = None):
     """Start the stream. ``<output>/table/v=<n>`` are table snapshots (v=0 is
     the starting table), ``<output>/rejects/v=<n>`` the lines batch n-1 rejected."""
     table_out, rejects_out = f"{output}/table", f"{output}/rejects"
@@ -38,13 +40,14 @@ def start_sensor_import(spark: SparkSession, initial: DataFrame, source: str, ch
         start = initial.select(KEY, *CELLS, F.lit(None).cast("string").alias("src_path"),
                                F.lit(None).cast("bigint").alias("src_offset"))
         write_version(start, table_out, 0)
-    lines = line_stream(spark, source, max_files_per_trigger, glob)
+    session = stream_session(spark, state_partitions)
+    lines = line_stream(session, source, max_files_per_trigger, glob)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_version(sensor_rejects(batch), rejects_out, batch_id + 1)
         readings = sensor_readings(batch).select(
             KEY, *CELLS, F.col("path").alias("src_path"), F.col("offset").alias("src_offset"))
-        base = spark.read.schema(_POSITIONED).parquet(version_path(table_out, batch_id))
+        base = batch.sparkSession.read.schema(_POSITIONED).parquet(version_path(table_out, batch_id))
         merged = latest_per_key(base.unionByName(readings), KEY, CELLS + ["src_path", "src_offset"],
                                 _rank())
         write_version(merged.repartitionByRange(F.col(KEY)).sortWithinPartitions(KEY),

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from plinth.operators.topk import top_k
+from plinth.operators.topk import first_n, top_k
 from plinth.operators.upsert import latest_per_key
-from plinth.plans.trending import GROUP, _round_ratio_2
+from plinth.plans.trending import APPEARANCE_ORDER, GROUP, _round_ratio_2, dislike_growth_from
 from plinth.session import work_path
 from plinth.sources.trending import trending_keys, usable_growth_records
 from plinth.streaming.common import (has_version, landing, line_stream, read_latest,
-                                     run_until_caught_up, write_version)
+                                     run_until_caught_up, stream_session, write_version)
 
 REACH_SCHEMA = "category string, videos bigint, video_countries bigint, avg_countries double"
 GROWTH_SCHEMA = "video_id string, category string, country string, growth bigint"
@@ -45,9 +45,11 @@ def category_reach_updates(lines: DataFrame) -> DataFrame:
 
 def start_category_reach(spark: SparkSession, source: str, checkpoint: str, output: str,
                          trigger: dict | None = None, max_files_per_trigger: int | None = None,
-                         glob: str | None = None):
+                         glob: str | None = None,
+        state_partitions: int | None = None):
     """Start the stream; each batch writes the complete result as a new version."""
-    updates = category_reach_updates(line_stream(spark, source, max_files_per_trigger, glob))
+    session = stream_session(spark, state_partitions)
+    updates = category_reach_updates(line_stream(session, source, max_files_per_trigger, glob))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_version(batch.select("category", "videos", "video_countries", "avg_countries"),
@@ -65,7 +67,7 @@ _STATE_SCHEMA = "n int, d1 int, l1 long, k1 long, d2 int, l2 long, k2 long"
 
 def _two_earliest(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Keep a group's two earliest (date, likes, dislikes) records; emit its
-    growth when they change."""
+    growth when a second record exists and the two change."""
     if state.exists:
         n, d1, l1, k1, d2, l2, k2 = state.get
         held = [(d1, l1, k1), (d2, l2, k2)][:n]
@@ -78,19 +80,19 @@ def _two_earliest(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState)
         d = pdf["day"].to_numpy(np.int64)
         li = pdf["likes"].to_numpy(np.int64)
         k = pdf["dislikes"].to_numpy(np.int64)
-        order = np.lexsort((k, li, d))[:2]
-        cand = held + [(int(d[i]), int(li[i]), int(k[i])) for i in order]
-        held = sorted(cand)[:2]
+        order = np.lexsort((k, li, d))[:2] if len(d) > 2 else range(len(d))
+        held = sorted(held + [(int(d[i]), int(li[i]), int(k[i])) for i in order])[:2]
     if held == before:
         return
     pad = held + [(None, None, None)] * (2 - len(held))
     state.update((len(held), pad[0][0], pad[0][1], pad[0][2], pad[1][0], pad[1][1], pad[1][2]))
-    growth = None
-    if len(held) == 2:
-        (_, l1, k1), (_, l2, k2) = held
-        growth = ((k2 - k1) - (l2 - l1) + (1 << 63)) % (1 << 64) - (1 << 63)
+    if len(held) < 2:
+        # A single record has no growth yet: nothing to emit.
+        return
+    (_, l1, k1), (_, l2, k2) = held
+    growth = ((k2 - k1) - (l2 - l1) + (1 << 63)) % (1 << 64) - (1 << 63)
     yield pd.DataFrame({"video_id": [key[0]], "category": [key[1]], "country": [key[2]],
-                        "growth": pd.array([growth], dtype="Int64")})
+                        "growth": np.array([growth], dtype=np.int64)})
 
 
 def growth_updates(lines: DataFrame) -> DataFrame:
@@ -101,23 +103,67 @@ def growth_updates(lines: DataFrame) -> DataFrame:
                                     GroupStateTimeout.NoTimeout))
 
 
+FIRST_TWO_SCHEMA = ("video_id string, category string, country string, trending_date date, "
+                    "likes bigint, dislikes bigint")
+
+
 def start_controversial_top10(spark: SparkSession, source: str, checkpoint: str, output: str,
                               k: int = 10, trigger: dict | None = None,
-                              max_files_per_trigger: int | None = None, glob: str | None = None):
-    """Start the stream. ``<output>/growth`` holds the growth of every group
-    (versioned; changed groups replace their row), ``<output>/top`` the
-    current top k after each batch."""
-    updates = growth_updates(line_stream(spark, source, max_files_per_trigger, glob))
+                              max_files_per_trigger: int | None = None, glob: str | None = None,
+                              state_partitions: int | None = None):
+    """Start the stream with its state as a versioned table of every group's
+    two earliest records (``<output>/first_two/v=<n>``).
+
+    Each batch merges its usable records into the previous version with a
+    per-group limit of two (limited per task before the shuffle, all on the
+    JVM), writes the next version, and ranks the groups' growth into
+    ``<output>/top/v=<n>``. A late line with an earlier date displaces a
+    group's first two like any other.
+    """
+    session = stream_session(spark, state_partitions)
+    lines = line_stream(session, source, max_files_per_trigger, glob)
+    state_out, top_out = f"{output}/first_two", f"{output}/top"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        ss = batch.sparkSession
+        recs = usable_growth_records(batch).select(*GROUP, *APPEARANCE_ORDER)
+        if batch_id == 0 or not has_version(state_out, batch_id):
+            base = ss.createDataFrame([], FIRST_TWO_SCHEMA)
+        else:
+            base = ss.read.schema(FIRST_TWO_SCHEMA).parquet(f"{state_out}/v={batch_id}")
+        merged = first_n(base.unionByName(recs), GROUP, [F.col(c) for c in APPEARANCE_ORDER], 2, "rn")
+        write_version(merged.drop("rn"), state_out, batch_id + 1)
+        state = ss.read.schema(FIRST_TWO_SCHEMA).parquet(f"{state_out}/v={batch_id + 1}")
+        ranked = top_k(dislike_growth_from(state), [F.col("growth").desc(), *[F.col(c) for c in GROUP]], k)
+        write_version(ranked.select("rank", "video_id", "growth", "category", "country"),
+                      top_out, batch_id + 1)
+
+    return (lines.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def start_controversial_top10_state_store(
+        spark: SparkSession, source: str, checkpoint: str, output: str, k: int = 10,
+        trigger: dict | None = None, max_files_per_trigger: int | None = None,
+        glob: str | None = None, state_partitions: int | None = None):
+    """The same stream with per-group state in Spark's state store
+    (``applyInPandasWithState``): suited to long-running queries with small
+    batches, where rewriting a state table per batch would cost more than the
+    per-group Python calls. ``<output>/growth`` holds every group's growth
+    (versioned; changed groups replace their row), ``<output>/top`` the top k."""
+    session = stream_session(spark, state_partitions)
+    updates = growth_updates(line_stream(session, source, max_files_per_trigger, glob))
     growth_out, top_out = f"{output}/growth", f"{output}/top"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        base = read_latest_version(spark, growth_out, batch_id)
+        ss = batch.sparkSession
+        base = read_latest_version(ss, growth_out, batch_id)
         tagged = (base.withColumn("_v", F.lit(0))
                   .unionByName(batch.withColumn("_v", F.lit(1))))
         merged = latest_per_key(tagged.withColumn("_k", F.struct(*GROUP)), "_k",
                                 GROUP + ["growth"], F.col("_v")).drop("_k")
         write_version(merged, growth_out, batch_id + 1)
-        current = spark.read.parquet(f"{growth_out}/v={batch_id + 1}").where(F.col("growth").isNotNull())
+        current = ss.read.parquet(f"{growth_out}/v={batch_id + 1}").where(F.col("growth").isNotNull())
         ranked = top_k(current, [F.col("growth").desc(), *[F.col(c) for c in GROUP]], k)
         write_version(ranked.select("rank", "video_id", "growth", "category", "country"),
                       top_out, batch_id + 1)

@@ -52,9 +52,13 @@ def test_trending_streams_resume_and_match_batch(spark, scratch):
     _land(spark, land, "f2", TREND[4:6], "/t/DE.csv")
     run_until_caught_up(TS.start_category_reach(spark, land, ck1, out1, max_files_per_trigger=1))
     run_until_caught_up(TS.start_controversial_top10(spark, land, ck2, out2, max_files_per_trigger=1))
+    run_until_caught_up(TS.start_controversial_top10_state_store(spark, land, f"{scratch}/ck3", f"{scratch}/top3",
+                                                                 max_files_per_trigger=1))
     _land(spark, land, "f3", TREND[6:], "/t/late.csv")
     run_until_caught_up(TS.start_category_reach(spark, land, ck1, out1, max_files_per_trigger=1))
     run_until_caught_up(TS.start_controversial_top10(spark, land, ck2, out2, max_files_per_trigger=1))
+    run_until_caught_up(TS.start_controversial_top10_state_store(spark, land, f"{scratch}/ck3", f"{scratch}/top3",
+                                                                 max_files_per_trigger=1))
     # A restart with nothing new changes nothing.
     run_until_caught_up(TS.start_category_reach(spark, land, ck1, out1))
     everything = spark.read.parquet(land)
@@ -63,6 +67,8 @@ def test_trending_streams_resume_and_match_batch(spark, scratch):
     top = read_latest(spark, f"{out2}/top", TS.TOP_SCHEMA).collect()
     assert same_rows(top, trending.controversial_top_k(everything, 10).collect())
     assert {r["video_id"]: r["growth"] for r in top if r["country"] == "US"}["a"] == (31 - 1) - (12 - 10)
+    top3 = read_latest(spark, f"{scratch}/top3/top", TS.TOP_SCHEMA).collect()
+    assert same_rows(top3, top)
 
 
 def test_revenue_stream_resumes_and_matches_batch(spark, scratch):
