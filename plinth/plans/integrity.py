@@ -17,7 +17,7 @@ from plinth.functions.checksum import (crc32_chunks, crc32c_chunks_udf, md5_byte
 from plinth.functions.text import byte_count, char_count
 from plinth.sinks.text import split_report_line, write_lines
 from plinth.sources.blobs import blob_blocks
-from plinth.sources.lines import load_lines, load_table, spread
+from plinth.sources.lines import load_lines, load_table, read_split_lines, spread
 
 SPLIT_BYTES = 16384
 
@@ -55,6 +55,15 @@ def split_profile(lines: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame
                     F.floor(F.col("chars") / F.col("lines")).cast("bigint").alias("avg_len")))
 
 
+def split_profile_of_files(spark: SparkSession, paths, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """:func:`split_profile` straight from text files, grouped on the splits the
+    reader really made (file, split start and length)."""
+    t = read_split_lines(spark, paths, split_bytes)
+    return (t.groupBy("path", "start", "length")
+            .agg(F.count(F.lit(1)).alias("lines"), F.sum(char_count("line")).cast("bigint").alias("chars"))
+            .withColumn("avg_len", F.floor(F.col("chars") / F.col("lines")).cast("bigint")))
+
+
 def suspect_splits(profile: DataFrame) -> DataFrame:
     """Per file, the range with the greatest mean line length (lowest start on
     ties) and the file's greatest and least range means."""

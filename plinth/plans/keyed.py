@@ -17,6 +17,7 @@ from plinth.operators.upsert import latest_per_key
 from plinth.session import work_path
 from plinth.sinks.tables import write_key_manifest, write_keyed
 from plinth.sources.lines import load_lines, load_table
+from plinth.sources.keyed import sequential_keys
 from plinth.sources.sensor import sensor_readings, sensor_rejects
 
 CELLS = ["datas", "types", "units"]
@@ -118,8 +119,7 @@ def sequential_cells(table: DataFrame, cell: str = "c") -> DataFrame:
 
 def sequential_key_reads(table: DataFrame, n: int = 100000, cell: str = "c") -> DataFrame:
     """Read sequential keys 0..n-1: i, key, cell (null when absent) and found."""
-    spark = table.sparkSession
-    wanted = spark.range(n).select(F.col("id").alias("i")).withColumn(KEY, sequential_key(F.col("i")))
+    wanted = sequential_keys(table.sparkSession, n)
     # Sequential keys grow with i in binary order, so the wanted keys lie in
     # [key(0), key(n-1)]: a range the Parquet scan prunes on.
     in_range = F.col(KEY).between(sequential_key_text(0), sequential_key_text(max(n - 1, 0)))
@@ -137,7 +137,7 @@ def key_range_audit(table: DataFrame, cell: str = "c") -> DataFrame:
     present = sequential_cells(table, cell)
     top = present.agg(F.max("i").alias("m")).first()["m"]
     n = 0 if top is None else int(top) + 1
-    wanted = spark.range(n).select(F.col("id").alias("i"))
+    wanted = sequential_keys(spark, n).select("i")
     j = wanted.join(present.select("i", cell, F.lit(True).alias("_hit")), "i", "left")
     reason = (F.when(F.col("_hit").isNull(), F.lit("absent"))
                .when(F.col(cell).isNull(), F.lit("null")))

@@ -16,11 +16,20 @@ K = 5
 MAX_ROUNDS = 50
 
 
-def prepare_vectors(lines: DataFrame, dim: int = 3, partitions: int | None = None) -> DataFrame:
+def prepare_vectors(lines: DataFrame, dim: int = 3, partitions: int | None = None,
+                    ml_vectors: bool = False) -> DataFrame:
     """(id, features) for every accepted line; ids 0, 1, 2, ... in (path, offset)
-    order without gaps, numbered in parallel over range partitions."""
+    order without gaps, numbered in parallel over range partitions.
+
+    ``features`` is an array of doubles, or with ``ml_vectors`` a dense
+    ``pyspark.ml`` vector for the ML library's estimators.
+    """
     recs = vector_records(lines, dim)
-    return with_dense_ids(recs, ["path", "offset"], "id", partitions).select("id", "features")
+    out = with_dense_ids(recs, ["path", "offset"], "id", partitions).select("id", "features")
+    if ml_vectors:
+        from pyspark.ml.functions import array_to_vector
+        out = out.select("id", array_to_vector("features").alias("features"))
+    return out
 
 
 def write_vectors(vectors: DataFrame, path: str, mode: str = "errorifexists") -> int:

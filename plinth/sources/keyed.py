@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plinth.functions.keys import sequential_key
 from plinth.operators.sequence import with_dense_ids
 from plinth.sources.lines import read_text_lines
 
@@ -30,3 +31,10 @@ def read_keys(spark: SparkSession, paths, key: str = "row_key") -> DataFrame:
     lines = read_text_lines(spark, paths)
     numbered = with_dense_ids(lines, ["path", "offset"], "request_no")
     return numbered.select("request_no", F.col("line").alias(key))
+
+
+def sequential_keys(spark: SparkSession, n: int, partitions: int | None = None) -> DataFrame:
+    """The keys a sequential-key table should hold: ``(i, row_key)`` for i in 0..n-1,
+    generated in parallel by ``spark.range``."""
+    ids = spark.range(0, n, numPartitions=partitions) if partitions else spark.range(n)
+    return ids.select(F.col("id").alias("i"), sequential_key(F.col("id")).alias("row_key"))

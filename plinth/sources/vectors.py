@@ -38,3 +38,9 @@ def vector_rejects(lines: DataFrame, dim: int = 3) -> DataFrame:
     """Rejected lines with reason ``fields`` or ``number``."""
     return (tag_vectors(lines, dim).where(F.col("reason").isNotNull())
             .select("path", "offset", "line", "reason"))
+
+
+def read_vectors(spark, paths, dim: int = 3) -> DataFrame:
+    """Accepted vectors straight from numeric text files (path, offset, features)."""
+    from plinth.sources.lines import read_text_lines
+    return vector_records(read_text_lines(spark, paths), dim)

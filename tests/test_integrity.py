@@ -135,3 +135,12 @@ def test_duplicate_files(spark):
                                 ("/u", bytearray(b"unique"))], "path string, content binary")
     got = {r["path"]: (r["length"], r["copies"], r["original"]) for r in I.duplicate_files(df).collect()}
     assert got == {"/z": (10, 2, "/a"), "/a": (10, 2, "/a"), "/e1": (0, 2, "/e1"), "/e2": (0, 2, "/e1")}
+
+
+def test_split_profile_from_real_file_splits(spark, scratch):
+    path = os.path.join(scratch, "damaged.log")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("".join(line + "\n" for line in damaged_file_lines()))
+    got = sorted((r["start"], r["length"], r["lines"], r["chars"], r["avg_len"])
+                 for r in I.split_profile_of_files(spark, path, 100).collect())
+    assert got == [(0, 100, 11, 99, 9), (100, 100, 2, 258, 129), (300, 100, 4, 36, 9), (400, 100, 9, 81, 9)]

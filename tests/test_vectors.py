@@ -67,3 +67,16 @@ def test_vector_kmeans_skips_non_finite(spark):
     vecs = V.prepare_vectors(lines_df(spark, rows))
     out = V.vector_kmeans(vecs, k=2).collect()
     assert sorted(r["id"] for r in out) == [0, 2, 3, 4, 6, 7, 8]
+
+
+def test_ml_vectors_and_raw_text(spark, scratch):
+    import os
+    from pyspark.ml.linalg import DenseVector
+    from plinth.sources.vectors import read_vectors
+    path = os.path.join(scratch, "v.txt")
+    with open(path, "w") as f:
+        f.write("1 2 3\nbad\n4 5 6\n")
+    recs = read_vectors(spark, path).orderBy("offset").collect()
+    assert [(r["offset"], r["features"]) for r in recs] == [(0, [1.0, 2.0, 3.0]), (10, [4.0, 5.0, 6.0])]
+    out = V.prepare_vectors(lines_df(spark, ["1 2 3"]), ml_vectors=True).first()
+    assert out["features"] == DenseVector([1.0, 2.0, 3.0])
