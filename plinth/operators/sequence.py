@@ -17,13 +17,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_POSITION_BITS = 33
-
+from plinth.session import checkpoint_dir
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+_POSITION_BITS = 33
 
 
 def with_dense_ids(df: DataFrame, order: Sequence[Column | str], id_col: str = "id",
@@ -33,10 +29,12 @@ def with_dense_ids(df: DataFrame, order: Sequence[Column | str], id_col: str = "
     Rows tied on ``order`` get distinct ids in an arbitrary order between them.
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    n = _partitions(df, partitions)
-    ranged = (df.repartitionByRange(n, *order_cols)
-                .sortWithinPartitions(*order_cols)
-                .checkpoint(eager=True))
+    checkpoint_dir(df.sparkSession)
+    # Without a fixed count, adaptive execution sizes the range partitions;
+    # the checkpoint then fixes them for the numbering.
+    ranged = (df.repartitionByRange(partitions, *order_cols) if partitions
+              else df.repartitionByRange(*order_cols))
+    ranged = ranged.sortWithinPartitions(*order_cols).checkpoint(eager=True)
     mid = F.monotonically_increasing_id()
     local = (ranged.withColumn("_mid", mid)
                    .withColumn("_part", F.shiftright("_mid", _POSITION_BITS))

@@ -15,11 +15,16 @@ def write_keyed(df: DataFrame, path: str, key: str = "row_key", partitions: int
                 mode: str = "errorifexists") -> None:
     """Write rows sorted by ``key`` across files (range-partitioned, sorted within).
 
+    ``partitions`` fixes the number of files; by default it follows the data.
+
     Sorted files keep Parquet min/max statistics tight, so key and range
     reads skip row groups; a Bloom filter on the key serves point reads.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (df.repartitionByRange(n, F.col(key)).sortWithinPartitions(key)
+    # Without a fixed count, adaptive execution sizes the range partitions
+    # (and so the files) from the measured data.
+    ranged = (df.repartitionByRange(partitions, F.col(key)) if partitions
+              else df.repartitionByRange(F.col(key)))
+    (ranged.sortWithinPartitions(key)
        .write.mode(mode)
        .option(f"parquet.bloom.filter.enabled#{key}", "true")
        .parquet(path))
