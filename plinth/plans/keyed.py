@@ -18,7 +18,8 @@ from plinth.session import work_path
 from plinth.sinks.tables import write_key_manifest, write_keyed
 from plinth.sources.lines import load_lines, load_table
 from plinth.sources.keyed import sequential_keys
-from plinth.sources.sensor import sensor_readings, sensor_rejects
+from plinth.sources.sensor import (readings_from_tagged, rejects_from_tagged, sensor_readings,
+                                   sensor_rejects, tag_sensor)
 
 CELLS = ["datas", "types", "units"]
 KEY = "row_key"
@@ -35,7 +36,11 @@ def sensor_batch_latest(lines: DataFrame) -> DataFrame:
 
 def import_key_manifest(lines: DataFrame) -> DataFrame:
     """Each row key a batch imports, once."""
-    return sensor_readings(lines, keep_position=False).select(KEY).distinct()
+    return _manifest(sensor_readings(lines, keep_position=False))
+
+
+def _manifest(readings: DataFrame) -> DataFrame:
+    return readings.select(KEY).distinct()
 
 
 def sensor_import(lines: DataFrame, store: DataFrame) -> DataFrame:
@@ -45,7 +50,11 @@ def sensor_import(lines: DataFrame, store: DataFrame) -> DataFrame:
     ranked by (from the batch, path, offset), so the stored row only wins
     where the batch has no accepted line for its key: a single shuffle.
     """
-    batch = sensor_readings(lines).select(
+    return _merge(sensor_readings(lines), store)
+
+
+def _merge(readings: DataFrame, store: DataFrame) -> DataFrame:
+    batch = readings.select(
         KEY, *CELLS, F.struct(F.lit(1).alias("batch"), "path", "offset").alias("_rank"))
     stored = store.select(
         KEY, *CELLS, F.struct(F.lit(0).alias("batch"), F.lit(None).cast("string").alias("path"),
@@ -77,12 +86,19 @@ def run_import(lines: DataFrame, store: DataFrame, snapshot_path: str,
     same snapshot (``overwrite`` of the new folder only).
     """
     spark = lines.sparkSession
-    merged = sensor_import(lines, store)
-    write_keyed(merged, snapshot_path, KEY, partitions, mode="overwrite")
-    if manifest_path:
-        write_key_manifest(import_key_manifest(lines), manifest_path, KEY, mode="overwrite")
-    if rejects_path:
-        sensor_rejects(lines).write.mode("overwrite").parquet(rejects_path)
+    # Parsed once and kept for the outputs that share it; released at the end.
+    tagged = tag_sensor(lines)
+    if manifest_path or rejects_path:
+        tagged = tagged.persist()
+    try:
+        readings = readings_from_tagged(tagged)
+        write_keyed(_merge(readings, store), snapshot_path, KEY, partitions, mode="overwrite")
+        if manifest_path:
+            write_key_manifest(_manifest(readings), manifest_path, KEY, mode="overwrite")
+        if rejects_path:
+            rejects_from_tagged(tagged).write.mode("overwrite").parquet(rejects_path)
+    finally:
+        tagged.unpersist()
     return spark.read.parquet(snapshot_path)
 
 
@@ -204,23 +220,25 @@ def import_change_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return import_change_log(_sensor_lines(spark, data_dir), _store(spark, data_dir))
 
 
-def _import_to_work(spark: SparkSession, data_dir: str) -> DataFrame:
+def _import_to_work(spark: SparkSession, data_dir: str, side_outputs: bool = True) -> DataFrame:
     base = work_path(spark, "sensor-import")
-    return run_import(_sensor_lines(spark, data_dir), _store(spark, data_dir),
-                      f"{base}/snapshot", f"{base}/manifest", f"{base}/rejects")
+    return run_import(_sensor_lines(spark, data_dir), _store(spark, data_dir), f"{base}/snapshot",
+                      f"{base}/manifest" if side_outputs else None,
+                      f"{base}/rejects" if side_outputs else None)
 
 
 def sensor_import_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Import the batch into a new snapshot under the checkpoint folder and read it back."""
+    """Import the batch into a new snapshot under the checkpoint folder (with
+    its key manifest and rejected lines) and read the snapshot back."""
     return _import_to_work(spark, data_dir)
 
 
 def lookup_after_import_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lookup_keys(_requests(spark, data_dir), _import_to_work(spark, data_dir))
+    return lookup_keys(_requests(spark, data_dir), _import_to_work(spark, data_dir, False))
 
 
 def missing_after_import_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return missing_keys(_requests(spark, data_dir), _import_to_work(spark, data_dir))
+    return missing_keys(_requests(spark, data_dir), _import_to_work(spark, data_dir, False))
 
 
 def lookup_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,14 @@ def vector_kmeans(vectors: DataFrame, k: int = K, max_rounds: int = MAX_ROUNDS)
     if not initial:
         spark = vectors.sparkSession
         return spark.createDataFrame([], "id bigint, cluster int, distance double")
-    result, _, _ = kmeans(finite, initial, max_rounds)
+    # Every round scans the vectors: keep them decoded in executor memory
+    # (spilling to disk; a lost executor's share is recomputed from the input).
+    finite = finite.persist()
+    try:
+        result, _, _ = kmeans(finite, initial, max_rounds)
+    finally:
+        # The returned assignment is lazy; once released it reads the input again.
+        finite.unpersist()
     return result
 
 

@@ -30,8 +30,13 @@ def tag_sensor(lines: DataFrame) -> DataFrame:
 
 def sensor_readings(lines: DataFrame, keep_position: bool = True) -> DataFrame:
     """One normalised reading per accepted line (repeats kept)."""
+    return readings_from_tagged(tag_sensor(lines), keep_position)
+
+
+def readings_from_tagged(tagged: DataFrame, keep_position: bool = True) -> DataFrame:
+    """:func:`sensor_readings` from lines already passed through :func:`tag_sensor`."""
     f = F.col("fields")
-    t = tag_sensor(lines).where(F.col("reason").isNull())
+    t = tagged.where(F.col("reason").isNull())
     t = t.withColumn("metric", metric_code(field(f, 3)))
     units = field(f, 5)
     return t.select(
@@ -48,5 +53,9 @@ def sensor_readings(lines: DataFrame, keep_position: bool = True) -> DataFrame:
 
 def sensor_rejects(lines: DataFrame) -> DataFrame:
     """Rejected lines with reason ``fields`` (not 7 fields) or ``id``."""
-    return (tag_sensor(lines).where(F.col("reason").isNotNull())
-            .select("path", "offset", "line", "reason"))
+    return rejects_from_tagged(tag_sensor(lines))
+
+
+def rejects_from_tagged(tagged: DataFrame) -> DataFrame:
+    """:func:`sensor_rejects` from lines already passed through :func:`tag_sensor`."""
+    return tagged.where(F.col("reason").isNotNull()).select("path", "offset", "line", "reason")
