@@ -16,7 +16,7 @@ from plinth.functions.checksum import (crc32_chunks, crc32c_chunks_udf, md5_byte
                                        padded_digest_bytes)
 from plinth.functions.text import byte_count, char_count
 from plinth.sinks.text import split_report_line, write_lines
-from plinth.sources.blobs import blob_blocks
+from plinth.sources.blobs import blob_blocks, list_files, read_file_blocks
 from plinth.sources.lines import load_lines, load_table, read_split_lines, spread
 
 SPLIT_BYTES = 16384
@@ -129,6 +129,15 @@ def file_checksums(blobs: DataFrame, bytes_per_crc: int = 512, crcs_per_block: i
     return checksums_from_digests(block_digests_from(blocks, bytes_per_crc, crc))
 
 
+def file_checksums_of_files(spark: SparkSession, root: str, bytes_per_crc: int = 512,
+                            crcs_per_block: int = 262144, crc: str = "crc32c") -> DataFrame:
+    """:func:`file_checksums` of every file under ``root`` (empty ones included),
+    reading each block's byte range in its own task."""
+    files = list_files(spark, root)
+    blocks = read_file_blocks(files, bytes_per_crc * crcs_per_block)
+    return checksums_from_digests(block_digests_from(blocks, bytes_per_crc, crc))
+
+
 def block_digests(blobs: DataFrame, bytes_per_crc: int = 512, crcs_per_block: int = 16,
                   crc: str = "crc32c") -> DataFrame:
     """Per block of every non-empty file: index, start, size and hex digest."""

@@ -86,6 +86,11 @@ def run_import(lines: DataFrame, store: DataFrame, snapshot_path: str,
     same snapshot (``overwrite`` of the new folder only).
     """
     spark = lines.sparkSession
+    written = {f.rstrip("/") for f in store.inputFiles()}
+    target = snapshot_path.rstrip("/")
+    if any(f == target or f.startswith(target + "/") or f.endswith(":" + target)
+           or f"{target}/" in f for f in written):
+        raise ValueError(f"refusing to write the snapshot into the table being read: {snapshot_path}")
     # Parsed once and kept for the outputs that share it; released at the end.
     tagged = tag_sensor(lines)
     if manifest_path or rejects_path:
@@ -146,13 +151,14 @@ def sequential_key_reads(table: DataFrame, n: int = 100000, cell: str = "c") ->
                     (F.coalesce("_hit", F.lit(False)) & F.col("_c").isNotNull()).alias("found"))
 
 
-def key_range_audit(table: DataFrame, cell: str = "c") -> DataFrame:
-    """Gaps and empty cells among sequential keys 0..n-1, n = 1 + the greatest
-    present key number. Reason ``absent`` or ``null``."""
+def key_range_audit(table: DataFrame, cell: str = "c", n: int | None = None) -> DataFrame:
+    """Gaps and empty cells among sequential keys 0..n-1 (by default n = 1 +
+    the greatest present key number). Reason ``absent`` or ``null``."""
     spark = table.sparkSession
     present = sequential_cells(table, cell)
-    top = present.agg(F.max("i").alias("m")).first()["m"]
-    n = 0 if top is None else int(top) + 1
+    if n is None:
+        top = present.agg(F.max("i").alias("m")).first()["m"]
+        n = 0 if top is None else int(top) + 1
     wanted = sequential_keys(spark, n).select("i")
     j = wanted.join(present.select("i", cell, F.lit(True).alias("_hit")), "i", "left")
     reason = (F.when(F.col("_hit").isNull(), F.lit("absent"))

@@ -17,15 +17,20 @@ MAX_ROUNDS = 50
 
 
 def prepare_vectors(lines: DataFrame, dim: int = 3, partitions: int | None = None,
-                    ml_vectors: bool = False) -> DataFrame:
+                    ml_vectors: bool = False, id_col: str | None = None) -> DataFrame:
     """(id, features) for every accepted line; ids 0, 1, 2, ... in (path, offset)
     order without gaps, numbered in parallel over range partitions.
 
     ``features`` is an array of doubles, or with ``ml_vectors`` a dense
-    ``pyspark.ml`` vector for the ML library's estimators.
+    ``pyspark.ml`` vector for the ML library's estimators. With ``id_col``
+    the input already carries an id column, which is kept instead of numbering.
     """
-    recs = vector_records(lines, dim)
-    out = with_dense_ids(recs, ["path", "offset"], "id", partitions).select("id", "features")
+    if id_col:
+        recs = vector_records(lines, dim, keep=[id_col])
+        out = recs.select(F.col(id_col).cast("bigint").alias("id"), "features")
+    else:
+        recs = vector_records(lines, dim)
+        out = with_dense_ids(recs, ["path", "offset"], "id", partitions).select("id", "features")
     if ml_vectors:
         from pyspark.ml.functions import array_to_vector
         out = out.select("id", array_to_vector("features").alias("features"))

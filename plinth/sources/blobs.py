@@ -29,6 +29,24 @@ def read_blobs(spark: SparkSession, paths, glob: str | None = None) -> DataFrame
     return reader.load(paths)
 
 
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """(path, length) of every file under ``root``, empty files included.
+
+    Only names and sizes are listed (on the driver, as any file source
+    does); contents are read later, block by block, by the executors.
+    """
+    from pyarrow import fs as pafs
+    if "://" in root and not root.startswith("file:"):
+        filesystem, inner = pafs.FileSystem.from_uri(root)
+        prefix = root[: len(root) - len(inner)] if root.endswith(inner) else ""
+    else:
+        filesystem, inner = pafs.LocalFileSystem(), root.replace("file://", "").replace("file:", "")
+        prefix = ""
+    infos = filesystem.get_file_info(pafs.FileSelector(inner, recursive=True))
+    rows = [(prefix + i.path, int(i.size)) for i in infos if i.type == pafs.FileType.File]
+    return spark.createDataFrame(rows, "path string, length bigint")
+
+
 def blob_blocks(blobs: DataFrame, block_bytes: int) -> DataFrame:
     """One row per ``block_bytes`` block of every file; an empty file keeps
     one row with null block columns so that it is still reported."""

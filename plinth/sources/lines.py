@@ -88,6 +88,18 @@ def line_table_to_text(lines: DataFrame) -> DataFrame:
 
 
 
+def check_rejects(rejects: DataFrame, on_error: str) -> None:
+    """``on_error='drop'`` keeps going past bad lines (list them with the
+    source's rejects table); ``'fail'`` stops with the first rejected line."""
+    if on_error == "drop":
+        return
+    if on_error != "fail":
+        raise ValueError(f"on_error must be 'drop' or 'fail', not {on_error!r}")
+    first = rejects.limit(1).collect()
+    if first:
+        raise ValueError(f"rejected input line: {first[0].asDict()}")
+
+
 def read_split_lines(spark: SparkSession, paths, split_bytes: int) -> DataFrame:
     """Read text files as Spark splits them, each line tagged with its file and
     the byte range (split) it was read in: ``path, start, length, line``.
@@ -108,5 +120,5 @@ def read_split_lines(spark: SparkSession, paths, split_bytes: int) -> DataFrame:
                        F.col("value").alias("line"))
 
 
-__all__ = ["LINE_SCHEMA", "load_line_table", "load_lines", "load_table", "read_split_lines",
+__all__ = ["LINE_SCHEMA", "check_rejects", "load_line_table", "load_lines", "load_table", "read_split_lines",
            "read_text_lines", "line_table_to_text", "spread"]

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plinth.functions.text import field, is_number, parse_number, with_fields
+from plinth.sources.lines import check_rejects
 
 MIN_FIELDS = 9
 
@@ -25,8 +26,11 @@ def tag_revenue(lines: DataFrame) -> DataFrame:
     return t.withColumn("reason", reason)
 
 
-def revenue_records(lines: DataFrame, keep_position: bool = True) -> DataFrame:
-    """One typed record per accepted line (repeats kept)."""
+def revenue_records(lines: DataFrame, keep_position: bool = True,
+                    on_error: str = "drop") -> DataFrame:
+    """One typed record per accepted line (repeats kept); ``on_error='fail'``
+    raises on the first rejected line."""
+    check_rejects(revenue_rejects(lines), on_error)
     t = tag_revenue(lines).where(F.col("reason").isNull())
     return t.select(*(["path", "offset"] if keep_position else []),
                     field("fields", 1).alias("month"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from plinth.functions.keys import metric_code, sensor_row_key
 from plinth.functions.text import field, parse_integer, with_fields
+from plinth.sources.lines import check_rejects
 
 SENSOR_FIELDS = 7
 EMPTY_UNIT = "NULL"
@@ -28,8 +29,11 @@ def tag_sensor(lines: DataFrame) -> DataFrame:
     return t.withColumn("reason", reason)
 
 
-def sensor_readings(lines: DataFrame, keep_position: bool = True) -> DataFrame:
-    """One normalised reading per accepted line (repeats kept)."""
+def sensor_readings(lines: DataFrame, keep_position: bool = True,
+                    on_error: str = "drop") -> DataFrame:
+    """One normalised reading per accepted line (repeats kept); ``on_error='fail'``
+    raises on the first rejected line."""
+    check_rejects(sensor_rejects(lines), on_error)
     return readings_from_tagged(tag_sensor(lines), keep_position)
 
 

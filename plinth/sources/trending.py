@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from plinth.functions.text import (field, field_count, parse_day_first_date, parse_flag,
                                    parse_integer, with_fields)
+from plinth.sources.lines import check_rejects
 
 # Field names in file order.
 TRENDING_COLUMNS = [
@@ -42,8 +43,13 @@ def trending_keys(lines: DataFrame) -> DataFrame:
         "fields", "path", "offset")
 
 
-def trending_records(lines: DataFrame, keep_position: bool = True) -> DataFrame:
-    """Typed records, one per accepted line (repeats kept)."""
+def trending_records(lines: DataFrame, keep_position: bool = True,
+                     on_error: str = "drop") -> DataFrame:
+    """Typed records, one per accepted line (repeats kept).
+
+    ``on_error='fail'`` raises if any line has the wrong field count.
+    """
+    check_rejects(trending_rejects(lines), on_error)
     f = F.col("fields")
     typed = tag_trending(lines).where("accepted").select(
         *(["path", "offset"] if keep_position else []),

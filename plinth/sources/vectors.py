@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plinth.functions.text import is_number, parse_number, with_fields
+from plinth.sources.lines import check_rejects
 
 SEPARATOR = " "
 
@@ -27,10 +28,14 @@ def tag_vectors(lines: DataFrame, dim: int = 3) -> DataFrame:
     return t.withColumn("reason", reason)
 
 
-def vector_records(lines: DataFrame, dim: int = 3) -> DataFrame:
-    """Accepted lines with ``features`` (array of doubles), keeping path and offset."""
+def vector_records(lines: DataFrame, dim: int = 3, on_error: str = "drop",
+                   keep: list[str] | None = None) -> DataFrame:
+    """Accepted lines with ``features`` (array of doubles), keeping path,
+    offset and the ``keep`` columns; ``on_error='fail'`` raises on the first
+    rejected line."""
+    check_rejects(vector_rejects(lines, dim), on_error)
     t = tag_vectors(lines, dim).where(F.col("reason").isNull())
-    return t.select("path", "offset",
+    return t.select("path", "offset", *(keep or []),
                     F.transform("fields", lambda x: parse_number(x)).alias("features"))
 
 

@@ -144,3 +144,17 @@ def test_split_profile_from_real_file_splits(spark, scratch):
     got = sorted((r["start"], r["length"], r["lines"], r["chars"], r["avg_len"])
                  for r in I.split_profile_of_files(spark, path, 100).collect())
     assert got == [(0, 100, 11, 99, 9), (100, 100, 2, 258, 129), (300, 100, 4, 36, 9), (400, 100, 9, 81, 9)]
+
+
+def test_checksums_of_files_on_disk_include_empty_files(spark, scratch):
+    root = os.path.join(scratch, "files")
+    os.makedirs(os.path.join(root, "sub"))
+    contents = {"empty.bin": b"", "sub/one.bin": os.urandom(700), "big.bin": os.urandom(9000)}
+    for name, data in contents.items():
+        with open(os.path.join(root, name), "wb") as f:
+            f.write(data)
+    got = {os.path.relpath(r["path"], root): (r["length"], r["blocks"], r["checksum"])
+           for r in I.file_checksums_of_files(spark, root, 512, 4).collect()}
+    for name, data in contents.items():
+        blocks, digest = _reference_checksum(data, 512, 4, lambda b: int.from_bytes(chunk_crcs(b, len(b)), "big"))
+        assert got[name] == (len(data), blocks, digest)

@@ -105,3 +105,20 @@ def test_store_range_scan_bounds(spark):
                            ("0002000", "c", None, None), ("0000999", "d", None, None)])
     got = sorted(r["row_key"] for r in K.store_range_scan(table, "0001000", "0002000").collect())
     assert got == ["0001000", "0001999#x"]
+
+
+def test_import_refuses_to_overwrite_its_input(spark, scratch):
+    import pytest
+    store_path = f"{scratch}/store"
+    _store(spark, [("k", "1", "t", "u")]).write.parquet(store_path)
+    store = spark.read.parquet(store_path)
+    with pytest.raises(ValueError):
+        K.run_import(lines_df(spark, BATCH), store, store_path)
+
+
+def test_readers_can_fail_on_bad_lines(spark):
+    import pytest
+    from plinth.sources.sensor import sensor_readings
+    with pytest.raises(ValueError):
+        sensor_readings(lines_df(spark, BATCH), on_error="fail")
+    assert sensor_readings(lines_df(spark, BATCH[:5]), on_error="fail").count() == 5
