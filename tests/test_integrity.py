@@ -14,6 +14,8 @@ from tests.conftest import lines_df
 
 
 def damaged_file_lines():
+    # Made-up log file for the test: the NUL run stands in for a region
+    # that lost its line breaks.
     return ["abcdefghi"] * 12 + ["\x00" * 249] + ["abcdefghi"] * 13
 
 

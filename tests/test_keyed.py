@@ -6,6 +6,7 @@ from plinth.functions.keys import sequential_key, sequential_key_text, sequentia
 from plinth.plans import keyed as K
 from tests.conftest import lines_df
 
+# Made-up sensor readings for the tests, including malformed lines.
 BATCH = [
     "1,probe,9,温度,20.50,℃,2020-05-01 08:00:00",
     "2,probe,9,电量,3.30,,2020-05-01 08:00:00",

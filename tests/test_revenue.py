@@ -6,6 +6,7 @@ from plinth.plans import revenue as R
 from plinth.sources.revenue import revenue_rejects
 from tests.conftest import lines_df
 
+# Made-up order lines for the tests, including malformed ones.
 ORDERS = [
     "c0,month,c2,device,revenue,c5,c6,c7,c8",
     "1,Jan,x,phone,10,x,x,x,x",

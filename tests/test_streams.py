@@ -29,6 +29,7 @@ def _land(spark, folder, name, rows, path):
     pq.write_table(table, os.path.join(folder, f"{name}.parquet"))
 
 
+# Made-up trending lines for the tests.
 TREND = [
     "a,18.03.02,10,Music,t,1,13,900,0,False,False,US",
     "b,18.01.02,10,Music,t,1,25,60,0,False,False,US",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from plinth.plans import trending as T
 from tests.conftest import lines_df
 
+# Made-up trending snapshot lines for the tests, including malformed ones.
 HEADER = ("video_id,trending_date,category_id,category,publish_time,views,likes,dislikes,"
           "comment_count,ratings_disabled,video_error_or_removed,country")
 SAMPLE = [
