@@ -19,7 +19,7 @@ def damaged_file_lines():
     return ["abcdefghi"] * 12 + ["\x00" * 249] + ["abcdefghi"] * 13
 
 
-def test_split_profile_fixture(spark):
+def test_split_profile_damaged_file(spark):
     df = lines_df(spark, damaged_file_lines(), "/logs/a/app.log")
     got = sorted((r["start"], r["length"], r["lines"], r["chars"], r["avg_len"])
                  for r in I.split_profile(df, 100).collect())
@@ -59,7 +59,7 @@ def test_split_profile_brute_force(spark):
         400, size, offs[150], 3000)
 
 
-def _reference_checksum(data, bytes_per_crc, crcs_per_block, crc):
+def _brute_force_checksum(data, bytes_per_crc, crcs_per_block, crc):
     crcs = [crc(data[i:i + bytes_per_crc]).to_bytes(4, "big") for i in range(0, len(data), bytes_per_crc)]
     digests = b"".join(hashlib.md5(b"".join(crcs[i:i + crcs_per_block])).digest()
                        for i in range(0, len(crcs), crcs_per_block))
@@ -88,15 +88,15 @@ def test_crc32c_kernel_known_value():
     assert chunk_crcs(data, 512) == want
 
 
-FIXTURE_DIGESTS = [
+KNOWN_DIGESTS = [
     (b"", 512, 134217728, "70bc8f4b72a86921468bf8e8441dce51", "70bc8f4b72a86921468bf8e8441dce51"),
     (b"123456789", 512, 134217728, "e4c69cad4c112c69593dc389c4c6cdf6", "2faa18fc1637e6b4bad7e0e91b200a4d"),
     (b"123456789", 2, 2, "661d89fdb82c4cf5595e2d5137569775", "550ea8ce09d6ec80d0dcb7d0fe3b1fad"),
 ]
 
 
-@pytest.mark.parametrize("content,bpc,cpb,want32,want32c", FIXTURE_DIGESTS)
-def test_checksum_fixtures(spark, content, bpc, cpb, want32, want32c):
+@pytest.mark.parametrize("content,bpc,cpb,want32,want32c", KNOWN_DIGESTS)
+def test_checksum_known_digests(spark, content, bpc, cpb, want32, want32c):
     df = spark.createDataFrame([("/f", bytearray(content))], "path string, content binary")
     assert I.file_checksums(df, bpc, cpb, "crc32").first()["checksum"] == want32
     assert I.file_checksums(df, bpc, cpb, "crc32c").first()["checksum"] == want32c
@@ -111,7 +111,7 @@ def test_checksums_brute_force_at_boundaries(spark):
         got = {r["path"]: (r["length"], r["blocks"], r["checksum"])
                for r in I.file_checksums(df, 512, 16, crc_name).collect()}
         for path, data in rows:
-            blocks, digest = _reference_checksum(bytes(data), 512, 16, crc)
+            blocks, digest = _brute_force_checksum(bytes(data), 512, 16, crc)
             assert got[path] == (len(data), blocks, digest), (crc_name, path)
     digests = I.block_digests(df, 512, 16, "crc32c").collect()
     assert {r["path"] for r in digests} == {p for p, d in rows if len(d)}
@@ -158,5 +158,5 @@ def test_checksums_of_files_on_disk_include_empty_files(spark, scratch):
     got = {os.path.relpath(r["path"], root): (r["length"], r["blocks"], r["checksum"])
            for r in I.file_checksums_of_files(spark, root, 512, 4).collect()}
     for name, data in contents.items():
-        blocks, digest = _reference_checksum(data, 512, 4, lambda b: int.from_bytes(chunk_crcs(b, len(b)), "big"))
+        blocks, digest = _brute_force_checksum(data, 512, 4, lambda b: int.from_bytes(chunk_crcs(b, len(b)), "big"))
         assert got[name] == (len(data), blocks, digest)

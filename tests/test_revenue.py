@@ -18,7 +18,7 @@ ORDERS = [
 ]
 
 
-def test_avg_revenue_fixture(spark):
+def test_avg_revenue_small_batch(spark):
     got = {(r["month"], r["device"]): r["avg_revenue"] for r in R.avg_revenue(lines_df(spark, ORDERS)).collect()}
     assert got == {("Feb", "phone"): 100.0, ("Jan", "phone"): 12.5, ("Jan", "tablet"): -2.5}
 

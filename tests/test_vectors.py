@@ -8,7 +8,7 @@ from plinth.sources.vectors import vector_rejects
 from tests.conftest import lines_df
 
 
-def test_prepare_fixture_and_rejects(spark):
+def test_prepare_and_rejects(spark):
     rows = ["1 2 3", "4 5", "-0.5 1e2 0", "6  7 8", "", " 1 2 3", "1 2 3 ", "1\t2 3", "inf 1 2",
             "NaN -Infinity +.5", "1,5 2 3", "x 1 2"]
     df = lines_df(spark, rows, "/v/a.txt")
