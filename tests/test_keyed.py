@@ -123,3 +123,13 @@ def test_readers_can_fail_on_bad_lines(spark):
     with pytest.raises(ValueError):
         sensor_readings(lines_df(spark, BATCH), on_error="fail")
     assert sensor_readings(lines_df(spark, BATCH[:5]), on_error="fail").count() == 5
+
+
+def test_key_list_from_text_files(spark, scratch):
+    import os
+    from plinth.sources.keyed import read_keys
+    for name, keys in (("b.txt", ["k3", "k1"]), ("a.txt", ["k2", "k2 "])):
+        with open(os.path.join(scratch, name), "w") as f:
+            f.write("".join(k + "\n" for k in keys))
+    got = [(r["request_no"], r["row_key"]) for r in read_keys(spark, scratch).orderBy("request_no").collect()]
+    assert got == [(0, "k2"), (1, "k2 "), (2, "k3"), (3, "k1")]

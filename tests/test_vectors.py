@@ -80,3 +80,11 @@ def test_ml_vectors_and_raw_text(spark, scratch):
     assert [(r["offset"], r["features"]) for r in recs] == [(0, [1.0, 2.0, 3.0]), (10, [4.0, 5.0, 6.0])]
     out = V.prepare_vectors(lines_df(spark, ["1 2 3"]), ml_vectors=True).first()
     assert out["features"] == DenseVector([1.0, 2.0, 3.0])
+
+
+def test_write_vectors_reports_count_and_round_trips(spark, scratch):
+    vecs = V.prepare_vectors(lines_df(spark, ["1 2 3", "x", "4 5 6", "7 8 9"]))
+    n = V.write_vectors(vecs, f"{scratch}/vectors")
+    back = spark.read.parquet(f"{scratch}/vectors").orderBy("id").collect()
+    assert n == 3 and [(r["id"], r["features"]) for r in back] == [
+        (0, [1.0, 2.0, 3.0]), (1, [4.0, 5.0, 6.0]), (2, [7.0, 8.0, 9.0])]
