@@ -7,10 +7,9 @@ Parquet; ``read_text_lines`` builds one from raw text files.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plinth.session import table_path
@@ -46,38 +45,41 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def _split_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        rows_path, rows_off, rows_line = [], [], []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            data = bytes(content)
-            start = 0
-            n = len(data)
-            while start < n:
-                end = data.find(b"\n", start)
-                if end < 0:
-                    end = n
-                rows_path.append(path)
-                rows_off.append(start)
-                rows_line.append(data[start:end].decode("utf-8", errors="replace"))
-                start = end + 1
-        yield pd.DataFrame({"path": rows_path, "offset": pd.Series(rows_off, dtype="int64"),
-                            "line": rows_line})
-
-
 def read_text_lines(spark: SparkSession, paths: str | Iterable[str],
-                    glob: str | None = None) -> DataFrame:
+                    split_bytes: int | None = None) -> DataFrame:
     """Read text files into a line table with exact byte offsets.
 
-    Each file is read as bytes on an executor and cut at ``\\n``; the offset
-    is the byte position of a line's first byte. Suited to log- and CSV-sized
-    files; for one very large file use ``spark.read.text`` (no offsets).
+    Spark's text reader splits large files across tasks and hands each line
+    over as its raw bytes (no decoding), cut at ``\n`` only. A line's offset
+    is then the start of its split's first line plus the bytes (and newlines)
+    of the lines before it in that split, and a split's first line starts
+    where the previous splits' lines end: a running total over each file's
+    splits (one row per split) and one within each split (bounded by the
+    split size), so no file is ever held whole by one task.
+
+    ``split_bytes`` pins the split size (as in :func:`read_split_lines`).
     """
-    reader = spark.read.format("binaryFile")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    src = reader.load(list(paths) if not isinstance(paths, str) else paths)
-    return src.select("path", "content").mapInPandas(_split_lines, LINE_SCHEMA)
+    session = spark
+    if split_bytes:
+        session = spark.newSession()
+        session.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
+        session.conf.set("spark.sql.files.openCostInBytes", str(split_bytes))
+    src = session.read.option("lineSep", "\n").text(paths if isinstance(paths, str) else list(paths))
+    # The read order within a split, captured before anything can reorder it.
+    t = src.select(F.col("_metadata.file_path").alias("path"),
+                   F.col("_metadata.file_block_start").alias("start"),
+                   F.monotonically_increasing_id().alias("_seq"),
+                   F.col("value").alias("line"),
+                   (F.octet_length("value") + 1).cast("bigint").alias("_span"))
+    per_split = t.groupBy("path", "start").agg(F.sum("_span").alias("_split_span"))
+    before = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    split_first = per_split.select(
+        "path", "start", F.coalesce(F.sum("_split_span").over(before), F.lit(0)).alias("_first"))
+    within = Window.partitionBy("path", "start").orderBy("_seq").rowsBetween(Window.unboundedPreceding, -1)
+    return (t.join(split_first, ["path", "start"])
+            .select("path",
+                    (F.col("_first") + F.coalesce(F.sum("_span").over(within), F.lit(0))).alias("offset"),
+                    "line"))
 
 
 def line_table_to_text(lines: DataFrame) -> DataFrame:

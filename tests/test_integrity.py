@@ -160,3 +160,24 @@ def test_checksums_of_files_on_disk_include_empty_files(spark, scratch):
     for name, data in contents.items():
         blocks, digest = _brute_force_checksum(data, 512, 4, lambda b: int.from_bytes(chunk_crcs(b, len(b)), "big"))
         assert got[name] == (len(data), blocks, digest)
+
+
+def test_text_lines_offsets_across_many_splits(spark, scratch):
+    from plinth.sources.lines import read_text_lines
+    rnd = random.Random(11)
+    files = {}
+    for name in ("a.log", "b.log"):
+        lines = ["".join(rnd.choice("xyz é中😀") for _ in range(rnd.randint(0, 90))) for _ in range(300)]
+        lines[40] = "\x00" * 2500  # made-up damaged region longer than several splits
+        files[name] = lines
+        with open(os.path.join(scratch, name), "w", encoding="utf-8") as f:
+            f.write("".join(line + "\n" for line in lines))
+    got = {(os.path.basename(r["path"]), r["offset"]): r["line"]
+           for r in read_text_lines(spark, scratch, split_bytes=700).collect()}
+    want = {}
+    for name, lines in files.items():
+        o = 0
+        for line in lines:
+            want[(name, o)] = line
+            o += len(line.encode("utf-8")) + 1
+    assert got == want
