@@ -25,37 +25,59 @@ TOP_SCHEMA = "rank int, video_id string, growth bigint, category string, country
 
 # ---------------------------------------------------------------- reach
 
-def category_reach_updates(lines: DataFrame) -> DataFrame:
-    """Streaming category reach: every record yields a (category, video) and a
-    (category, video, country) fact; the state store de-duplicates facts and
-    a running aggregate counts them per category."""
+TOTALS_SCHEMA = "category string, videos bigint, video_countries bigint"
+
+
+def reach_fact_updates(lines: DataFrame) -> DataFrame:
+    """Streaming facts behind category reach, one row per fact touched in a
+    micro-batch: a (category, video) fact (``country`` empty) and a
+    (category, video, country) fact per record.
+
+    A running aggregate per fact keeps the batch time it was first and last
+    seen; Spark combines it partially on every task before the shuffle, so a
+    hot video's lines collapse before reaching the state store. A fact is new
+    in a batch when its first and last sighting are that batch.
+    """
     keys = trending_keys(lines)
     facts = keys.select(
-        "category", "video_id",
+        "category", "video_id", F.current_timestamp().alias("seen"),
         F.explode(F.array(
             F.struct(F.lit("video").alias("kind"), F.lit("").alias("country")),
             F.struct(F.lit("pair").alias("kind"), F.col("country").alias("country")))).alias("f"))
-    facts = facts.select("category", "video_id", "f.kind", "f.country")
-    distinct = facts.dropDuplicates(["kind", "category", "video_id", "country"])
-    return (distinct.groupBy("category")
-            .agg(F.count_if(F.col("kind") == "video").alias("videos"),
-                 F.count_if(F.col("kind") == "pair").alias("video_countries"))
-            .withColumn("avg_countries", _round_ratio_2(F.col("video_countries"), F.col("videos"))))
+    return (facts.groupBy("f.kind", "category", "video_id", "f.country")
+            .agg(F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen")))
 
 
 def start_category_reach(spark: SparkSession, source: str, checkpoint: str, output: str,
                          trigger: dict | None = None, max_files_per_trigger: int | None = None,
-                         glob: str | None = None,
-        state_partitions: int | None = None):
-    """Start the stream; each batch writes the complete result as a new version."""
+                         glob: str | None = None, state_partitions: int | None = None):
+    """Start the stream; each batch adds its new facts to the per-category
+    totals (``<output>/totals/v=<n>``) and writes the complete result as
+    ``<output>/v=<n>``."""
     session = stream_session(spark, state_partitions)
-    updates = category_reach_updates(line_stream(session, source, max_files_per_trigger, glob))
+    updates = reach_fact_updates(line_stream(session, source, max_files_per_trigger, glob))
+    totals_out = f"{output}/totals"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch.select("category", "videos", "video_countries", "avg_countries"),
+        ss = batch.sparkSession
+        new = (batch.where(F.col("first_seen") == F.col("last_seen"))
+               .groupBy("category")
+               .agg(F.count_if(F.col("kind") == "video").alias("videos"),
+                    F.count_if(F.col("kind") == "pair").alias("video_countries")))
+        if batch_id == 0 or not has_version(totals_out, batch_id):
+            base = ss.createDataFrame([], TOTALS_SCHEMA)
+        else:
+            base = ss.read.schema(TOTALS_SCHEMA).parquet(f"{totals_out}/v={batch_id}")
+        totals = (base.unionByName(new).groupBy("category")
+                  .agg(F.sum("videos").cast("bigint").alias("videos"),
+                       F.sum("video_countries").cast("bigint").alias("video_countries")))
+        write_version(totals, totals_out, batch_id + 1)
+        current = ss.read.schema(TOTALS_SCHEMA).parquet(f"{totals_out}/v={batch_id + 1}")
+        write_version(current.withColumn("avg_countries",
+                                         _round_ratio_2(F.col("video_countries"), F.col("videos"))),
                       output, batch_id + 1)
 
-    return (updates.writeStream.outputMode("complete").foreachBatch(sink)
+    return (updates.writeStream.outputMode("update").foreachBatch(sink)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
