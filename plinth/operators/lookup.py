@@ -44,11 +44,13 @@ def missing(requests: DataFrame, table: DataFrame, key: str = "row_key",
 def lookup_few(requests: DataFrame, table: DataFrame, cells: Sequence[str], key: str = "row_key",
                found_on: str | None = None,
                request_cols: Sequence[str] = ("request_no",)) -> DataFrame:
-    """Lookup for a request list whose size has a fixed bound (say, a limit).
+    """Lookup for a request list whose size has a fixed bound (say, a limit)
+    against a table whose ``key`` is unique.
 
     The bounded key set is broadcast to cut the table with a semi-join (a
     left join cannot broadcast its left side), and the cut table, at most one
-    row per key, is broadcast back to the requests.
+    row per requested key because the table key is unique, is broadcast back
+    to the requests. Both broadcasts are bounded by the request count.
     """
     keys = requests.select(key).distinct()
     cut = table.select(key, *cells).join(F.broadcast(keys), key, "left_semi")

@@ -168,7 +168,10 @@ def key_range_audit(table: DataFrame, cell: str = "c", n: int | None = None) ->
 
 
 def point_lookup(table: DataFrame, keys: list[str], cell: str = "c") -> DataFrame:
-    """Literal keys (a fixed, small list): one row each with the cell and found."""
+    """Literal keys (a fixed, small list): one row each with the cell and found.
+
+    The table's keys are unique, so the rows matching the literals (pushed
+    into the Parquet scan) number at most ``len(keys)`` and are broadcast."""
     spark = table.sparkSession
     wanted = spark.createDataFrame([(k,) for k in keys], f"{KEY} string")
     hits = table.where(F.col(KEY).isin(keys)).select(
