@@ -133,3 +133,11 @@ def test_key_list_from_text_files(spark, scratch):
             f.write("".join(k + "\n" for k in keys))
     got = [(r["request_no"], r["row_key"]) for r in read_keys(spark, scratch).orderBy("request_no").collect()]
     assert got == [(0, "k2"), (1, "k2 "), (2, "k3"), (3, "k1")]
+
+
+def test_upsert_replaces_matching_keys_and_keeps_other_rows_whole(spark):
+    from plinth.operators.upsert import upsert
+    old = _store(spark, [("a", "1", None, "u"), ("b", None, None, None)])
+    new = _store(spark, [("a", "2", "t", None), ("c", "3", "t", "u")])
+    got = {r["row_key"]: (r["datas"], r["types"], r["units"]) for r in upsert(old, new, "row_key", K.CELLS).collect()}
+    assert got == {"a": ("2", "t", None), "b": (None, None, None), "c": ("3", "t", "u")}
