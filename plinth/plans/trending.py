@@ -24,7 +24,7 @@ GROUP = ["video_id", "category", "country"]
 APPEARANCE_ORDER = ["trending_date", "likes", "dislikes"]
 
 
-def _round_ratio_2(num, den):
+def ratio_half_up_2(num, den):
     """num / den rounded half up to 2 decimals, in exact integer arithmetic."""
     return ((F.lit(200) * num + den) / (F.lit(2) * den)).cast("bigint") / F.lit(100.0)
 
@@ -44,7 +44,7 @@ def category_reach(lines: DataFrame) -> DataFrame:
     return (per_video.groupBy("category")
             .agg(F.count(F.lit(1)).alias("videos"),
                  F.sum("countries").cast("bigint").alias("video_countries"))
-            .withColumn("avg_countries", _round_ratio_2(F.col("video_countries"), F.col("videos"))))
+            .withColumn("avg_countries", ratio_half_up_2(F.col("video_countries"), F.col("videos"))))
 
 
 def write_category_reach(reach: DataFrame, path: str) -> None:

@@ -12,21 +12,20 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from plinth.operators.topk import first_n, top_k
 from plinth.operators.upsert import latest_per_key
-from plinth.plans.trending import APPEARANCE_ORDER, GROUP, _round_ratio_2, dislike_growth_from
+from plinth.plans.trending import APPEARANCE_ORDER, GROUP, ratio_half_up_2, dislike_growth_from
 from plinth.session import work_path
 from plinth.sources.trending import trending_keys, usable_growth_records
 from plinth.streaming.common import (has_version, landing, line_stream, read_latest,
                                      run_until_caught_up, stream_session, write_version)
 
 REACH_SCHEMA = "category string, videos bigint, video_countries bigint, avg_countries double"
+TOTALS_SCHEMA = "category string, videos bigint, video_countries bigint"
 GROWTH_SCHEMA = "video_id string, category string, country string, growth bigint"
 TOP_SCHEMA = "rank int, video_id string, growth bigint, category string, country string"
 
 
 # ---------------------------------------------------------------- reach
 
-TOTALS_SCHEMA = "category string, videos bigint, video_countries bigint"
-
 
 def reach_fact_updates(lines: DataFrame) -> DataFrame:
     """Streaming facts behind category reach, one row per fact touched in a
@@ -74,7 +73,7 @@ def start_category_reach(spark: SparkSession, source: str, checkpoint: str, outp
         write_version(totals, totals_out, batch_id + 1)
         current = ss.read.schema(TOTALS_SCHEMA).parquet(f"{totals_out}/v={batch_id + 1}")
         write_version(current.withColumn("avg_countries",
-                                         _round_ratio_2(F.col("video_countries"), F.col("videos"))),
+                                         ratio_half_up_2(F.col("video_countries"), F.col("videos"))),
                       output, batch_id + 1)
 
     return (updates.writeStream.outputMode("update").foreachBatch(sink)
@@ -179,7 +178,7 @@ def start_controversial_top10_state_store(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         ss = batch.sparkSession
-        base = read_latest_version(ss, growth_out, batch_id)
+        base = read_growth_version(ss, growth_out, batch_id)
         tagged = (base.withColumn("_v", F.lit(0))
                   .unionByName(batch.withColumn("_v", F.lit(1))))
         merged = latest_per_key(tagged.withColumn("_k", F.struct(*GROUP)), "_k",
@@ -195,7 +194,7 @@ def start_controversial_top10_state_store(
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
-def read_latest_version(spark: SparkSession, output: str, version: int) -> DataFrame:
+def read_growth_version(spark: SparkSession, output: str, version: int) -> DataFrame:
     """Snapshot ``version`` of a growth table (empty for version 0)."""
     if version == 0 or not has_version(output, version):
         return spark.createDataFrame([], GROWTH_SCHEMA)
@@ -214,6 +213,7 @@ def category_reach_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def controversial_top10_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consume the trending line table as a stream and return the latest top ten."""
     base = work_path(spark, "top10-stream")
     source, glob = landing(data_dir, "trend_lines")
     q = start_controversial_top10(spark, source, f"{base}/checkpoint", f"{base}/out", glob=glob)
