@@ -51,12 +51,47 @@ def with_dense_ids(df: DataFrame, order: Sequence[Column | str], id_col: str = "
 
 
 def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-                  values: Sequence[str], partitions: int | None = None) -> DataFrame:
+                  values: Sequence[str], partitions: int | None = None,
+                  hot_rows: int | None = 1_000_000, max_hot_groups: int = 100_000) -> DataFrame:
     """Number each group's rows in ``order`` and attach the previous row's ``values``.
 
     Adds ``appearance`` (1 for a group's first row) and ``prev_<v>`` for each
-    value (null on appearance 1). Works for groups of any size: rows are
-    numbered globally over (keys, order) with :func:`with_dense_ids`, a group's
+    value (null on appearance 1).
+
+    Groups of up to ``hot_rows`` rows take a window ``lag`` (one shuffle,
+    each group in one task). Larger groups take :func:`with_previous_spread`,
+    which spreads a group over many tasks. The hot groups are found with a
+    partial aggregate; their keys (at most rows / ``hot_rows`` of them) are
+    broadcast to split the input only when they number at most
+    ``max_hot_groups``, otherwise every group takes the spread path.
+    ``hot_rows=None`` sends everything down the spread path.
+    """
+    if hot_rows is None:
+        return with_previous_spread(df, keys, order, values, partitions)
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    hot = counts.where(F.col("_n") > hot_rows).select(*keys)
+    n_hot = hot.count()
+    if n_hot > max_hot_groups:
+        return with_previous_spread(df, keys, order, values, partitions)
+    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    w = Window.partitionBy(*keys).orderBy(*order_cols)
+    normal = df if n_hot == 0 else df.join(F.broadcast(hot), list(keys), "left_anti")
+    small = normal.withColumn("appearance", F.row_number().over(w).cast("int"))
+    for v in values:
+        small = small.withColumn(f"prev_{v}", F.lag(v).over(w))
+    if n_hot == 0:
+        return small
+    big = with_previous_spread(df.join(F.broadcast(hot), list(keys), "left_semi"),
+                               keys, order, values, partitions)
+    return small.unionByName(big)
+
+
+def with_previous_spread(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
+                         values: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """:func:`with_previous` for groups of any size.
+
+    Rows are numbered globally over (keys, order) with
+    :func:`with_dense_ids` (range partitions split a huge group), a group's
     first id comes from a partial aggregate, and the predecessor is the row
     whose id is one less, fetched with an equi-join on that unique id.
     """

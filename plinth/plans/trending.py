@@ -208,15 +208,17 @@ def growth_quantiles_approx(lines: DataFrame, accuracy: int = 10000) -> DataFram
                     F.col("q")[1].cast("bigint").alias("p90")))
 
 
-def daily_dislike_growth(lines: DataFrame, partitions: int | None = None) -> DataFrame:
+def daily_dislike_growth(lines: DataFrame, partitions: int | None = None,
+                         hot_rows: int | None = 1_000_000) -> DataFrame:
     """Every appearance after the first with its change since the previous one.
 
-    Groups of any size are handled: rows are numbered in the global
-    (group, date, likes, dislikes) order on range partitions, and the previous
-    appearance is joined by number, so a hot video never lands in one task.
+    Ordinary groups take a window ``lag``; a group of more than ``hot_rows``
+    records is numbered in the global (group, date, likes, dislikes) order on
+    range partitions and joined to its previous appearance by number, so a
+    hot video never lands in one task.
     """
     recs = usable_growth_records(lines)
-    seq = with_previous(recs, GROUP, APPEARANCE_ORDER, ["likes", "dislikes"], partitions)
+    seq = with_previous(recs, GROUP, APPEARANCE_ORDER, ["likes", "dislikes"], partitions, hot_rows)
     later = seq.where(F.col("appearance") >= 2)
     dl = diff_long(F.col("likes"), F.col("prev_likes"))
     dd = diff_long(F.col("dislikes"), F.col("prev_dislikes"))
