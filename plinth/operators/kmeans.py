@@ -13,17 +13,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _dists_sql(features: str, centers: list[list[float]]) -> str:
+    """SQL text of the array of squared distances to each center (exact double literals)."""
+    def dist(center):
+        return " + ".join(f"pow(`{features}`[{j}] - ({float(v)!r}D), 2)" for j, v in enumerate(center))
+    return "array(" + ", ".join(dist(c) for c in centers) + ")"
+
+
 def _nearest(features: str, centers: list[list[float]]) -> tuple[Column, Column]:
     """(cluster, squared distance) of the nearest center; ties to the lower index.
 
     The k squared distances form one array; its minimum and the first
     position holding it give the answer with each distance computed once.
-    The expression is written as one SQL text (exact double literals), so a
-    round costs one call to build instead of one per arithmetic step.
+    The expression is written as one SQL text, so a round costs one call to
+    build instead of one per arithmetic step.
     """
-    def dist(center):
-        return " + ".join(f"pow(`{features}`[{j}] - ({float(v)!r}D), 2)" for j, v in enumerate(center))
-    dists = "array(" + ", ".join(dist(c) for c in centers) + ")"
+    dists = _dists_sql(features, centers)
     return (F.expr(f"CAST(array_position({dists}, array_min({dists})) - 1 AS INT)"),
             F.expr(f"array_min({dists})"))
 
@@ -61,6 +66,11 @@ def kmeans(vectors: DataFrame, initial: list[list[float]], max_rounds: int = 50,
         prev_centers, centers = centers, new_centers
         if moved == 0:
             break
-    cluster, d2 = _nearest(features, centers)
-    result = vectors.select(id_col, cluster.cast("int").alias("cluster"), F.sqrt(d2).alias("distance"))
+    # The last round's assignment was made with the centers before the final
+    # move (equal to the final ones once nothing moved); each vector reports
+    # its distance to the final position of its own center.
+    cluster, _ = _nearest(features, prev_centers)
+    to_final = F.expr(_dists_sql(features, centers))
+    result = vectors.select(id_col, cluster.alias("cluster"),
+                            F.sqrt(F.element_at(to_final, cluster + 1)).alias("distance"))
     return result, centers, rounds

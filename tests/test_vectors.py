@@ -88,3 +88,23 @@ def test_write_vectors_reports_count_and_round_trips(spark, scratch):
     back = spark.read.parquet(f"{scratch}/vectors").orderBy("id").collect()
     assert n == 3 and [(r["id"], r["features"]) for r in back] == [
         (0, [1.0, 2.0, 3.0]), (1, [4.0, 5.0, 6.0]), (2, [7.0, 8.0, 9.0])]
+
+
+def test_kmeans_stopped_by_round_limit_reports_last_assignment(spark):
+    rng = np.random.default_rng(9)
+    pts = rng.normal(0, 1, size=(60, 3))
+    df = spark.createDataFrame([(i, [float(v) for v in p]) for i, p in enumerate(pts)],
+                               "id bigint, features array<double>")
+    init = pts[:4].copy()
+    centers = init.copy()
+    for _ in range(2):
+        assign = ((pts[:, None, :] - centers[None]) ** 2).sum(axis=2).argmin(axis=1)
+        for c in range(4):
+            if (assign == c).any():
+                centers[c] = pts[assign == c].mean(axis=0)
+    result, final, rounds = kmeans(df, init.tolist(), max_rounds=2)
+    got = {r["id"]: (r["cluster"], r["distance"]) for r in result.collect()}
+    assert rounds == 2 and np.allclose(final, centers)
+    assert all(got[i][0] == assign[i] for i in range(60))
+    assert np.allclose([got[i][1] for i in range(60)],
+                       np.sqrt(((pts - centers[assign]) ** 2).sum(axis=1)))
