@@ -178,10 +178,12 @@ def _blobs(spark, data_dir):
 
 
 def split_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line statistics per 16 KiB range of each text file."""
     return split_profile(_text(spark, data_dir))
 
 
 def suspect_splits_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Per text file, the range with the longest mean line (report to ``output`` if given)."""
     result = suspect_splits(split_profile(_text(spark, data_dir)))
     if output:
         write_suspect_report(result, output)
@@ -189,20 +191,25 @@ def suspect_splits_job(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def longest_line_per_file_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per text file, the position and length of its longest line."""
     return longest_line_per_file(_text(spark, data_dir))
 
 
 def file_checksums_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Block-wise MD5-of-MD5-of-CRC-32C checksum of every stored file."""
     return file_checksums(_blobs(spark, data_dir), 512, 262144, "crc32c")
 
 
 def file_checksums_crc32_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same checksum with CRC-32 chunk checksums."""
     return file_checksums(_blobs(spark, data_dir), 512, 262144, "crc32")
 
 
 def block_digests_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per 8 KiB block of every stored file, its digest."""
     return block_digests(_blobs(spark, data_dir), 512, 16, "crc32c")
 
 
 def duplicate_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored files whose bytes equal another file's."""
     return duplicate_files(_blobs(spark, data_dir))

@@ -204,6 +204,7 @@ def _requests(spark, data_dir):
 
 
 def sensor_typed_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Normalised sensor readings (optionally written as Parquet to ``output``)."""
     typed = sensor_readings(_sensor_lines(spark, data_dir))
     if output:
         typed.write.mode("errorifexists").parquet(output)
@@ -211,14 +212,17 @@ def sensor_typed_job(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def sensor_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensor lines rejected by validation, with the reason."""
     return sensor_rejects(_sensor_lines(spark, data_dir))
 
 
 def sensor_batch_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current reading per row key within the sensor batch."""
     return sensor_batch_latest(_sensor_lines(spark, data_dir))
 
 
 def import_key_manifest_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each row key the sensor batch imports, once (one per line to ``output`` if given)."""
     keys = import_key_manifest(_sensor_lines(spark, data_dir))
     if output:
         write_key_manifest(keys, output)
@@ -226,6 +230,7 @@ def import_key_manifest_job(spark: SparkSession, data_dir: str, output: str | No
 
 
 def import_change_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the sensor batch inserts, updates or leaves each key unchanged."""
     return import_change_log(_sensor_lines(spark, data_dir), _store(spark, data_dir))
 
 
@@ -243,36 +248,45 @@ def sensor_import_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_after_import_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read back every requested key from the table merged with the batch."""
     return lookup_keys(_requests(spark, data_dir), _import_to_work(spark, data_dir, False))
 
 
 def missing_after_import_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requested keys still missing after the batch is merged."""
     return missing_keys(_requests(spark, data_dir), _import_to_work(spark, data_dir, False))
 
 
 def lookup_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read back every requested key from the stored sensor table."""
     return lookup_keys(_requests(spark, data_dir), _store(spark, data_dir))
 
 
 def missing_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requested keys with no stored reading."""
     return missing_keys(_requests(spark, data_dir), _store(spark, data_dir))
 
 
 def lookup_first_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read back the first thousand requests only."""
     return lookup_first_keys(_requests(spark, data_dir), _store(spark, data_dir), 1000)
 
 
 def store_range_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows with keys from 0001000 (inclusive) to 0002000 (exclusive)."""
     return store_range_scan(_store(spark, data_dir), *STORE_RANGE)
 
 
 def key_range_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps and empty cells among the sequential keys."""
     return key_range_audit(load_table(spark, data_dir, "seq_cells"))
 
 
 def sequential_key_reads_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first hundred thousand sequential keys, read in one batch."""
     return sequential_key_reads(load_table(spark, data_dir, "seq_cells"), 100000)
 
 
 def point_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A handful of literal sequential keys, one row each."""
     return point_lookup(load_table(spark, data_dir, "seq_cells"), PROBE_KEYS)

@@ -51,6 +51,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def avg_revenue_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Mean revenue per month and device (report lines written to ``output`` if given)."""
     result = avg_revenue(_lines(spark, data_dir))
     if output:
         write_avg_revenue(result, output)
@@ -58,6 +59,7 @@ def avg_revenue_job(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def revenue_typed_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Typed revenue records (optionally written as Parquet to ``output``)."""
     typed = revenue_records(_lines(spark, data_dir))
     if output:
         typed.write.mode("errorifexists").parquet(output)
@@ -65,12 +67,15 @@ def revenue_typed_job(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def revenue_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue lines dropped by validation, with the reason."""
     return revenue_rejects(_lines(spark, data_dir))
 
 
 def revenue_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, total, extremes and refunds per month and device."""
     return revenue_summary(_lines(spark, data_dir))
 
 
 def revenue_median_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median revenue per month and device."""
     return revenue_median_approx(_lines(spark, data_dir))

@@ -274,6 +274,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_reach_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Mean countries per video by category (report lines written to ``output`` if given)."""
     reach = category_reach(_lines(spark, data_dir))
     if output:
         write_category_reach(reach, output)
@@ -281,18 +282,22 @@ def category_reach_job(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def category_reach_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category reach from HyperLogLog sketches over the trending lines."""
     return category_reach_approx(_lines(spark, data_dir))
 
 
 def video_country_spread_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Countries, records and date span per category and video."""
     return video_country_spread(_lines(spark, data_dir))
 
 
 def trending_daily_videos_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct videos and records per trending date and country."""
     return trending_daily_videos(_lines(spark, data_dir))
 
 
 def trending_typed_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Typed trending records (optionally written as Parquet to ``output``)."""
     typed = trending_records(_lines(spark, data_dir))
     if output:
         typed.write.mode("errorifexists").parquet(output)
@@ -300,18 +305,22 @@ def trending_typed_job(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def trending_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trending lines that cannot be records, with their field count."""
     return trending_rejects(_lines(spark, data_dir))
 
 
 def ingest_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines read, records accepted and distinct groups, as one row."""
     return ingest_counts(_lines(spark, data_dir))
 
 
 def total_text_length_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total code points over all trending lines."""
     return total_text_length(_lines(spark, data_dir))
 
 
 def trending_dedup_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """One row per distinct accepted trending line (optionally written to ``output``)."""
     dedup = trending_dedup(_lines(spark, data_dir))
     if output:
         dedup.write.mode("errorifexists").parquet(output)
@@ -319,14 +328,17 @@ def trending_dedup_job(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def first_two_appearances_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two earliest usable records of every (video, category, country)."""
     return first_two_appearances(_lines(spark, data_dir))
 
 
 def dislike_growth_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dislike growth between the first two appearances of every group."""
     return dislike_growth(_lines(spark, data_dir))
 
 
 def controversial_top10_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The ten largest dislike growths, any sign (lines written to ``output`` if given)."""
     ranked = controversial_top_k(_lines(spark, data_dir), 10, positive_only=False)
     if output:
         write_ranked(ranked, output)
@@ -335,6 +347,7 @@ def controversial_top10_job(spark: SparkSession, data_dir: str, output: str | No
 
 def controversial_top10_positive_job(spark: SparkSession, data_dir: str,
                                      output: str | None = None) -> DataFrame:
+    """The ten largest positive dislike growths (lines written to ``output`` if given)."""
     ranked = controversial_top_k(_lines(spark, data_dir), 10, positive_only=True)
     if output:
         write_ranked(ranked, output)
@@ -342,24 +355,30 @@ def controversial_top10_positive_job(spark: SparkSession, data_dir: str,
 
 
 def controversial_top_per_country_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten largest dislike growths per country."""
     return controversial_top_per_country(_lines(spark, data_dir))
 
 
 def controversial_top_per_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten largest dislike growths per category."""
     return controversial_top_per_category(_lines(spark, data_dir))
 
 
 def category_growth_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dislike-growth statistics per category."""
     return category_growth_summary(_lines(spark, data_dir))
 
 
 def growth_quantiles_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of growth per category."""
     return growth_quantiles_approx(_lines(spark, data_dir))
 
 
 def daily_dislike_growth_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change since the previous appearance for every later appearance."""
     return daily_dislike_growth(_lines(spark, data_dir))
 
 
 def controversial_trend_typed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed-record controversy report (top ten with both appearances)."""
     return controversial_trend_typed(_lines(spark, data_dir))

@@ -44,5 +44,6 @@ def rejects_summary(sources: dict[str, DataFrame]) -> DataFrame:
 
 
 def rejects_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected lines per raw source and reason, with each source's total."""
     sources = {name: load_lines(spark, data_dir, name) for name in REASONS}
     return rejects_summary(sources)

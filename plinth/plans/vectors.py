@@ -76,10 +76,12 @@ def prepare_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vector_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numeric text lines that cannot become 3-dimensional vectors, with the reason."""
     return vector_rejects(_lines(spark, data_dir))
 
 
 def vector_kmeans_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepare the vector table, then cluster it with k-means (k = 5)."""
     path = work_path(spark, "vectors")
     write_vectors(prepare_vectors(_lines(spark, data_dir)), path)
     return vector_kmeans(spark.read.parquet(path))

@@ -65,6 +65,7 @@ def read_table(spark: SparkSession, output: str) -> DataFrame:
 
 
 def sensor_stream_import_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the sensor lines into the stored table as a stream; return the final table."""
     base = work_path(spark, "sensor-stream")
     initial = spark.read.parquet(table_path(data_dir, "sensor_store"))
     source, glob = landing(data_dir, "sensor_lines")
