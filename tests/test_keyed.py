@@ -141,3 +141,31 @@ def test_upsert_replaces_matching_keys_and_keeps_other_rows_whole(spark):
     new = _store(spark, [("a", "2", "t", None), ("c", "3", "t", "u")])
     got = {r["row_key"]: (r["datas"], r["types"], r["units"]) for r in upsert(old, new, "row_key", K.CELLS).collect()}
     assert got == {"a": ("2", "t", None), "b": (None, None, None), "c": ("3", "t", "u")}
+
+
+def test_lookup_with_a_hot_key_under_skew_splitting(spark):
+    # One key is asked for in most requests; small thresholds make adaptive
+    # execution split its partition, and every request still gets one answer.
+    store = _store(spark, [(f"k{i}", str(i), "t", "u") for i in range(50)] + [("kn", None, "t", "u")])
+    reqs = spark.createDataFrame([(i, "k7" if i % 4 else f"k{i % 60}") for i in range(4000)] + [(9999, "kn")],
+                                 "request_no bigint, row_key string")
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1"}
+    old = {k: spark.conf.get(k, None) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        got = {r["request_no"]: (r["datas"], r["found"]) for r in K.lookup_keys(reqs, store).collect()}
+        missing = {r["request_no"] for r in K.missing_keys(reqs, store).collect()}
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert len(got) == 4001
+    assert all(got[i] == ("7", True) for i in range(4000) if i % 4)
+    assert got[9999] == (None, False) and 9999 in missing
+    assert missing == {9999} | {i for i in range(4000) if i % 4 == 0 and i % 60 >= 50}
