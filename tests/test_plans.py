@@ -62,3 +62,9 @@ def test_first_two_are_limited_before_the_shuffle(spark, small_dir):
 
 def test_top10_is_a_take_ordered(spark, small_dir):
     assert "TakeOrderedAndProject" in plan(trending.controversial_top10_job(spark, small_dir))
+
+
+def test_sequential_reads_prune_the_scan_to_the_key_range(spark, small_dir):
+    text = plan(keyed.sequential_key_reads_job(spark, small_dir))
+    assert "GreaterThanOrEqual(row_key,A00000001)" in text
+    assert "LessThanOrEqual(row_key,A00100000)" in text
