@@ -72,8 +72,8 @@ class Texts:
         return self.buf[self.offsets[i]:self.offsets[i + 1]].tobytes().decode("utf-8", "replace")
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[Texts]:
-    """Cut record batches into slices of at most ``SLICE_BYTES`` of text."""
+def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[Texts]:
+    """Cut record batches into slices of at most ``size`` bytes of text."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -81,13 +81,13 @@ def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[Texts]:
         first = 0
         while first < batch.num_rows:
             base = ends[first - 1] if first else 0
-            last = max(first + 1, int(np.searchsorted(ends, base + SLICE_BYTES, side="right")))
+            last = max(first + 1, int(np.searchsorted(ends, base + size, side="right")))
             yield Texts(batch.slice(first, last - first), column)
             first = last
 
 
 def map_texts(df: DataFrame, columns: list[str], work: Callable[[Texts], pa.RecordBatch | dict],
-              schema: str, text: str = "text") -> DataFrame:
+              schema: str, text: str = "text", size: int = SLICE_BYTES) -> DataFrame:
     """Apply ``work`` to every slice of ``df``; it returns the output columns by name.
 
     Only ``columns`` and the text are read, so other columns of ``df`` may
@@ -96,7 +96,7 @@ def map_texts(df: DataFrame, columns: list[str], work: Callable[[Texts], pa.Reco
     names = [part.split()[0] for part in schema.split(",")]
 
     def run(batches):
-        for part in slices(batches, text):
+        for part in slices(batches, text, size):
             out = work(part)
             yield pa.RecordBatch.from_arrays([as_array(out[name]) for name in names], names)
 
