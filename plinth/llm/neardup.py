@@ -143,9 +143,10 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id") -> DataFrame:
     """One row per document: key, group_id (its group's least key), group_size, n_links, kept.
 
     Documents with the same bag of shingles are copies; one of them stands for
-    all. In each band bucket, every text is compared with the bucket's least
-    key. Buckets that still hold several groups are gone through again with
-    the least key of the next group, until that finds no link. ``n_links``
+    all. Every text is compared with the least key that shares a band with it.
+    In buckets that still hold several groups, the texts are then compared
+    with the least key of the first and of the last group, until that finds
+    no link. ``n_links``
     counts the verified links of a document's text. ``kept`` marks the least
     key of each group. Null and empty texts are copies of each other.
     """
@@ -157,7 +158,9 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id") -> DataFrame:
     buckets = copies.select("first", F.explode("bands").alias("band"))
     shared = buckets.groupBy("band").agg(F.min("first").alias("hub"), F.count("*").alias("n")).where("n > 1")
     buckets = buckets.join(shared, "band").checkpoint()
-    pairs = buckets.where("first != hub").select(F.col("first").alias("a"), F.col("hub").alias("b")).distinct()
+    # At first a text meets only the least key of all its buckets, which joins most of a large group.
+    tried = (buckets.where("first != hub").groupBy(F.col("first").alias("a")).agg(F.min("hub").alias("b"))).checkpoint()
+    pairs = tried
     links = verify(documents, key, pairs).select("a", "b").checkpoint()
     while True:
         groups = components(links).checkpoint()
@@ -170,10 +173,11 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id") -> DataFrame:
         pairs = (again.where("component != top").select(F.col("first").alias("a"), F.col("c").alias("b"))
                  .union(again.where("component != least").select("first", "b"))
                  .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-                 .join(buckets.select(F.col("first").alias("a"), F.col("hub").alias("b")), ["a", "b"], "left_anti"))
-        found = verify(documents, key, pairs).select("a", "b").join(links, ["a", "b"], "left_anti").checkpoint()
+                 .join(tried, ["a", "b"], "left_anti")).checkpoint()
+        found = verify(documents, key, pairs).select("a", "b").checkpoint()
         if found.isEmpty():
             break
+        tried = tried.union(pairs).checkpoint()
         links = links.union(found).checkpoint()
     degree = links.select("a").union(links.select("b")).groupBy("a").agg(F.count("*").alias("n_links"))
     text_groups = (copies.select("high", "low", "first").join(groups, F.col("first") == F.col("node"), "left")

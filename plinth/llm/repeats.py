@@ -176,9 +176,17 @@ def union_ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 def _sorted_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeated ranges of every run, for rows sorted by piece."""
+    def joined(rows: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        return np.frombuffer(b"".join(rows), np.uint8), np.cumsum([0] + [len(r) for r in rows])
+
     def ranges(rows: list[dict]) -> pa.RecordBatch:
-        data = np.frombuffer(b"".join(r["bytes"] for r in rows), np.uint8)
-        bounds = np.cumsum([0] + [len(r["bytes"]) for r in rows])
+        # A run none of whose passages has a twin by hash takes no part in the sorting.
+        data, bounds = joined([r["bytes"] for r in rows])
+        starts = np.flatnonzero(np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(data)) >= PASSAGE)
+        _, at, n = np.unique(Hasher(data)(starts, starts + PASSAGE), return_inverse=True, return_counts=True)
+        twins = np.zeros(len(rows), bool)
+        twins[np.searchsorted(bounds, starts[n[at] > 1], side="right") - 1] = True
+        data, bounds = joined([r["bytes"] if twin else b"" for r, twin in zip(rows, twins)])
         length = maximal_repeats(data, bounds, PASSAGE)
         found = np.flatnonzero(length)
         edge = np.searchsorted(found, bounds)
