@@ -139,46 +139,55 @@ def verify(documents: DataFrame, key: str, pairs: DataFrame) -> DataFrame:
         F.col("similarity") >= SIMILARITY)
 
 
+def candidates(copies: DataFrame, depth: int) -> DataFrame:
+    """Pairs (a, b) of each text with the least and the greatest key of its buckets.
+
+    A bucket holds the texts that agree in ``depth`` bands in a row, so deeper
+    buckets hold more similar texts. Only extremes are computed per bucket; a
+    bucket with a large share of all texts is combined in parts.
+    """
+    run = ", ".join(f"bands[(i + {k}) % {BANDS}]" for k in range(depth))
+    places = copies.where("size(bands) > 0").select("first", F.expr(
+        f"transform(sequence(0, {BANDS - 1}), i -> xxhash64(i, {run}))").alias("places"))
+    member = places.select("first", F.explode("places").alias("place"))
+    ends = (member.groupBy("place").agg(F.min("first").alias("low"), F.max("first").alias("high"))
+            .where("low < high"))
+    return (member.join(ends, "place").select(F.col("first").alias("a"), F.explode(F.array("low", "high")).alias("b"))
+            .where("a != b").distinct())
+
+
 def near_duplicates(documents: DataFrame, key: str = "doc_id") -> DataFrame:
     """One row per document: key, group_id (its group's least key), group_size, n_links, kept.
 
     Documents with the same bag of shingles are copies; one of them stands for
-    all. Every text is compared with the least key that shares a band with it.
-    In buckets that still hold several groups, the texts are then compared
-    with the least key of the first and of the last group, until that finds
-    no link. ``n_links``
-    counts the verified links of a document's text. ``kept`` marks the least
-    key of each group. Null and empty texts are copies of each other.
+    all. Every text is first compared with the least key that shares a band
+    with it, which joins most of a large group. Then texts are compared with
+    the ends of their buckets that are still in other groups, from the buckets
+    of the most similar texts to those of a single band. ``n_links`` counts
+    the verified links of a document's text. ``kept`` marks the least key of
+    each group. Null and empty texts are copies of each other.
     """
     checkpoint_dir(documents.sparkSession)
     documents = documents.where(F.col(key).isNotNull())
     signed = sign(documents, key).checkpoint()
     copies = signed.groupBy("high", "low").agg(F.min("key").alias("first"), F.min_by("bands", "key").alias("bands"))
     copies = copies.checkpoint()
-    buckets = copies.select("first", F.explode("bands").alias("band"))
-    shared = buckets.groupBy("band").agg(F.min("first").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    buckets = buckets.join(shared, "band").checkpoint()
-    # At first a text meets only the least key of all its buckets, which joins most of a large group.
-    tried = (buckets.where("first != hub").groupBy(F.col("first").alias("a")).agg(F.min("hub").alias("b"))).checkpoint()
-    pairs = tried
-    links = verify(documents, key, pairs).select("a", "b").checkpoint()
-    while True:
-        groups = components(links).checkpoint()
-        member = (buckets.select("band", "first").join(groups, F.col("first") == F.col("node"), "left")
-                  .select("band", "first", F.coalesce("component", "first").alias("component")))
-        heads = member.groupBy("band", "component").agg(F.min("first").alias("head"))
-        ends = heads.groupBy("band").agg(F.min_by("head", "component").alias("b"), F.max("component").alias("top"),
-                                         F.min("component").alias("least"), F.max_by("head", "component").alias("c"))
-        again = member.join(ends.where("top != least"), "band")
-        pairs = (again.where("component != top").select(F.col("first").alias("a"), F.col("c").alias("b"))
-                 .union(again.where("component != least").select("first", "b"))
-                 .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-                 .join(tried, ["a", "b"], "left_anti")).checkpoint()
-        found = verify(documents, key, pairs).select("a", "b").checkpoint()
-        if found.isEmpty():
-            break
+    single = candidates(copies, 1).checkpoint()
+    tried = single.where("b < a").groupBy("a").agg(F.min("b").alias("b")).checkpoint()
+    links = verify(documents, key, tried).select("a", "b").checkpoint()
+    groups = components(links).checkpoint()
+    for depth in (3, 2, 1):
+        of = groups.select("node", "component")
+        apart = ((single if depth == 1 else candidates(copies, depth))
+                 .join(of.toDF("a", "group_a"), "a", "left").join(of.toDF("b", "group_b"), "b", "left")
+                 .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")))
+        if depth > 1:
+            apart = apart.groupBy("a").agg(F.min("b").alias("b"))
+        pairs = (apart.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+                 .join(tried, ["a", "b"], "left_anti").checkpoint())
+        links = links.union(verify(documents, key, pairs).select("a", "b")).checkpoint()
         tried = tried.union(pairs).checkpoint()
-        links = links.union(found).checkpoint()
+        groups = components(links).checkpoint()
     degree = links.select("a").union(links.select("b")).groupBy("a").agg(F.count("*").alias("n_links"))
     text_groups = (copies.select("high", "low", "first").join(groups, F.col("first") == F.col("node"), "left")
                    .join(degree, F.col("first") == F.col("a"), "left")
