@@ -64,7 +64,7 @@ def features(documents: DataFrame, key: str = "doc_id", keep: tuple[str, ...] =
 
 def binomial_tail(found: str, trials: str, chance: float) -> Column:
     """Exact probability of at most ``found`` successes in ``trials``, summed in logarithms."""
-    step = f"ln(({trials} - i + 1) / i) + ln({chance!r} / {1 - chance!r})"
+    step = f"(ln(({trials} - i + 1) / i) + ln({chance!r} / {1 - chance!r}))"
     return F.expr(f"""exp(aggregate(if({found} < 1, array(), sequence(1L, {found})),
         struct({trials} * ln({1 - chance!r}) as term, {trials} * ln({1 - chance!r}) as total),
         (a, i) -> struct(a.term + {step} as term,
