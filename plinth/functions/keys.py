@@ -47,15 +47,17 @@ def sequential_letter_code(i: Column) -> Column:
 
 def sequential_key(i: Column) -> Column:
     """Key of sequential number ``i`` (from 0), e.g. 0 -> A00000001."""
-    return F.concat(F.chr(sequential_letter_code(i).cast("bigint")),
+    # (chr() wraps at 256, so the character is decoded from its UTF-32 bytes.)
+    code = F.lpad(F.hex(sequential_letter_code(i).cast("bigint")), 8, "0")
+    return F.concat(F.decode(F.unhex(code), "UTF-32"),
                     F.format_string(f"%0{SEQ_DIGITS}d", (i + 1).cast("bigint")))
 
 
 def sequential_number(key: Column) -> Column:
     """Inverse of :func:`sequential_key`: the number i, or null when ``key``
     is not exactly the key of any i."""
-    digits = F.substring(key, 2, 1 << 20)
-    i = F.when(digits.rlike(f"^[0-9]{{{SEQ_DIGITS},}}$"), digits.try_cast("bigint") - 1)
+    digits = F.substr(key, F.lit(2))
+    i = F.when(digits.rlike(f"^[0-9]{{{SEQ_DIGITS},}}\\z"), digits.try_cast("bigint") - 1)
     return F.when((i >= 0) & (sequential_key(i) == key), i)
 
 

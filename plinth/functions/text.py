@@ -67,7 +67,7 @@ def is_number(c, spaces: bool = False) -> Column:
     With ``spaces`` the value may be surrounded by space characters.
     """
     pad = " *" if spaces else ""
-    pattern = f"^{pad}({DECIMAL_NUMBER}|{SPECIAL_NUMBER}){pad}$"
+    pattern = rf"\A{pad}({DECIMAL_NUMBER}|{SPECIAL_NUMBER}){pad}\z"
     return F.coalesce(_col(c).rlike(pattern), F.lit(False))
 
 
@@ -85,7 +85,7 @@ def parse_number(c, spaces: bool = False) -> Column:
 def parse_integer(c, dtype: str = "bigint", plus_sign: bool = False) -> Column:
     """Integer of optional sign and decimal digits, null when malformed or out of range."""
     sign = "[+-]?" if plus_sign else "-?"
-    return F.when(_col(c).rlike(f"^{sign}[0-9]+$"), _col(c).try_cast(dtype))
+    return F.when(_col(c).rlike(rf"\A{sign}[0-9]+\z"), _col(c).try_cast(dtype))
 
 
 def parse_flag(c) -> Column:
@@ -99,7 +99,7 @@ def parse_day_first_date(c) -> Column:
 
     Impossible calendar dates are null.
     """
-    return F.when(_col(c).rlike(r"^[0-9]{2}\.[0-9]{1,2}\.[0-9]{1,2}$"),
+    return F.when(_col(c).rlike(r"^[0-9]{2}\.[0-9]{1,2}\.[0-9]{1,2}\z"),
                   F.try_to_date(_col(c), "yy.d.M"))
 
 

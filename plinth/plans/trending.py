@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plinth.functions.numeric import diff_long, growth_expr
+from plinth.functions.numeric import diff_long, growth_expr, wrap_long
 from plinth.functions.text import char_count
 from plinth.operators.sequence import with_previous
 from plinth.operators.topk import first_n, top_k, top_k_per_group
@@ -188,7 +188,7 @@ def category_growth_summary(lines: DataFrame) -> DataFrame:
     return (g.groupBy("category")
             .agg(F.count(F.lit(1)).alias("groups"),
                  F.count_if(F.col("growth") > 0).alias("positive"),
-                 F.sum("growth").cast("bigint").alias("total_growth"),
+                 wrap_long(F.sum(F.col("growth").cast("decimal(28,0)"))).alias("total_growth"),
                  F.max("growth").alias("max_growth"),
                  F.min("growth").alias("min_growth"))
             .withColumn("mean_growth", F.col("total_growth") / F.col("groups")))
@@ -228,27 +228,12 @@ def daily_dislike_growth(lines: DataFrame, partitions: int | None = None,
                                     F.col("likes"), F.col("dislikes")).alias("growth"))
 
 
-# The project's typed-record job, finished: records are read with the full
-# 12-column schema (camel-case bean names), reduced to the six fields the
-# controversy ranking needs and ranked.
-TYPED_BEAN_NAMES = {
-    "video_id": "videoId", "trending_date": "trendingDate", "category_id": "categoryId",
-    "category": "category", "publish_time": "publishTime", "views": "views", "likes": "likes",
-    "dislikes": "dislikes", "comment_count": "commentCount",
-    "ratings_disabled": "ratingsDisabled", "video_error_or_removed": "videoErrorOrRemoved",
-    "country": "country",
-}
-
-
 def controversial_trend_typed(lines: DataFrame, k: int = 10) -> DataFrame:
     """Typed-record controversy report: the top-k groups by dislike growth,
     with both appearances' dates and the like and dislike changes."""
-    typed = trending_records(lines, keep_position=False)
-    beans = typed.select(*[F.col(c).alias(b) for c, b in TYPED_BEAN_NAMES.items()])
-    usable = (beans.select(F.col("videoId").alias("video_id"), "category", "country",
-                           F.col("trendingDate").alias("trending_date"), "likes", "dislikes")
-              .where(F.col("trending_date").isNotNull() & F.col("likes").isNotNull()
-                     & F.col("dislikes").isNotNull()))
+    usable = (trending_records(lines, keep_position=False)
+              .select("video_id", "category", "country", "trending_date", "likes", "dislikes")
+              .dropna(subset=["trending_date", "likes", "dislikes"]))
     two = first_n(usable, GROUP, [F.col(c) for c in APPEARANCE_ORDER], 2, "rn")
     a = two.groupBy(*GROUP).agg(
         F.count(F.lit(1)).alias("n"),

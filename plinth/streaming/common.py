@@ -44,45 +44,24 @@ def stream_session(spark: SparkSession, state_partitions: int | None = None) ->
     return session
 
 
-def _filesystem(path: str):
-    from pyarrow import fs
-    if path.startswith("file://"):
-        return fs.LocalFileSystem(), path[len("file://"):]
-    if path.startswith("file:"):
-        return fs.LocalFileSystem(), path[len("file:"):]
-    if "://" in path:
-        return fs.FileSystem.from_uri(path)
-    return fs.LocalFileSystem(), path
-
-
 def version_path(output: str, version: int) -> str:
     return f"{output.rstrip('/')}/{VERSION_PREFIX}{version}"
 
 
-def committed_versions(output: str) -> list[int]:
-    """Versions under ``output`` whose write finished (a ``_SUCCESS`` marker)."""
-    from pyarrow import fs
-    filesystem, root = _filesystem(output)
-    info = filesystem.get_file_info(root)
-    if info.type == fs.FileType.NotFound:
-        return []
-    found = []
-    for entry in filesystem.get_file_info(fs.FileSelector(root)):
-        name = entry.base_name
-        if entry.type == fs.FileType.Directory and name.startswith(VERSION_PREFIX):
-            marker = filesystem.get_file_info(f"{entry.path}/_SUCCESS")
-            if marker.type == fs.FileType.File:
-                found.append(int(name[len(VERSION_PREFIX):]))
-    return sorted(found)
-
+def committed_versions(spark: SparkSession, output: str) -> list[int]:
+    """Versions under ``output`` whose write finished (a ``_SUCCESS`` marker).
 
-def has_version(output: str, version: int) -> bool:
-    return version in committed_versions(output)
+    Looks through Spark's own file access, so it sees any store Spark writes to.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(output)
+    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    done = files.globStatus(spark._jvm.org.apache.hadoop.fs.Path(path, f"{VERSION_PREFIX}*/_SUCCESS"))
+    return sorted(int(f.getPath().getParent().getName()[len(VERSION_PREFIX):]) for f in done or [])
 
 
 def read_latest(spark: SparkSession, output: str, schema: str) -> DataFrame:
     """The newest committed snapshot, or an empty table of ``schema``."""
-    versions = committed_versions(output)
+    versions = committed_versions(spark, output)
     if not versions:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(version_path(output, versions[-1]))
@@ -102,11 +81,9 @@ def run_until_caught_up(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def landing(data_dir: str, table: str) -> tuple[str, str]:
-    """(folder, file-name pattern) of the data set ``table`` in a data folder,
-    usable as a stream source whether it is one file or a folder of parts."""
-    import os
-    path = table_path(data_dir, table)
-    if "://" not in path and os.path.isdir(path):
-        return path, None
-    return data_dir, f"{table}.parquet"
+def landing(data_dir: str, table: str) -> str:
+    """Stream source for the data set ``table`` of a data folder, one file or a folder of parts.
+
+    A stream reads only folders by name, but any data set by pattern.
+    """
+    return f"{table_path(data_dir, table)[:-1]}[t]"

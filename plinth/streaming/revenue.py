@@ -40,7 +40,7 @@ def start_avg_revenue(spark: SparkSession, source: str, checkpoint: str, output:
 def avg_revenue_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the order lines as a stream and return the latest means."""
     base = work_path(spark, "revenue-stream")
-    source, glob = landing(data_dir, "revenue_lines")
-    q = start_avg_revenue(spark, source, f"{base}/checkpoint", f"{base}/out", glob=glob)
+    source = landing(data_dir, "revenue_lines")
+    q = start_avg_revenue(spark, source, f"{base}/checkpoint", f"{base}/out")
     run_until_caught_up(q)
     return read_latest(spark, f"{base}/out", AVG_SCHEMA)

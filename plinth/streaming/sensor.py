@@ -36,7 +36,7 @@ def start_sensor_import(spark: SparkSession, initial: DataFrame, source: str, ch
     """Start the stream. ``<output>/table/v=<n>`` are table snapshots (v=0 is
     the starting table), ``<output>/rejects/v=<n>`` the lines batch n-1 rejected."""
     table_out, rejects_out = f"{output}/table", f"{output}/rejects"
-    if 0 not in committed_versions(table_out):
+    if 0 not in committed_versions(spark, table_out):
         start = initial.select(KEY, *CELLS, F.lit(None).cast("string").alias("src_path"),
                                F.lit(None).cast("bigint").alias("src_offset"))
         write_version(start, table_out, 0)
@@ -59,7 +59,7 @@ def start_sensor_import(spark: SparkSession, initial: DataFrame, source: str, ch
 
 def read_table(spark: SparkSession, output: str) -> DataFrame:
     """The newest committed table snapshot (without the source positions)."""
-    versions = committed_versions(f"{output}/table")
+    versions = committed_versions(spark, f"{output}/table")
     path = version_path(f"{output}/table", versions[-1])
     return spark.read.schema(_POSITIONED).parquet(path).select(KEY, *CELLS)
 
@@ -68,7 +68,7 @@ def sensor_stream_import_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the sensor lines into the stored table as a stream; return the final table."""
     base = work_path(spark, "sensor-stream")
     initial = spark.read.parquet(table_path(data_dir, "sensor_store"))
-    source, glob = landing(data_dir, "sensor_lines")
-    q = start_sensor_import(spark, initial, source, f"{base}/checkpoint", f"{base}/out", glob=glob)
+    source = landing(data_dir, "sensor_lines")
+    q = start_sensor_import(spark, initial, source, f"{base}/checkpoint", f"{base}/out")
     run_until_caught_up(q)
     return read_table(spark, f"{base}/out")

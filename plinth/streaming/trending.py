@@ -2,25 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from plinth.operators.topk import first_n, top_k
-from plinth.operators.upsert import latest_per_key
 from plinth.plans.trending import APPEARANCE_ORDER, GROUP, ratio_half_up_2, dislike_growth_from
 from plinth.session import work_path
 from plinth.sources.trending import trending_keys, usable_growth_records
-from plinth.streaming.common import (has_version, landing, line_stream, read_latest,
+from plinth.streaming.common import (landing, line_stream, read_latest,
                                      run_until_caught_up, stream_session, write_version)
 
 REACH_SCHEMA = "category string, videos bigint, video_countries bigint, avg_countries double"
 TOTALS_SCHEMA = "category string, videos bigint, video_countries bigint"
-GROWTH_SCHEMA = "video_id string, category string, country string, growth bigint"
 TOP_SCHEMA = "rank int, video_id string, growth bigint, category string, country string"
 
 
@@ -63,7 +56,7 @@ def start_category_reach(spark: SparkSession, source: str, checkpoint: str, outp
                .groupBy("category")
                .agg(F.count_if(F.col("kind") == "video").alias("videos"),
                     F.count_if(F.col("kind") == "pair").alias("video_countries")))
-        if batch_id == 0 or not has_version(totals_out, batch_id):
+        if batch_id == 0:
             base = ss.createDataFrame([], TOTALS_SCHEMA)
         else:
             base = ss.read.schema(TOTALS_SCHEMA).parquet(f"{totals_out}/v={batch_id}")
@@ -83,47 +76,6 @@ def start_category_reach(spark: SparkSession, source: str, checkpoint: str, outp
 
 # ---------------------------------------------------------------- top growth
 
-_STATE_SCHEMA = "n int, d1 int, l1 long, k1 long, d2 int, l2 long, k2 long"
-
-
-def _two_earliest(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep a group's two earliest (date, likes, dislikes) records; emit its
-    growth when a second record exists and the two change."""
-    if state.exists:
-        n, d1, l1, k1, d2, l2, k2 = state.get
-        held = [(d1, l1, k1), (d2, l2, k2)][:n]
-    else:
-        held = []
-    before = list(held)
-    for pdf in chunks:
-        if pdf.empty:
-            continue
-        d = pdf["day"].to_numpy(np.int64)
-        li = pdf["likes"].to_numpy(np.int64)
-        k = pdf["dislikes"].to_numpy(np.int64)
-        order = np.lexsort((k, li, d))[:2] if len(d) > 2 else range(len(d))
-        held = sorted(held + [(int(d[i]), int(li[i]), int(k[i])) for i in order])[:2]
-    if held == before:
-        return
-    pad = held + [(None, None, None)] * (2 - len(held))
-    state.update((len(held), pad[0][0], pad[0][1], pad[0][2], pad[1][0], pad[1][1], pad[1][2]))
-    if len(held) < 2:
-        # A single record has no growth yet: nothing to emit.
-        return
-    (_, l1, k1), (_, l2, k2) = held
-    growth = ((k2 - k1) - (l2 - l1) + (1 << 63)) % (1 << 64) - (1 << 63)
-    yield pd.DataFrame({"video_id": [key[0]], "category": [key[1]], "country": [key[2]],
-                        "growth": np.array([growth], dtype=np.int64)})
-
-
-def growth_updates(lines: DataFrame) -> DataFrame:
-    """Streaming growth per group, re-emitted whenever its first two change."""
-    recs = usable_growth_records(lines).withColumn("day", F.unix_date("trending_date"))
-    return (recs.select(*GROUP, "day", "likes", "dislikes").groupBy(*GROUP)
-            .applyInPandasWithState(_two_earliest, GROWTH_SCHEMA, _STATE_SCHEMA, "update",
-                                    GroupStateTimeout.NoTimeout))
-
-
 FIRST_TWO_SCHEMA = ("video_id string, category string, country string, trending_date date, "
                     "likes bigint, dislikes bigint")
 
@@ -148,7 +100,7 @@ def start_controversial_top10(spark: SparkSession, source: str, checkpoint: str,
     def sink(batch: DataFrame, batch_id: int) -> None:
         ss = batch.sparkSession
         recs = usable_growth_records(batch).select(*GROUP, *APPEARANCE_ORDER)
-        if batch_id == 0 or not has_version(state_out, batch_id):
+        if batch_id == 0:
             base = ss.createDataFrame([], FIRST_TWO_SCHEMA)
         else:
             base = ss.read.schema(FIRST_TWO_SCHEMA).parquet(f"{state_out}/v={batch_id}")
@@ -163,51 +115,13 @@ def start_controversial_top10(spark: SparkSession, source: str, checkpoint: str,
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
-def start_controversial_top10_state_store(
-        spark: SparkSession, source: str, checkpoint: str, output: str, k: int = 10,
-        trigger: dict | None = None, max_files_per_trigger: int | None = None,
-        glob: str | None = None, state_partitions: int | None = None):
-    """The same stream with per-group state in Spark's state store
-    (``applyInPandasWithState``): suited to long-running queries with small
-    batches, where rewriting a state table per batch would cost more than the
-    per-group Python calls. ``<output>/growth`` holds every group's growth
-    (versioned; changed groups replace their row), ``<output>/top`` the top k."""
-    session = stream_session(spark, state_partitions)
-    updates = growth_updates(line_stream(session, source, max_files_per_trigger, glob))
-    growth_out, top_out = f"{output}/growth", f"{output}/top"
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        ss = batch.sparkSession
-        base = read_growth_version(ss, growth_out, batch_id)
-        tagged = (base.withColumn("_v", F.lit(0))
-                  .unionByName(batch.withColumn("_v", F.lit(1))))
-        merged = latest_per_key(tagged.withColumn("_k", F.struct(*GROUP)), "_k",
-                                GROUP + ["growth"], F.col("_v")).drop("_k")
-        write_version(merged, growth_out, batch_id + 1)
-        current = ss.read.parquet(f"{growth_out}/v={batch_id + 1}").where(F.col("growth").isNotNull())
-        ranked = top_k(current, [F.col("growth").desc(), *[F.col(c) for c in GROUP]], k)
-        write_version(ranked.select("rank", "video_id", "growth", "category", "country"),
-                      top_out, batch_id + 1)
-
-    return (updates.writeStream.outputMode("update").foreachBatch(sink)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start())
-
-
-def read_growth_version(spark: SparkSession, output: str, version: int) -> DataFrame:
-    """Snapshot ``version`` of a growth table (empty for version 0)."""
-    if version == 0 or not has_version(output, version):
-        return spark.createDataFrame([], GROWTH_SCHEMA)
-    return spark.read.schema(GROWTH_SCHEMA).parquet(f"{output}/v={version}")
-
-
 # ---------------------------------------------------------------- runners
 
 def category_reach_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the trending line table as a stream and return the latest result."""
     base = work_path(spark, "reach-stream")
-    source, glob = landing(data_dir, "trend_lines")
-    q = start_category_reach(spark, source, f"{base}/checkpoint", f"{base}/out", glob=glob)
+    source = landing(data_dir, "trend_lines")
+    q = start_category_reach(spark, source, f"{base}/checkpoint", f"{base}/out")
     run_until_caught_up(q)
     return read_latest(spark, f"{base}/out", REACH_SCHEMA)
 
@@ -215,7 +129,7 @@ def category_reach_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def controversial_top10_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the trending line table as a stream and return the latest top ten."""
     base = work_path(spark, "top10-stream")
-    source, glob = landing(data_dir, "trend_lines")
-    q = start_controversial_top10(spark, source, f"{base}/checkpoint", f"{base}/out", glob=glob)
+    source = landing(data_dir, "trend_lines")
+    q = start_controversial_top10(spark, source, f"{base}/checkpoint", f"{base}/out")
     run_until_caught_up(q)
     return read_latest(spark, f"{base}/out/top", TOP_SCHEMA)

@@ -7,6 +7,8 @@ checkpoint, and compares the final result with the batch job on all lines.
 
 import os
 
+import pytest
+
 from plinth.plans import keyed, revenue, trending
 from plinth.streaming import revenue as RS
 from plinth.streaming import sensor as SS
@@ -53,13 +55,9 @@ def test_trending_streams_resume_and_match_batch(spark, scratch):
     _land(spark, land, "f2", TREND[4:6], "/t/DE.csv")
     run_until_caught_up(TS.start_category_reach(spark, land, ck1, out1, max_files_per_trigger=1))
     run_until_caught_up(TS.start_controversial_top10(spark, land, ck2, out2, max_files_per_trigger=1))
-    run_until_caught_up(TS.start_controversial_top10_state_store(spark, land, f"{scratch}/ck3", f"{scratch}/top3",
-                                                                 max_files_per_trigger=1))
     _land(spark, land, "f3", TREND[6:], "/t/late.csv")
     run_until_caught_up(TS.start_category_reach(spark, land, ck1, out1, max_files_per_trigger=1))
     run_until_caught_up(TS.start_controversial_top10(spark, land, ck2, out2, max_files_per_trigger=1))
-    run_until_caught_up(TS.start_controversial_top10_state_store(spark, land, f"{scratch}/ck3", f"{scratch}/top3",
-                                                                 max_files_per_trigger=1))
     # A restart with nothing new changes nothing.
     run_until_caught_up(TS.start_category_reach(spark, land, ck1, out1))
     everything = spark.read.parquet(land)
@@ -68,8 +66,6 @@ def test_trending_streams_resume_and_match_batch(spark, scratch):
     top = read_latest(spark, f"{out2}/top", TS.TOP_SCHEMA).collect()
     assert same_rows(top, trending.controversial_top_k(everything, 10).collect())
     assert {r["video_id"]: r["growth"] for r in top if r["country"] == "US"}["a"] == (31 - 1) - (12 - 10)
-    top3 = read_latest(spark, f"{scratch}/top3/top", TS.TOP_SCHEMA).collect()
-    assert same_rows(top3, top)
 
 
 def test_revenue_stream_resumes_and_matches_batch(spark, scratch):
@@ -106,3 +102,24 @@ def test_sensor_stream_upserts_and_ignores_replayed_older_lines(spark, scratch):
     assert {r["row_key"]: r["datas"] for r in batch.collect()} == got
     rejects = spark.read.parquet(f"{out}/rejects").collect()
     assert sorted(r["reason"] for r in rejects) == ["fields", "id"]
+
+
+def test_streams_read_a_folder_of_parts_by_path_and_uri(spark, scratch):
+    os.makedirs(f"{scratch}/trend_lines.parquet")
+    for n, part in enumerate((TREND[:5], TREND[5:])):
+        _land(spark, f"{scratch}/trend_lines.parquet", f"p{n}", part, f"/t/{n}.csv")
+    expected = trending.category_reach(spark.read.parquet(f"{scratch}/trend_lines.parquet")).collect()
+    assert expected
+    for folder in (scratch, f"file://{scratch}"):
+        assert same_rows(TS.category_reach_stream_job(spark, folder).collect(), expected)
+
+
+def test_a_missing_state_version_is_an_error(spark, scratch):
+    land, out = f"{scratch}/land", f"{scratch}/reach"
+    os.makedirs(land)
+    _land(spark, land, "f1", TREND[:4], "/t/US.csv")
+    run_until_caught_up(TS.start_category_reach(spark, land, f"{scratch}/ck", out))
+    os.rename(f"{out}/totals/v=1", f"{out}/totals/lost")
+    _land(spark, land, "f2", TREND[4:], "/t/DE.csv")
+    with pytest.raises(Exception, match="v=1"):
+        run_until_caught_up(TS.start_category_reach(spark, land, f"{scratch}/ck", out))
