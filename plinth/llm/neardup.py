@@ -23,6 +23,8 @@ SIMILARITY = 0.8
 #: At similarity 0.8 a pair shares a band with probability 1 - (1 - 0.8^4)^20, about 0.99997.
 BANDS, ROWS = 20, 4
 REGISTERS = BANDS * ROWS
+#: Up to so many pairs, their keys are broadcast to the scan of the texts.
+BROADCAST_PAIRS = 500_000
 
 
 def shingle_bags(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -127,6 +129,8 @@ def similarity(one: Texts, two: Texts) -> np.ndarray:
 def verify(documents: DataFrame, key: str, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose texts are similar enough."""
     needed = pairs.select("a").union(pairs.select("b")).distinct()
+    if pairs.count() <= BROADCAST_PAIRS:  # then only the texts of these pairs are shuffled
+        needed = F.broadcast(needed)
     texts = documents.select(F.col(key).alias("a"), "text").join(needed, "a", "left_semi")
     both = pairs.join(texts, "a").join(texts.select(F.col("a").alias("b"), F.col("text").alias("other")), "b")
 
