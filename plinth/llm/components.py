@@ -6,26 +6,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def are_stars(edges: DataFrame) -> bool:
+    """Whether every node of the edges (a, b) has either one edge as ``a`` or only edges as ``b``."""
+    node = edges.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("hangs")),
+                                          F.struct(F.col("b").alias("node"), F.lit(0).alias("hangs")))).alias("n"))
+    uses = node.groupBy("n.node").agg(F.sum("n.hangs").alias("hangs"), F.count("*").alias("edges"))
+    return uses.where("hangs > 0 and edges > 1").isEmpty()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Least node that each node of the edges (a, b) is connected to: node, component.
 
-    Every step hangs the neighbours of a node under the least of them, first
-    the larger and then the smaller ones, until the edges form stars. Only
-    minima are computed per node, so a node with very many edges is combined
-    in parts. Steps are checkpointed to the shared checkpoint folder.
+    The least nodes themselves have no row. Every step hangs the neighbours of
+    a node under the least of them, first the larger and then the smaller
+    ones, until the edges form stars. Only minima are computed per node, so a
+    node with very many edges is combined in parts. Steps are checkpointed to
+    the shared checkpoint folder.
     """
     now = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
-    state = None
-    while True:
-        both = now.union(now.select("b", "a"))
+    while not are_stars(now):
+        both = now.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+                          .alias("e")).select("e.a", "e.b")
         least = both.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        large = large.where("a != b").distinct()
+        large = both.join(least, "a").where("b > a and b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").select("a", "b", "m")
-        now = (small.select("b", "m").where("b != m").union(least)).toDF("a", "b").distinct().checkpoint()
-        after = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if after == state:
-            return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                now.select("b", "b").distinct())
-        state = after
+        small = large.join(least, "a").where("b != m").select("b", "m")
+        now = small.union(least).toDF("a", "b").distinct().checkpoint()
+    return now.toDF("node", "component")

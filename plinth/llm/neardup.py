@@ -23,7 +23,9 @@ SIMILARITY = 0.8
 #: At similarity 0.8 a pair shares a band with probability 1 - (1 - 0.8^4)^20, about 0.99997.
 BANDS, ROWS = 20, 4
 REGISTERS = BANDS * ROWS
-#: Up to so many pairs, their keys are broadcast to the scan of the texts.
+#: Buckets hold texts that agree in so many bands in a row.
+DEPTHS = (1, 2, 3)
+#: Up to so many pairs, they are broadcast to the scan of the texts.
 BROADCAST_PAIRS = 500_000
 
 
@@ -128,32 +130,35 @@ def similarity(one: Texts, two: Texts) -> np.ndarray:
 
 def verify(documents: DataFrame, key: str, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose texts are similar enough."""
-    needed = pairs.select("a").union(pairs.select("b")).distinct()
+    texts = documents.select(F.col(key).alias("a"), "text")
+    others = texts.toDF("b", "other")
     if pairs.count() <= BROADCAST_PAIRS:  # then only the texts of these pairs are shuffled
-        needed = F.broadcast(needed)
-    texts = documents.select(F.col(key).alias("a"), "text").join(needed, "a", "left_semi")
-    both = pairs.join(texts, "a").join(texts.select(F.col("a").alias("b"), F.col("text").alias("other")), "b")
+        others = others.join(F.broadcast(pairs.select("b")), "b", "left_semi")
+        pairs = F.broadcast(pairs)
+    both = texts.join(pairs, "a").join(others, "b")
 
     def work(part: Texts) -> dict:
         alike = similarity(part, Texts(part.batch, "other"))
         return {"a": part.batch.column("a"), "b": part.batch.column("b"), "similarity": alike}
 
-    kind = pairs.schema["a"].dataType.simpleString()
+    kind = documents.schema[key].dataType.simpleString()
     return map_texts(both, ["a", "b", "other"], work, f"a {kind}, b {kind}, similarity double").where(
         F.col("similarity") >= SIMILARITY)
 
 
-def candidates(copies: DataFrame, depth: int) -> DataFrame:
+def candidates(copies: DataFrame) -> DataFrame:
     """Pairs (a, b) of each text with the least and the greatest key of its buckets.
 
-    A bucket holds the texts that agree in ``depth`` bands in a row, so deeper
-    buckets hold more similar texts. Only extremes are computed per bucket; a
-    bucket with a large share of all texts is combined in parts.
+    A bucket holds the texts that agree in one, two or three bands in a row;
+    the deeper ones part similar texts from less similar ones. Only extremes
+    are computed per bucket; a bucket with a large share of all texts is
+    combined in parts.
     """
-    run = ", ".join(f"bands[(i + {k}) % {BANDS}]" for k in range(depth))
-    places = copies.where("size(bands) > 0").select("first", F.expr(
-        f"transform(sequence(0, {BANDS - 1}), i -> xxhash64(i, {run}))").alias("places"))
-    member = places.select("first", F.explode("places").alias("place"))
+    places = ", ".join(
+        f"transform(sequence(0, {BANDS - 1}), i -> xxhash64({depth}, i, "
+        + ", ".join(f"bands[(i + {k}) % {BANDS}]" for k in range(depth)) + "))"
+        for depth in DEPTHS)
+    member = copies.where("size(bands) > 0").select("first", F.explode(F.expr(f"concat({places})")).alias("place"))
     ends = (member.groupBy("place").agg(F.min("first").alias("low"), F.max("first").alias("high"))
             .where("low < high"))
     return (member.join(ends, "place").select(F.col("first").alias("a"), F.explode(F.array("low", "high")).alias("b"))
@@ -166,33 +171,26 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id") -> DataFrame:
     Documents with the same bag of shingles are copies; one of them stands for
     all. Every text is first compared with the least key that shares a band
     with it, which joins most of a large group. Then texts are compared with
-    the ends of their buckets that are still in other groups, from the buckets
-    of the most similar texts to those of a single band. ``n_links`` counts
-    the verified links of a document's text. ``kept`` marks the least key of
-    each group. Null and empty texts are copies of each other.
+    the ends of their buckets that are still in other groups. ``n_links``
+    counts the verified links of a document's text. ``kept`` marks the least
+    key of each group. Null and empty texts are copies of each other.
     """
     checkpoint_dir(documents.sparkSession)
     documents = documents.where(F.col(key).isNotNull())
     signed = sign(documents, key).checkpoint()
     copies = signed.groupBy("high", "low").agg(F.min("key").alias("first"), F.min_by("bands", "key").alias("bands"))
     copies = copies.checkpoint()
-    single = candidates(copies, 1).checkpoint()
-    tried = single.where("b < a").groupBy("a").agg(F.min("b").alias("b")).checkpoint()
-    links = verify(documents, key, tried).select("a", "b").checkpoint()
-    groups = components(links).checkpoint()
-    for depth in (3, 2, 1):
-        of = groups.select("node", "component")
-        apart = ((single if depth == 1 else candidates(copies, depth))
-                 .join(of.toDF("a", "group_a"), "a", "left").join(of.toDF("b", "group_b"), "b", "left")
-                 .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")))
-        if depth > 1:
-            apart = apart.groupBy("a").agg(F.min("b").alias("b"))
-        pairs = (apart.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-                 .join(tried, ["a", "b"], "left_anti").checkpoint())
-        links = links.union(verify(documents, key, pairs).select("a", "b")).checkpoint()
-        tried = tried.union(pairs).checkpoint()
-        groups = components(links).checkpoint()
-    degree = links.select("a").union(links.select("b")).groupBy("a").agg(F.count("*").alias("n_links"))
+    ends = candidates(copies).checkpoint()
+    nearest = ends.where("b < a").groupBy("a").agg(F.min("b").alias("b")).checkpoint()
+    links = verify(documents, key, nearest).select("a", "b").checkpoint()
+    groups = components(links)
+    apart = (ends.join(groups.toDF("a", "group_a"), "a", "left").join(groups.toDF("b", "group_b"), "b", "left")
+             .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")))
+    pairs = (apart.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+             .join(nearest, ["a", "b"], "left_anti").checkpoint())
+    links = links.union(verify(documents, key, pairs).select("a", "b")).checkpoint()
+    groups = components(links)
+    degree = links.select(F.explode(F.array("a", "b")).alias("a")).groupBy("a").agg(F.count("*").alias("n_links"))
     text_groups = (copies.select("high", "low", "first").join(groups, F.col("first") == F.col("node"), "left")
                    .join(degree, F.col("first") == F.col("a"), "left")
                    .select("high", "low", F.coalesce("component", "first").alias("group_id"),
