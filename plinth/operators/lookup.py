@@ -1,7 +1,8 @@
 """Batch key lookups against a keyed table (one answer per request).
 
 A request list is joined to the table on the exact key. Only the key and the
-requested cells are read from the table. The planner picks the join: with
+requested cells are read from the table, and a semi-join on the requested keys
+cuts it first, so that only matching rows are shuffled. The planner picks the join: with
 adaptive execution a side measured below the broadcast threshold is
 broadcast, otherwise both sides are shuffled on the key, and a hot key (one
 key asked for very often) is split across tasks by the skew-join handling.
@@ -19,6 +20,10 @@ def _found(cell: str) -> Column:
     return F.col(cell).isNotNull()
 
 
+def _requested(table: DataFrame, requests: DataFrame, key: str) -> DataFrame:
+    return table.join(requests.select(key).distinct(), key, "left_semi")
+
+
 def lookup(requests: DataFrame, table: DataFrame, cells: Sequence[str],
            key: str = "row_key", found_on: str | None = None,
            request_cols: Sequence[str] = ("request_no",)) -> DataFrame:
@@ -28,7 +33,7 @@ def lookup(requests: DataFrame, table: DataFrame, cells: Sequence[str],
     the first cell) is not null.
     """
     found_on = found_on or cells[0]
-    right = table.select(F.col(key).alias("_k"), *cells, F.lit(True).alias("_hit"))
+    right = _requested(table.select(key, *cells), requests, key).withColumnRenamed(key, "_k").withColumn("_hit", F.lit(True))
     joined = requests.join(right, requests[key] == right["_k"], "left")
     return joined.select(*request_cols, key, *cells,
                          (F.coalesce(F.col("_hit"), F.lit(False)) & _found(found_on)).alias("found"))
@@ -37,7 +42,7 @@ def lookup(requests: DataFrame, table: DataFrame, cells: Sequence[str],
 def missing(requests: DataFrame, table: DataFrame, key: str = "row_key",
             found_on: str = "datas", request_cols: Sequence[str] = ("request_no",)) -> DataFrame:
     """Requests with no row, or whose ``found_on`` cell is null (repeats kept)."""
-    present = table.where(F.col(found_on).isNotNull()).select(key)
+    present = _requested(table.where(F.col(found_on).isNotNull()).select(key), requests, key)
     return requests.join(present, key, "left_anti").select(*request_cols, key)
 
 

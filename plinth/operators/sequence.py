@@ -50,60 +50,35 @@ def with_dense_ids(df: DataFrame, order: Sequence[Column | str], id_col: str = "
                  .drop("_mid", "_part", "_pos", "_start"))
 
 
-def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-                  values: Sequence[str], partitions: int | None = None,
-                  hot_rows: int | None = 1_000_000, max_hot_groups: int = 100_000) -> DataFrame:
+def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str],
+                  partitions: int | None = None) -> DataFrame:
     """Number each group's rows in ``order`` and attach the previous row's ``values``.
 
     Adds ``appearance`` (1 for a group's first row) and ``prev_<v>`` for each
     value (null on appearance 1).
 
-    Groups of up to ``hot_rows`` rows take a window ``lag`` (one shuffle,
-    each group in one task). Larger groups take :func:`with_previous_spread`,
-    which spreads a group over many tasks. The hot groups are found with a
-    partial aggregate; their keys (at most rows / ``hot_rows`` of them) are
-    broadcast to split the input only when they number at most
-    ``max_hot_groups``, otherwise every group takes the spread path.
-    ``hot_rows=None`` sends everything down the spread path.
+    Rows are range-partitioned on (keys, order), so a huge group is spread
+    over many tasks, and numbered within its part of each partition. What a
+    partition's first group needs from earlier partitions (its count and last
+    values) comes from their last rows: one row per partition, broadcast.
     """
-    if hot_rows is None:
-        return with_previous_spread(df, keys, order, values, partitions)
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    hot = counts.where(F.col("_n") > hot_rows).select(*keys)
-    n_hot = hot.count()
-    if n_hot > max_hot_groups:
-        return with_previous_spread(df, keys, order, values, partitions)
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    w = Window.partitionBy(*keys).orderBy(*order_cols)
-    normal = df if n_hot == 0 else df.join(F.broadcast(hot), list(keys), "left_anti")
-    small = normal.withColumn("appearance", F.row_number().over(w).cast("int"))
-    for v in values:
-        small = small.withColumn(f"prev_{v}", F.lag(v).over(w))
-    if n_hot == 0:
-        return small
-    big = with_previous_spread(df.join(F.broadcast(hot), list(keys), "left_semi"),
-                               keys, order, values, partitions)
-    return small.unionByName(big)
-
-
-def with_previous_spread(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-                         values: Sequence[str], partitions: int | None = None) -> DataFrame:
-    """:func:`with_previous` for groups of any size.
-
-    Rows are numbered globally over (keys, order) with
-    :func:`with_dense_ids` (range partitions split a huge group), a group's
-    first id comes from a partial aggregate, and the predecessor is the row
-    whose id is one less, fetched with an equi-join on that unique id.
-    """
-    key_cols = [F.col(k) for k in keys]
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    numbered = with_dense_ids(df, key_cols + order_cols, "_seq", partitions)
-    firsts = numbered.groupBy(*keys).agg(F.min("_seq").alias("_first"))
-    with_first = (numbered.join(firsts, list(keys))
-                          .withColumn("appearance", (F.col("_seq") - F.col("_first") + 1).cast("int")))
-    prev = numbered.select((F.col("_seq") + 1).alias("_seq"),
-                           *[F.col(v).alias(f"prev_{v}") for v in values])
-    out = with_first.join(prev, "_seq", "left")
-    for v in values:
-        out = out.withColumn(f"prev_{v}", F.when(F.col("appearance") > 1, F.col(f"prev_{v}")))
-    return out.drop("_seq", "_first")
+    checkpoint_dir(df.sparkSession)
+    by = [F.col(c) for c in (*keys, *order)]
+    ranged = df.repartitionByRange(partitions, *by) if partitions else df.repartitionByRange(*by)
+    placed = (ranged.sortWithinPartitions(*by).checkpoint()
+              .withColumn("_part", F.shiftright(F.monotonically_increasing_id(), _POSITION_BITS)))
+    piece = Window.partitionBy("_part", *keys).orderBy(*order)
+    local = placed.select("*", F.row_number().over(piece).alias("_n"),
+                          *[F.lag(v).over(piece).alias(f"_lag_{v}") for v in values])
+    last = F.max_by(F.struct(*keys, "_n", *[F.col(v).alias(f"_carried_{v}") for v in values]),
+                    F.struct(*keys, *order, "_n"))
+    tails = local.groupBy("_part").agg(last.alias("t")).select("_part", "t.*")
+    carried = tails.select(
+        F.lead("_part").over(Window.orderBy("_part")).alias("_part"), *keys,
+        F.sum("_n").over(Window.partitionBy(*keys).orderBy("_part")).alias("_before"),
+        *[f"_carried_{v}" for v in values])
+    out = local.join(F.broadcast(carried), ["_part", *keys], "left")
+    return out.select(
+        *df.columns, (F.col("_n") + F.coalesce("_before", F.lit(0))).cast("int").alias("appearance"),
+        *[F.when(F.col("_n") > 1, F.col(f"_lag_{v}")).otherwise(F.col(f"_carried_{v}")).alias(f"prev_{v}")
+          for v in values])

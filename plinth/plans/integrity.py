@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from plinth.functions.checksum import (crc32_chunks, crc32c_chunks_udf, md5_bytes,
                                        padded_digest_bytes)
 from plinth.functions.text import byte_count, char_count
+from plinth.session import checkpoint_dir, work_path
 from plinth.sinks.text import split_report_line, write_lines
 from plinth.sources.blobs import blob_blocks, list_files, read_file_blocks
 from plinth.sources.lines import load_lines, load_table, read_split_lines, spread
@@ -37,22 +38,13 @@ def split_profile(lines: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame
         (F.floor(F.greatest(F.col("offset") - 1, F.lit(0)) / split_bytes) * split_bytes)
         .cast("bigint").alias("start"),
         char_count("line").alias("chars"),
-        "offset",
         (F.col("offset") + byte_count("line") + 1).alias("end"))
-    splits = t.groupBy("path", "start").agg(
+    # The last line of a range that is not the file's last ends beyond the range.
+    return (t.groupBy("path", "start").agg(
+        F.least(F.lit(split_bytes).cast("bigint"), F.max("end") - F.col("start")).alias("length"),
         F.count(F.lit(1)).alias("lines"),
-        F.sum("chars").cast("bigint").alias("chars"),
-        F.max_by("end", "offset").alias("split_end"),
-        F.max("offset").alias("split_last"))
-    # File size: the end of the line with the greatest offset. One row per
-    # file, joined back on the path (adaptive execution broadcasts it when small).
-    sizes = splits.groupBy("path").agg(F.max_by("split_end", "split_last").alias("size"))
-    return (splits.join(sizes, "path")
-            .select("path", "start",
-                    F.least(F.lit(split_bytes).cast("bigint"), F.col("size") - F.col("start"))
-                    .alias("length"),
-                    "lines", "chars",
-                    F.floor(F.col("chars") / F.col("lines")).cast("bigint").alias("avg_len")))
+        F.sum("chars").cast("bigint").alias("chars"))
+        .withColumn("avg_len", F.floor(F.col("chars") / F.col("lines")).cast("bigint")))
 
 
 def split_profile_of_files(spark: SparkSession, paths, split_bytes: int = SPLIT_BYTES) -> DataFrame:
@@ -81,6 +73,14 @@ def write_suspect_report(suspects: DataFrame, path: str) -> None:
     write_lines(suspects, split_report_line(), path, order=["path"])
 
 
+def suspect_split_report(lines: DataFrame, output: str) -> DataFrame:
+    """Write the report of suspect ranges to a new folder: path and report line of every file."""
+    checkpoint_dir(lines.sparkSession)
+    suspects = suspect_splits(split_profile(lines)).checkpoint()
+    write_suspect_report(suspects, output)
+    return suspects.select("path", split_report_line().alias("line"))
+
+
 def longest_line_per_file(lines: DataFrame) -> DataFrame:
     """Per file: line count, byte size, and the offset and length of its
     longest line (lowest offset on ties). One aggregation, partial per task."""
@@ -190,6 +190,11 @@ def suspect_splits_job(spark: SparkSession, data_dir: str, output: str | None =
     return result
 
 
+def suspect_split_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written report of the most likely damaged range of each text file."""
+    return suspect_split_report(_text(spark, data_dir), work_path(spark, "suspect-splits"))
+
+
 def longest_line_per_file_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per text file, the position and length of its longest line."""
     return longest_line_per_file(_text(spark, data_dir))

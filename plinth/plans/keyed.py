@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from plinth.functions.keys import sequential_key, sequential_key_text, sequential_number
 from plinth.operators.lookup import lookup, lookup_few, missing
+from plinth.operators.sequence import with_dense_ids
 from plinth.operators.upsert import latest_per_key
 from plinth.session import work_path
 from plinth.sinks.tables import write_key_manifest, write_keyed
@@ -23,6 +24,8 @@ from plinth.sources.sensor import (readings_from_tagged, rejects_from_tagged, se
 
 CELLS = ["datas", "types", "units"]
 KEY = "row_key"
+#: Climate metrics by data name, and their columns in the hourly table.
+CLIMATE = {"温度": "tem", "湿度": "hum", "照度": "lig", "电量": "elc"}
 
 
 # ---------------------------------------------------------------- import
@@ -34,6 +37,25 @@ def sensor_batch_latest(lines: DataFrame) -> DataFrame:
     return latest_per_key(r, KEY, CELLS, F.struct("path", "offset"), count_col="lines")
 
 
+def sensor_hours(lines: DataFrame) -> DataFrame:
+    """Per device and hour: readings, and the mean of each climate metric.
+
+    Only the current reading of a row key counts, and only if it is a climate
+    metric with a plain decimal value and a real time.
+    """
+    cells = ["dev_addr", "data_name", "datas", "data_time"]
+    readings = readings_from_tagged(tag_sensor(lines), device=True)
+    now = latest_per_key(readings, KEY, cells, F.struct("path", "offset"))
+    usable = now.where(
+        F.col("data_name").isin(*CLIMATE) & F.col("datas").rlike(r"^-?[0-9]+(\.[0-9]+)?\z")
+        & F.col("data_time").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
+        & F.expr("try_cast(data_time as timestamp_ntz) is not null"))
+    return usable.groupBy("dev_addr", F.substring("data_time", 1, 13).alias("hour")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        *[F.avg(F.when(F.col("data_name") == name, F.col("datas").cast("double"))).alias(column)
+          for name, column in CLIMATE.items()])
+
+
 def import_key_manifest(lines: DataFrame) -> DataFrame:
     """Each row key a batch imports, once."""
     return _manifest(sensor_readings(lines, keep_position=False))
@@ -114,6 +136,16 @@ def lookup_keys(requests: DataFrame, table: DataFrame) -> DataFrame:
     return lookup(requests.select("request_no", KEY), table.select(KEY, *CELLS), CELLS, KEY, "datas")
 
 
+def read_back(lines: DataFrame, table: DataFrame) -> DataFrame:
+    """Key requests from the lines of text files, numbered in file order, with the stored reading.
+
+    A carriage return at the end of a line belongs to the line break.
+    """
+    keys = lines.select("path", "offset", F.regexp_replace("line", "\r\\z", "").alias(KEY))
+    requests = with_dense_ids(keys, ["path", "offset"], "request_no")
+    return lookup(requests, table, ["datas"], KEY).select("request_no", KEY, "datas")
+
+
 def missing_keys(requests: DataFrame, table: DataFrame) -> DataFrame:
     """Requests whose key has no row or a null datas."""
     return missing(requests.select("request_no", KEY), table.select(KEY, "datas"), KEY, "datas")
@@ -216,6 +248,11 @@ def sensor_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensor_rejects(_sensor_lines(spark, data_dir))
 
 
+def sensor_hours_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly climate table of the sensor batch."""
+    return sensor_hours(_sensor_lines(spark, data_dir))
+
+
 def sensor_batch_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current reading per row key within the sensor batch."""
     return sensor_batch_latest(_sensor_lines(spark, data_dir))

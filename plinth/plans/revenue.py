@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plinth.session import checkpoint_dir
 from plinth.sinks.text import tsv_line, write_lines
 from plinth.sources.lines import load_lines
 from plinth.sources.revenue import revenue_records, revenue_rejects
@@ -24,6 +25,14 @@ def write_avg_revenue(result: DataFrame, path: str) -> None:
     write_lines(result, tsv_line("month", "device", "avg_revenue"), path, order=GROUP)
 
 
+def avg_revenue_report(lines: DataFrame, output: str) -> DataFrame:
+    """Write mean revenue to a new folder: month, device, report line and the mean of every group."""
+    checkpoint_dir(lines.sparkSession)
+    means = avg_revenue(lines).checkpoint()
+    write_avg_revenue(means, output)
+    return means.select(*GROUP, tsv_line("month", "device", "avg_revenue").alias("line"), "avg_revenue")
+
+
 def revenue_summary(lines: DataFrame) -> DataFrame:
     """Orders, total, extremes and refunds (revenue < 0) per (month, device)."""
     recs = revenue_records(lines, keep_position=False)

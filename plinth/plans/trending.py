@@ -15,9 +15,10 @@ from plinth.functions.numeric import diff_long, growth_expr, wrap_long
 from plinth.functions.text import char_count
 from plinth.operators.sequence import with_previous
 from plinth.operators.topk import first_n, top_k, top_k_per_group
+from plinth.session import checkpoint_dir, work_path
 from plinth.sinks.text import category_report_line, csv_line, write_lines
 from plinth.sources.lines import load_lines
-from plinth.sources.trending import (tag_trending, trending_keys, trending_records,
+from plinth.sources.trending import (TRENDING_FIELDS, tag_trending, trending_keys, trending_records,
                                      trending_rejects, usable_growth_records)
 
 GROUP = ["video_id", "category", "country"]
@@ -52,6 +53,35 @@ def write_category_reach(reach: DataFrame, path: str) -> None:
     write_lines(reach, category_report_line(), path, order=["category"])
 
 
+def category_reach_report(lines: DataFrame, output: str) -> DataFrame:
+    """Write the reach of every category to a new folder and return the written lines."""
+    write_category_reach(category_reach(lines), output)
+    return lines.sparkSession.read.option("lineSep", "\n").text(output).toDF("line")
+
+
+def country_overlap(lines: DataFrame) -> DataFrame:
+    """Per two countries: videos that trend in both, and in which they trend first.
+
+    A video is reduced to its pattern, the countries it trended in with the
+    turn in which they came. Videos of one pattern are counted together, and
+    only the distinct patterns are expanded into pairs of countries.
+    """
+    recs = trending_records(lines, keep_position=False).where(F.col("trending_date").isNotNull())
+    first = recs.groupBy("video_id", "country").agg(F.min("trending_date").alias("day"))
+    video = first.groupBy("video_id").agg(F.array_sort(F.collect_list(F.struct("country", "day"))).alias("c"))
+    patterns = (video.where("size(c) > 1")
+                .select(F.expr("transform(c, x -> struct(x.country as country, "
+                               "array_position(array_sort(array_distinct(c.day)), x.day) as turn))").alias("p"))
+                .groupBy("p").agg(F.count(F.lit(1)).alias("n")))
+    pairs = patterns.select("n", F.explode(F.expr(
+        "flatten(transform(p, (x, i) -> transform(slice(p, i + 2, size(p)), "
+        "y -> struct(x.country as country_a, y.country as country_b, y.turn - x.turn as later))))")).alias("q"))
+    return (pairs.select("n", "q.*").groupBy("country_a", "country_b")
+            .agg(F.sum("n").alias("shared_videos"),
+                 F.sum(F.when(F.col("later") > 0, F.col("n")).otherwise(0)).alias("first_in_a"),
+                 F.sum(F.when(F.col("later") < 0, F.col("n")).otherwise(0)).alias("first_in_b")))
+
+
 def category_reach_approx(lines: DataFrame, lg_k: int = 14) -> DataFrame:
     """Category reach from HyperLogLog sketches: one pass, no distinct shuffle.
 
@@ -117,6 +147,30 @@ def trending_dedup(lines: DataFrame) -> DataFrame:
                     F.col("first.offset").alias("first_offset")))
 
 
+def trending_load(lines: DataFrame, output: str) -> DataFrame:
+    """Load trending files into a new folder and account for every line of every file.
+
+    Writes ``source`` (each distinct record line with its earliest position),
+    ``records`` (those lines typed) and ``rejects``. Returns, per file, its
+    lines and how many of them are headers, rejected, repeats and loaded.
+    """
+    spark = lines.sparkSession
+    (trending_dedup(lines).select(F.col("first_path").alias("path"), F.col("first_offset").alias("offset"), "line")
+     .write.mode("errorifexists").parquet(f"{output}/source"))
+    source = spark.read.parquet(f"{output}/source")
+    trending_records(source, keep_position=False).write.mode("errorifexists").parquet(f"{output}/records")
+    trending_rejects(lines).write.mode("errorifexists").parquet(f"{output}/rejects")
+    of_file = tag_trending(lines).groupBy("path").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if((F.col("n_fields") == TRENDING_FIELDS) & ~F.col("accepted")).alias("headers"),
+        F.count_if(F.col("n_fields") != TRENDING_FIELDS).alias("rejected"))
+    loaded = source.groupBy("path").agg(F.count(F.lit(1)).alias("loaded"))
+    kept = F.coalesce("loaded", F.lit(0))
+    return of_file.join(loaded, "path", "left").select(
+        "path", "lines", "headers", "rejected",
+        (F.col("lines") - F.col("headers") - F.col("rejected") - kept).alias("repeats"), kept.alias("loaded"))
+
+
 # ---------------------------------------------------------------- growth
 
 def first_two_appearances(lines: DataFrame) -> DataFrame:
@@ -168,6 +222,14 @@ def write_ranked(ranked: DataFrame, path: str) -> None:
                 order=["rank"])
 
 
+def controversial_report(lines: DataFrame, output: str, k: int = 10) -> DataFrame:
+    """Write the k ranked groups as lines to a new folder: rank and line."""
+    checkpoint_dir(lines.sparkSession)
+    ranked = controversial_top_k(lines, k).checkpoint()
+    write_ranked(ranked, output)
+    return ranked.select("rank", csv_line("video_id", "growth", "category", "country").alias("line"))
+
+
 def controversial_top_per_country(lines: DataFrame, k: int = 10) -> DataFrame:
     """Per country, the k largest growths; ties by video, then category."""
     g = dislike_growth(lines)
@@ -194,31 +256,26 @@ def category_growth_summary(lines: DataFrame) -> DataFrame:
             .withColumn("mean_growth", F.col("total_growth") / F.col("groups")))
 
 
-def growth_quantiles_approx(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
+def growth_quantiles_approx(lines: DataFrame, k: int = 800) -> DataFrame:
     """Per category, approximate median and 90th percentile of growth.
 
-    ``percentile_approx`` keeps a bounded quantile summary per category and
-    task; the rank error is at most n / ``accuracy``.
+    A KLL sketch of integers keeps a bounded sample of the values themselves
+    per category and task; at k = 800 the rank error is about 0.4 %.
     """
-    g = dislike_growth(lines)
-    return (g.groupBy("category")
-            .agg(F.count(F.lit(1)).alias("groups"),
-                 F.percentile_approx("growth", [0.5, 0.9], accuracy).alias("q"))
-            .select("category", "groups", F.col("q")[0].cast("bigint").alias("p50"),
-                    F.col("q")[1].cast("bigint").alias("p90")))
+    g = dislike_growth(lines).groupBy("category").agg(
+        F.count(F.lit(1)).alias("groups"), F.kll_sketch_agg_bigint("growth", k).alias("s"))
+    return g.select("category", "groups", F.kll_sketch_get_quantile_bigint("s", F.lit(0.5)).alias("p50"),
+                    F.kll_sketch_get_quantile_bigint("s", F.lit(0.9)).alias("p90"))
 
 
-def daily_dislike_growth(lines: DataFrame, partitions: int | None = None,
-                         hot_rows: int | None = 1_000_000) -> DataFrame:
+def daily_dislike_growth(lines: DataFrame, partitions: int | None = None) -> DataFrame:
     """Every appearance after the first with its change since the previous one.
 
-    Ordinary groups take a window ``lag``; a group of more than ``hot_rows``
-    records is numbered in the global (group, date, likes, dislikes) order on
-    range partitions and joined to its previous appearance by number, so a
-    hot video never lands in one task.
+    The records are ordered over range partitions, so a hot video never lands
+    in one task.
     """
     recs = usable_growth_records(lines)
-    seq = with_previous(recs, GROUP, APPEARANCE_ORDER, ["likes", "dislikes"], partitions, hot_rows)
+    seq = with_previous(recs, GROUP, APPEARANCE_ORDER, ["likes", "dislikes"], partitions)
     later = seq.where(F.col("appearance") >= 2)
     dl = diff_long(F.col("likes"), F.col("prev_likes"))
     dd = diff_long(F.col("dislikes"), F.col("prev_dislikes"))
@@ -266,6 +323,26 @@ def category_reach_job(spark: SparkSession, data_dir: str, output: str | None =
     return reach
 
 
+def category_reach_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written report lines of category reach."""
+    return category_reach_report(_lines(spark, data_dir), work_path(spark, "category-reach"))
+
+
+def controversial_top10_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written ranking of the ten largest dislike growths."""
+    return controversial_report(_lines(spark, data_dir), work_path(spark, "controversial-top10"))
+
+
+def country_overlap_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Videos shared by every two countries, and where they trend first."""
+    return country_overlap(_lines(spark, data_dir))
+
+
+def trending_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the trending files and account for their lines, per file."""
+    return trending_load(_lines(spark, data_dir), work_path(spark, "trending-load"))
+
+
 def category_reach_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category reach from HyperLogLog sketches over the trending lines."""
     return category_reach_approx(_lines(spark, data_dir))

@@ -37,14 +37,16 @@ def sensor_readings(lines: DataFrame, keep_position: bool = True,
     return readings_from_tagged(tag_sensor(lines), keep_position)
 
 
-def readings_from_tagged(tagged: DataFrame, keep_position: bool = True) -> DataFrame:
-    """:func:`sensor_readings` from lines already passed through :func:`tag_sensor`."""
+def readings_from_tagged(tagged: DataFrame, keep_position: bool = True, device: bool = False) -> DataFrame:
+    """:func:`sensor_readings` from lines already passed through :func:`tag_sensor`;
+    ``device`` adds the address of the device, ``dev_addr``."""
     f = F.col("fields")
     t = tagged.where(F.col("reason").isNull())
     t = t.withColumn("metric", metric_code(field(f, 3)))
     units = field(f, 5)
     return t.select(
         *(["path", "offset"] if keep_position else []),
+        *([field(f, 2).alias("dev_addr")] if device else []),
         "id",
         sensor_row_key(F.col("id"), F.col("metric"), field(f, 6)).alias("row_key"),
         field(f, 1).alias("types"),

@@ -97,7 +97,7 @@ def test_growth_does_not_depend_on_row_order(spark):
 
 def test_daily_growth_second_appearance_matches_dislike_growth(spark):
     df = lines_df(spark, SAMPLE)
-    daily = T.daily_dislike_growth(df, partitions=3, hot_rows=2)
+    daily = T.daily_dislike_growth(df, partitions=3)
     second = {(r["video_id"], r["country"]): r["growth"]
               for r in daily.where(F.col("appearance") == 2).collect()}
     first_two = {(r["video_id"], r["country"]): r["growth"] for r in T.dislike_growth(df).collect()}
@@ -114,13 +114,13 @@ def test_daily_growth_splits_a_hot_group_over_partitions(spark):
     rows += [f"v{i},18.01.01,1,M,t,1,1,1,0,false,false,US" for i in range(20)]
     df = lines_df(spark, rows)
     results = []
-    for hot_rows in (None, 100, 10_000):
-        daily = T.daily_dislike_growth(df, partitions=7, hot_rows=hot_rows)
+    for partitions in (1, 7, 40):
+        daily = T.daily_dislike_growth(df, partitions=partitions)
         hot = daily.where(F.col("video_id") == "hot").orderBy("appearance").collect()
         assert [r["appearance"] for r in hot] == list(range(2, 301))
         assert all(r["growth"] == r["delta_dislikes"] - r["delta_likes"] for r in hot)
         results.append(sorted(daily.collect()))
-    # The spread path, the mixed split and the plain window agree.
+    # The result does not depend on where the partitions are cut.
     assert results[0] == results[1] == results[2]
 
 
