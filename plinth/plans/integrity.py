@@ -17,7 +17,7 @@ from plinth.functions.checksum import (crc32_chunks, crc32c_chunks_udf, md5_byte
 from plinth.functions.text import byte_count, char_count
 from plinth.session import checkpoint_dir, work_path
 from plinth.sinks.text import split_report_line, write_lines
-from plinth.sources.blobs import blob_blocks, list_files, read_file_blocks
+from plinth.sources.blobs import blob_blocks, file_block_digests, list_files
 from plinth.sources.lines import load_lines, load_table, read_split_lines, spread
 
 SPLIT_BYTES = 16384
@@ -130,12 +130,11 @@ def file_checksums(blobs: DataFrame, bytes_per_crc: int = 512, crcs_per_block: i
 
 
 def file_checksums_of_files(spark: SparkSession, root: str, bytes_per_crc: int = 512,
-                            crcs_per_block: int = 262144, crc: str = "crc32c") -> DataFrame:
+                            crcs_per_block: int = 262144) -> DataFrame:
     """:func:`file_checksums` of every file under ``root`` (empty ones included),
-    reading each block's byte range in its own task."""
+    reading them block by block."""
     files = list_files(spark, root)
-    blocks = read_file_blocks(files, bytes_per_crc * crcs_per_block)
-    return checksums_from_digests(block_digests_from(blocks, bytes_per_crc, crc))
+    return checksums_from_digests(file_block_digests(files, bytes_per_crc * crcs_per_block, bytes_per_crc))
 
 
 def block_digests(blobs: DataFrame, bytes_per_crc: int = 512, crcs_per_block: int = 16,

@@ -1,22 +1,21 @@
 """Stored files as rows, and the cutting of files into checksum blocks.
 
 ``blob_blocks`` cuts a table of (path, content) rows into one row per block.
-``read_file_blocks`` builds the same rows from files on any file system
-pyarrow can open (local, HDFS, S3, ...): the listing happens first, then
-each block's byte range is read by its own task, so a very large file is
-hashed by many tasks and never held whole in memory.
+``file_block_digests`` hashes the blocks of files on any file system pyarrow
+can open (local, HDFS, S3, ...) by byte range, so a very large file is hashed
+by many tasks and never held whole in memory.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import md5
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BLOCK_SCHEMA = "path string, length bigint, block int, block_start bigint, block_bytes bigint, data binary"
-
+from plinth.functions.checksum import CRC32C_POLY, chunk_crcs
 
 def read_blobs(spark: SparkSession, paths, glob: str | None = None) -> DataFrame:
     """Raw files as (path, modification_time, length, content) rows.
@@ -63,35 +62,31 @@ def blob_blocks(blobs: DataFrame, block_bytes: int) -> DataFrame:
         F.substring("content", (start + 1).cast("int"), min(block_bytes, 2**31 - 1)).alias("data"))
 
 
-def _read_ranges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    from pyarrow import fs as pafs
-    for pdf in batches:
-        datas = []
-        for path, start, size in zip(pdf["path"], pdf["block_start"], pdf["block_bytes"]):
-            if pd.isna(start):
-                datas.append(None)
-                continue
-            filesystem, inner = pafs.FileSystem.from_uri(path) if "://" in path \
-                else (pafs.LocalFileSystem(), path)
-            with filesystem.open_input_file(inner) as f:
-                datas.append(f.read_at(int(size), int(start)))
-        yield pdf.assign(data=datas)
-
-
-def read_file_blocks(files: DataFrame, block_bytes: int) -> DataFrame:
-    """Block rows for a listing of files (columns path, length).
+def file_block_digests(files: DataFrame, block_bytes: int, bytes_per_crc: int = 512,
+                       poly: int = CRC32C_POLY) -> DataFrame:
+    """Digest of every block of the listed files (columns path, length): path, length, block, digest.
 
     Ranges are spread over tasks by a shuffle of the small range rows before
-    any byte is read; each task then reads only its blocks.
+    any byte is read. A task reads one block at a time and hands on only its
+    16-byte digest. An empty file keeps one row with a null block.
     """
+    def digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for ranges in batches:
+            found = [None if pd.isna(block) else md5(chunk_crcs(
+                _read_range(path, int(block) * block_bytes, min(block_bytes, length - int(block) * block_bytes)),
+                bytes_per_crc, poly)).digest()
+                for path, length, block in zip(ranges["path"], ranges["length"], ranges["block"])]
+            yield ranges.assign(digest=found)
+
     n = F.ceil(F.col("length") / F.lit(block_bytes)).cast("int")
-    idx = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
-    ranges = files.select("path", F.col("length").cast("bigint").alias("length"),
-                          F.explode_outer(idx).alias("block"))
-    start = F.col("block").cast("bigint") * block_bytes
-    ranges = ranges.select("path", "length", "block", start.alias("block_start"),
-                           F.least(F.lit(block_bytes).cast("bigint"), F.col("length") - start)
-                           .alias("block_bytes"),
-                           F.lit(None).cast("binary").alias("data"))
-    spread = ranges.repartition("path", "block")
-    return spread.mapInPandas(_read_ranges, BLOCK_SCHEMA)
+    blocks = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+    ranges = files.select("path", F.col("length").cast("bigint").alias("length"), F.explode_outer(blocks).alias("block"))
+    return ranges.repartition("path", "block").mapInPandas(
+        digests, "path string, length bigint, block int, digest binary")
+
+
+def _read_range(path: str, start: int, size: int) -> bytes:
+    from pyarrow import fs as pafs
+    filesystem, inner = pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
+    with filesystem.open_input_file(inner) as f:
+        return f.read_at(size, start)

@@ -9,7 +9,7 @@ import pytest
 
 from plinth.functions.checksum import CRC32C_POLY, chunk_crcs
 from plinth.plans import integrity as I
-from plinth.sources.blobs import read_file_blocks
+from plinth.sources.blobs import file_block_digests
 from tests.conftest import lines_df
 
 
@@ -125,7 +125,7 @@ def test_ranged_file_reads_match_in_memory_blocks(spark, scratch):
     with open(path, "wb") as f:
         f.write(data)
     files = spark.createDataFrame([(path, len(data))], "path string, length bigint")
-    blocks = I.block_digests_from(read_file_blocks(files, 8192), 512)
+    blocks = file_block_digests(files, 8192)
     got = I.checksums_from_digests(blocks).first()["checksum"]
     mem = spark.createDataFrame([(path, bytearray(data))], "path string, content binary")
     assert got == I.file_checksums(mem, 512, 16).first()["checksum"]
