@@ -9,9 +9,14 @@ previous centers to count changed assignments, the stopping rule.
 
 from __future__ import annotations
 
+from math import frexp
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Squares of coordinates below two to this power can be summed without overflow.
+SAFE_EXPONENT = 480
+
 
 def _dists_sql(features: str, centers: list[list[float]]) -> str:
     """SQL text of the array of squared distances to each center (exact double literals)."""
@@ -41,9 +46,16 @@ def kmeans(vectors: DataFrame, initial: list[list[float]], max_rounds: int = 50,
     each center to the mean of its vectors (a center with none stays). It
     stops when no assignment changed from the previous round, or after
     ``max_rounds``. ``vectors`` should be cached or checkpointed by the caller.
+
+    Coordinates so large that their squares or sums could overflow are scaled
+    down by a power of two, which keeps every digit.
     """
     dim = len(initial[0])
-    centers = [list(map(float, c)) for c in initial]
+    largest = vectors.agg(F.max(F.array_max(F.transform(features, F.abs)))).first()[0] or 0.0
+    scale = 2.0 ** -max(0, frexp(largest)[1] - SAFE_EXPONENT)
+    if scale < 1:
+        vectors = vectors.select(id_col, F.transform(features, lambda x: x * scale).alias(features))
+    centers = [[float(v) * scale for v in c] for c in initial]
     prev_centers = None
     rounds = 0
     f = F.col(features)
@@ -72,5 +84,5 @@ def kmeans(vectors: DataFrame, initial: list[list[float]], max_rounds: int = 50,
     cluster, _ = _nearest(features, prev_centers)
     to_final = F.expr(_dists_sql(features, centers))
     result = vectors.select(id_col, cluster.alias("cluster"),
-                            F.sqrt(F.element_at(to_final, cluster + 1)).alias("distance"))
-    return result, centers, rounds
+                            (F.sqrt(F.element_at(to_final, cluster + 1)) / scale).alias("distance"))
+    return result, [[v / scale for v in c] for c in centers], rounds

@@ -16,6 +16,7 @@ from plinth.functions.checksum import (crc32_chunks, crc32c_chunks_udf, md5_byte
                                        padded_digest_bytes)
 from plinth.functions.text import byte_count, char_count
 from plinth.session import checkpoint_dir, work_path
+from plinth.sinks.tables import with_report
 from plinth.sinks.text import split_report_line, write_lines
 from plinth.sources.blobs import blob_blocks, file_block_digests, list_files
 from plinth.sources.lines import load_lines, load_table, read_split_lines, spread
@@ -149,21 +150,31 @@ def block_digests(blobs: DataFrame, bytes_per_crc: int = 512, crcs_per_block: in
 def duplicate_files(blobs: DataFrame) -> DataFrame:
     """Files whose bytes equal another file's: path, length, copies, original.
 
-    A SHA-256 per file finds candidate groups without moving any content;
-    only candidates' bytes are then grouped exactly (equal hashes alone do not
-    decide), with a partial aggregate so a content copied many times leaves
-    each task once.
+    A SHA-256 per file finds candidate groups without moving any content.
+    Equal hashes alone do not decide: the least and the greatest content of a
+    group must be the same, of which each task hands on one per group. Files
+    of a group that fails this test are grouped by their bytes.
     """
-    keyed = blobs.select("path", F.octet_length("content").cast("bigint").alias("length"),
-                         F.sha2("content", 256).alias("h"))
-    shared = keyed.groupBy("length", "h").agg(F.count(F.lit(1)).alias("n")).where("n >= 2")
-    cand = (blobs.select("path", F.octet_length("content").cast("bigint").alias("length"),
-                         F.sha2("content", 256).alias("h"), "content")
-            .join(shared.select("length", "h"), ["length", "h"], "left_semi"))
-    groups = cand.groupBy("length", "h", "content").agg(
-        F.count(F.lit(1)).alias("copies"), F.min("path").alias("original"))
-    return (cand.join(groups.where("copies >= 2"), ["length", "h", "content"])
-            .select("path", "length", "copies", "original"))
+    checkpoint_dir(blobs.sparkSession)
+    hashed = blobs.select("path", "content", F.octet_length("content").cast("bigint").alias("length"),
+                          F.sha2("content", 256).alias("h"))
+    return equal_files(hashed, ["length", "h"]).select("path", "length", "copies", "original")
+
+
+def equal_files(hashed: DataFrame, key: list[str]) -> DataFrame:
+    """Copies among files (path, content and ``key``), where equal contents have equal keys."""
+    shared = hashed.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where("n >= 2").select(*key)
+    groups = hashed.join(shared, key, "left_semi").groupBy(*key).agg(
+        F.count(F.lit(1)).alias("copies"), F.min("path").alias("original"),
+        (F.min("content") == F.max("content")).alias("equal")).checkpoint()
+    files = hashed.drop("content").join(groups.where("equal").drop("equal"), key)
+    mixed = groups.where("not equal").select(*key)
+    if mixed.isEmpty():
+        return files
+    exact = hashed.join(mixed, key, "left_semi")
+    copies = exact.groupBy(*key, "content").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("path").alias("original")).where("copies >= 2")
+    return files.unionByName(exact.join(copies, [*key, "content"]).drop("content"))
 
 
 # ---------------------------------------------------------------- runners
@@ -181,12 +192,10 @@ def split_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_profile(_text(spark, data_dir))
 
 
-def suspect_splits_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Per text file, the range with the longest mean line (report to ``output`` if given)."""
-    result = suspect_splits(split_profile(_text(spark, data_dir)))
-    if output:
-        write_suspect_report(result, output)
-    return result
+def suspect_splits_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per text file, the range with the longest mean line, written as a table with its report lines."""
+    suspects = suspect_splits(split_profile(_text(spark, data_dir)))
+    return with_report(suspects, write_suspect_report, work_path(spark, "suspects"))
 
 
 def suspect_split_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from plinth.operators.lookup import lookup, lookup_few, missing
 from plinth.operators.sequence import with_dense_ids
 from plinth.operators.upsert import latest_per_key
 from plinth.session import work_path
-from plinth.sinks.tables import write_key_manifest, write_keyed
+from plinth.sinks.tables import with_report, write_key_manifest, write_keyed, write_table
 from plinth.sources.lines import load_lines, load_table
 from plinth.sources.keyed import sequential_keys
 from plinth.sources.sensor import (readings_from_tagged, rejects_from_tagged, sensor_readings,
@@ -113,19 +113,14 @@ def run_import(lines: DataFrame, store: DataFrame, snapshot_path: str,
     if any(f == target or f.startswith(target + "/") or f.endswith(":" + target)
            or f"{target}/" in f for f in written):
         raise ValueError(f"refusing to write the snapshot into the table being read: {snapshot_path}")
-    # Parsed once and kept for the outputs that share it; released at the end.
+    # Every output parses the lines again: a batch may be too large to keep.
     tagged = tag_sensor(lines)
-    if manifest_path or rejects_path:
-        tagged = tagged.persist()
-    try:
-        readings = readings_from_tagged(tagged)
-        write_keyed(_merge(readings, store), snapshot_path, KEY, partitions, mode="overwrite")
-        if manifest_path:
-            write_key_manifest(_manifest(readings), manifest_path, KEY, mode="overwrite")
-        if rejects_path:
-            rejects_from_tagged(tagged).write.mode("overwrite").parquet(rejects_path)
-    finally:
-        tagged.unpersist()
+    readings = readings_from_tagged(tagged)
+    write_keyed(_merge(readings, store), snapshot_path, KEY, partitions, mode="overwrite")
+    if manifest_path:
+        write_key_manifest(_manifest(readings), manifest_path, KEY, mode="overwrite")
+    if rejects_path:
+        rejects_from_tagged(tagged).write.mode("overwrite").parquet(rejects_path)
     return spark.read.parquet(snapshot_path)
 
 
@@ -235,12 +230,9 @@ def _requests(spark, data_dir):
     return load_table(spark, data_dir, "key_requests")
 
 
-def sensor_typed_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Normalised sensor readings (optionally written as Parquet to ``output``)."""
-    typed = sensor_readings(_sensor_lines(spark, data_dir))
-    if output:
-        typed.write.mode("errorifexists").parquet(output)
-    return typed
+def sensor_typed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised sensor readings, as written to a new table."""
+    return write_table(sensor_readings(_sensor_lines(spark, data_dir)), work_path(spark, "sensor-typed"))
 
 
 def sensor_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,12 +250,10 @@ def sensor_batch_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensor_batch_latest(_sensor_lines(spark, data_dir))
 
 
-def import_key_manifest_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Each row key the sensor batch imports, once (one per line to ``output`` if given)."""
+def import_key_manifest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row key the sensor batch imports, once, written as a table and as text lines."""
     keys = import_key_manifest(_sensor_lines(spark, data_dir))
-    if output:
-        write_key_manifest(keys, output)
-    return keys
+    return with_report(keys, write_key_manifest, work_path(spark, "key-manifest"))
 
 
 def import_change_log_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plinth.session import checkpoint_dir
+from plinth.session import checkpoint_dir, work_path
+from plinth.sinks.tables import with_report, write_table
 from plinth.sinks.text import tsv_line, write_lines
 from plinth.sources.lines import load_lines
 from plinth.sources.revenue import revenue_records, revenue_rejects
@@ -59,20 +60,14 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_lines(spark, data_dir, "revenue_lines")
 
 
-def avg_revenue_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Mean revenue per month and device (report lines written to ``output`` if given)."""
-    result = avg_revenue(_lines(spark, data_dir))
-    if output:
-        write_avg_revenue(result, output)
-    return result
+def avg_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean revenue per month and device, written as a table with its report lines."""
+    return with_report(avg_revenue(_lines(spark, data_dir)), write_avg_revenue, work_path(spark, "avg-revenue"))
 
 
-def revenue_typed_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Typed revenue records (optionally written as Parquet to ``output``)."""
-    typed = revenue_records(_lines(spark, data_dir))
-    if output:
-        typed.write.mode("errorifexists").parquet(output)
-    return typed
+def revenue_typed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed revenue records, as written to a new table."""
+    return write_table(revenue_records(_lines(spark, data_dir)), work_path(spark, "revenue-typed"))
 
 
 def revenue_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:

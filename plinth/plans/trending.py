@@ -16,6 +16,7 @@ from plinth.functions.text import char_count
 from plinth.operators.sequence import with_previous
 from plinth.operators.topk import first_n, top_k, top_k_per_group
 from plinth.session import checkpoint_dir, work_path
+from plinth.sinks.tables import with_report, write_table
 from plinth.sinks.text import category_report_line, csv_line, write_lines
 from plinth.sources.lines import load_lines
 from plinth.sources.trending import (TRENDING_FIELDS, tag_trending, trending_keys, trending_records,
@@ -315,12 +316,9 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_lines(spark, data_dir, "trend_lines")
 
 
-def category_reach_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Mean countries per video by category (report lines written to ``output`` if given)."""
-    reach = category_reach(_lines(spark, data_dir))
-    if output:
-        write_category_reach(reach, output)
-    return reach
+def category_reach_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean countries per video by category, written as a table with its report lines."""
+    return with_report(category_reach(_lines(spark, data_dir)), write_category_reach, work_path(spark, "reach"))
 
 
 def category_reach_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -358,12 +356,9 @@ def trending_daily_videos_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return trending_daily_videos(_lines(spark, data_dir))
 
 
-def trending_typed_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Typed trending records (optionally written as Parquet to ``output``)."""
-    typed = trending_records(_lines(spark, data_dir))
-    if output:
-        typed.write.mode("errorifexists").parquet(output)
-    return typed
+def trending_typed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed trending records, as written to a new table."""
+    return write_table(trending_records(_lines(spark, data_dir)), work_path(spark, "trending-typed"))
 
 
 def trending_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -381,12 +376,9 @@ def total_text_length_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return total_text_length(_lines(spark, data_dir))
 
 
-def trending_dedup_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """One row per distinct accepted trending line (optionally written to ``output``)."""
-    dedup = trending_dedup(_lines(spark, data_dir))
-    if output:
-        dedup.write.mode("errorifexists").parquet(output)
-    return dedup
+def trending_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per distinct accepted trending line, as written to a new table."""
+    return write_table(trending_dedup(_lines(spark, data_dir)), work_path(spark, "trending-dedup"))
 
 
 def first_two_appearances_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -399,21 +391,16 @@ def dislike_growth_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return dislike_growth(_lines(spark, data_dir))
 
 
-def controversial_top10_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The ten largest dislike growths, any sign (lines written to ``output`` if given)."""
-    ranked = controversial_top_k(_lines(spark, data_dir), 10, positive_only=False)
-    if output:
-        write_ranked(ranked, output)
-    return ranked
+def controversial_top10_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten largest dislike growths, any sign, written as a table with its report lines."""
+    ranked = controversial_top_k(_lines(spark, data_dir), 10)
+    return with_report(ranked, write_ranked, work_path(spark, "top10"))
 
 
-def controversial_top10_positive_job(spark: SparkSession, data_dir: str,
-                                     output: str | None = None) -> DataFrame:
-    """The ten largest positive dislike growths (lines written to ``output`` if given)."""
+def controversial_top10_positive_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten largest positive dislike growths, written as a table with its report lines."""
     ranked = controversial_top_k(_lines(spark, data_dir), 10, positive_only=True)
-    if output:
-        write_ranked(ranked, output)
-    return ranked
+    return with_report(ranked, write_ranked, work_path(spark, "top10-positive"))
 
 
 def controversial_top_per_country_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,10 +69,12 @@ def _lines(spark, data_dir):
 
 
 def prepare_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepare the vector table, write it under the checkpoint folder, read it back."""
-    path = work_path(spark, "vectors")
-    write_vectors(prepare_vectors(_lines(spark, data_dir)), path)
-    return spark.read.parquet(path)
+    """Write the vector table, the number of its vectors and the rejected lines; return the table."""
+    folder, lines = work_path(spark, "vectors"), _lines(spark, data_dir)
+    written = write_vectors(prepare_vectors(lines), f"{folder}/table")
+    spark.createDataFrame([(written,)], "written bigint").write.parquet(f"{folder}/count")
+    vector_rejects(lines).write.parquet(f"{folder}/rejects")
+    return spark.read.parquet(f"{folder}/table")
 
 
 def vector_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a Parquet table."""
-    df.write.mode(mode).parquet(path)
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write a new Parquet table and return it as written."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def with_report(df: DataFrame, write_report: Callable[[DataFrame, str], None], folder: str) -> DataFrame:
+    """Write ``df`` as ``<folder>/table`` and, from there, its text report as ``<folder>/report``."""
+    table = write_table(df, f"{folder}/table")
+    write_report(table, f"{folder}/report")
+    return table
 
 
 def write_keyed(df: DataFrame, path: str, key: str = "row_key", partitions: int | None = None,

@@ -12,11 +12,13 @@ from collections.abc import Iterator
 from hashlib import md5
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plinth.functions.checksum import CRC32C_POLY, chunk_crcs
 
+
 def read_blobs(spark: SparkSession, paths, glob: str | None = None) -> DataFrame:
     """Raw files as (path, modification_time, length, content) rows.
 
@@ -28,21 +30,24 @@ def read_blobs(spark: SparkSession, paths, glob: str | None = None) -> DataFrame
     return reader.load(paths)
 
 
+def _filesystem(path: str) -> tuple[fs.FileSystem, str]:
+    """File system and inner path of a path or URI; ``s3a`` is Hadoop's name for S3."""
+    if path.startswith("file:") or "://" not in path:
+        return fs.LocalFileSystem(), path.removeprefix("file:").removeprefix("//")
+    return fs.FileSystem.from_uri("s3://" + path[6:] if path.startswith("s3a://") else path)
+
+
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """(path, length) of every file under ``root``, empty files included.
 
     Only names and sizes are listed (on the driver, as any file source
     does); contents are read later, block by block, by the executors.
     """
-    from pyarrow import fs as pafs
-    if "://" in root and not root.startswith("file:"):
-        filesystem, inner = pafs.FileSystem.from_uri(root)
-        prefix = root[: len(root) - len(inner)] if root.endswith(inner) else ""
-    else:
-        filesystem, inner = pafs.LocalFileSystem(), root.replace("file://", "").replace("file:", "")
-        prefix = ""
-    infos = filesystem.get_file_info(pafs.FileSelector(inner, recursive=True))
-    rows = [(prefix + i.path, int(i.size)) for i in infos if i.type == pafs.FileType.File]
+    filesystem, inner = _filesystem(root)
+    local = isinstance(filesystem, fs.LocalFileSystem)
+    prefix = root[: len(root) - len(inner)] if not local and root.endswith(inner) else ""
+    infos = filesystem.get_file_info(fs.FileSelector(inner, recursive=True))
+    rows = [(prefix + i.path, int(i.size)) for i in infos if i.type == fs.FileType.File]
     return spark.createDataFrame(rows, "path string, length bigint")
 
 
@@ -86,7 +91,6 @@ def file_block_digests(files: DataFrame, block_bytes: int, bytes_per_crc: int =
 
 
 def _read_range(path: str, start: int, size: int) -> bytes:
-    from pyarrow import fs as pafs
-    filesystem, inner = pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
+    filesystem, inner = _filesystem(path)
     with filesystem.open_input_file(inner) as f:
         return f.read_at(size, start)

@@ -82,14 +82,6 @@ def read_text_lines(spark: SparkSession, paths: str | Iterable[str],
                     "line"))
 
 
-def line_table_to_text(lines: DataFrame) -> DataFrame:
-    """The ``value`` column a text writer expects, one row per line."""
-    return lines.select(F.col("line").alias("value"))
-
-
-
-
-
 def check_rejects(rejects: DataFrame, on_error: str) -> None:
     """``on_error='drop'`` keeps going past bad lines (list them with the
     source's rejects table); ``'fail'`` stops with the first rejected line."""
@@ -123,4 +115,4 @@ def read_split_lines(spark: SparkSession, paths, split_bytes: int) -> DataFrame:
 
 
 __all__ = ["LINE_SCHEMA", "check_rejects", "load_line_table", "load_lines", "load_table", "read_split_lines",
-           "read_text_lines", "line_table_to_text", "spread"]
+           "read_text_lines", "spread"]

@@ -9,6 +9,9 @@ from plinth.session import table_path
 from plinth.sources.lines import LINE_SCHEMA
 
 VERSION_PREFIX = "v="
+MERGED_PREFIX = "upto="
+#: Keeps state on the executors' disks, so that it may outgrow their memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
@@ -37,6 +40,7 @@ def stream_session(spark: SparkSession, state_partitions: int | None = None) ->
     n = state_partitions or spark.sparkContext.defaultParallelism
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", str(n))
+    session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     for key in ("spark.sql.session.timeZone",):
         value = spark.conf.get(key, None)
         if value is not None:
@@ -48,15 +52,49 @@ def version_path(output: str, version: int) -> str:
     return f"{output.rstrip('/')}/{VERSION_PREFIX}{version}"
 
 
-def committed_versions(spark: SparkSession, output: str) -> list[int]:
+def committed_versions(spark: SparkSession, output: str, prefix: str = VERSION_PREFIX) -> list[int]:
     """Versions under ``output`` whose write finished (a ``_SUCCESS`` marker).
 
     Looks through Spark's own file access, so it sees any store Spark writes to.
     """
     path = spark._jvm.org.apache.hadoop.fs.Path(output)
     files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    done = files.globStatus(spark._jvm.org.apache.hadoop.fs.Path(path, f"{VERSION_PREFIX}*/_SUCCESS"))
-    return sorted(int(f.getPath().getParent().getName()[len(VERSION_PREFIX):]) for f in done or [])
+    done = files.globStatus(spark._jvm.org.apache.hadoop.fs.Path(path, f"{prefix}*/_SUCCESS"))
+    return sorted(int(f.getPath().getParent().getName()[len(prefix):]) for f in done or [])
+
+
+def segment_paths(spark: SparkSession, output: str, batches: int | None = None) -> list[str]:
+    """Folders that make up a table kept in segments, oldest first.
+
+    Batch n writes only its own rows, as ``v=<n + 1>``. ``upto=<n>`` holds the
+    table merged up to version n; only segments after the newest one count.
+    A gap is an error, and so are fewer versions than ``batches``.
+    """
+    merged = committed_versions(spark, output, MERGED_PREFIX)
+    first = merged[-1] if merged else 0
+    later = [v for v in committed_versions(spark, output) if v > first]
+    last = max(first, later[-1] if later else 0, batches or 0)
+    lost = sorted(set(range(first + 1, last + 1)) - set(later))
+    if lost:
+        raise FileNotFoundError(f"segments of {output} are missing: {', '.join(f'v={v}' for v in lost)}")
+    return [f"{output}/{MERGED_PREFIX}{v}" for v in merged[-1:]] + [version_path(output, v) for v in later]
+
+
+def read_segments(spark: SparkSession, output: str, schema: str) -> DataFrame:
+    """Rows of all segments, for the caller to merge."""
+    paths = segment_paths(spark, output)
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def write_segment(df: DataFrame, output: str, batch_id: int) -> None:
+    """Write the rows of one micro-batch; fails if those of an earlier one are missing."""
+    segment_paths(df.sparkSession, output, batch_id)
+    write_version(df, output, batch_id + 1)
+
+
+def write_merged(df: DataFrame, output: str, version: int) -> None:
+    """Write the table merged up to ``version``, so that readers skip the segments before."""
+    df.write.mode("errorifexists").parquet(f"{output}/{MERGED_PREFIX}{version}")
 
 
 def read_latest(spark: SparkSession, output: str, schema: str) -> DataFrame:

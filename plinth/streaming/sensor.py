@@ -1,8 +1,8 @@
 """Continuous upsert of sensor uploads into the keyed table.
 
 Every micro-batch validates its lines (rejects are quarantined per batch),
-keeps the latest reading per key within the batch, and merges it into the
-table snapshot written by the previous batch. Each stored row remembers the
+and writes the latest reading per key within the batch; readers merge the
+batches with the starting table. Each written row remembers the
 (path, offset) of the line that wrote it, so a replayed older line never
 overwrites a newer reading; rows of the starting table have no position and
 lose to any line.
@@ -17,8 +17,8 @@ from plinth.operators.upsert import latest_per_key
 from plinth.plans.keyed import CELLS, KEY
 from plinth.session import table_path, work_path
 from plinth.sources.sensor import sensor_readings, sensor_rejects
-from plinth.streaming.common import (committed_versions, landing, line_stream,
-                                     run_until_caught_up, stream_session, version_path,
+from plinth.streaming.common import (MERGED_PREFIX, committed_versions, landing, line_stream, read_segments,
+                                     run_until_caught_up, stream_session, write_merged, write_segment,
                                      write_version)
 
 STORE_SCHEMA = "row_key string, datas string, types string, units string"
@@ -33,13 +33,14 @@ def start_sensor_import(spark: SparkSession, initial: DataFrame, source: str, ch
                         output: str, trigger: dict | None = None,
                         max_files_per_trigger: int | None = None, glob: str | None = None,
         state_partitions: int | None = None):
-    """Start the stream. ``<output>/table/v=<n>`` are table snapshots (v=0 is
-    the starting table), ``<output>/rejects/v=<n>`` the lines batch n-1 rejected."""
+    """Start the stream. ``<output>/table/upto=0`` is the starting table,
+    ``<output>/table/v=<n>`` the keys that batch n-1 touched, and
+    ``<output>/rejects/v=<n>`` the lines it rejected."""
     table_out, rejects_out = f"{output}/table", f"{output}/rejects"
-    if 0 not in committed_versions(spark, table_out):
+    if not committed_versions(spark, table_out, MERGED_PREFIX):
         start = initial.select(KEY, *CELLS, F.lit(None).cast("string").alias("src_path"),
                                F.lit(None).cast("bigint").alias("src_offset"))
-        write_version(start, table_out, 0)
+        write_merged(start, table_out, 0)
     session = stream_session(spark, state_partitions)
     lines = line_stream(session, source, max_files_per_trigger, glob)
 
@@ -47,21 +48,28 @@ def start_sensor_import(spark: SparkSession, initial: DataFrame, source: str, ch
         write_version(sensor_rejects(batch), rejects_out, batch_id + 1)
         readings = sensor_readings(batch).select(
             KEY, *CELLS, F.col("path").alias("src_path"), F.col("offset").alias("src_offset"))
-        base = batch.sparkSession.read.schema(_POSITIONED).parquet(version_path(table_out, batch_id))
-        merged = latest_per_key(base.unionByName(readings), KEY, CELLS + ["src_path", "src_offset"],
-                                _rank())
-        write_version(merged.repartitionByRange(F.col(KEY)).sortWithinPartitions(KEY),
-                      table_out, batch_id + 1)
+        write_segment(_latest(readings), table_out, batch_id)
 
     return (lines.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
+def _latest(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, KEY, CELLS + ["src_path", "src_offset"], _rank())
+
+
 def read_table(spark: SparkSession, output: str) -> DataFrame:
-    """The newest committed table snapshot (without the source positions)."""
-    versions = committed_versions(spark, f"{output}/table")
-    path = version_path(f"{output}/table", versions[-1])
-    return spark.read.schema(_POSITIONED).parquet(path).select(KEY, *CELLS)
+    """The table as of the newest finished batch (without the source positions)."""
+    return _latest(read_segments(spark, f"{output}/table", _POSITIONED)).select(KEY, *CELLS)
+
+
+def compact_table(spark: SparkSession, output: str) -> None:
+    """Merge all batches written so far into one table sorted by key, to keep later reads short."""
+    table_out = f"{output}/table"
+    versions = committed_versions(spark, table_out)
+    if versions:
+        merged = _latest(read_segments(spark, table_out, _POSITIONED))
+        write_merged(merged.repartitionByRange(F.col(KEY)).sortWithinPartitions(KEY), table_out, versions[-1])
 
 
 def sensor_stream_import_job(spark: SparkSession, data_dir: str) -> DataFrame:

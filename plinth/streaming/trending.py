@@ -9,12 +9,12 @@ from plinth.operators.topk import first_n, top_k
 from plinth.plans.trending import APPEARANCE_ORDER, GROUP, ratio_half_up_2, dislike_growth_from
 from plinth.session import work_path
 from plinth.sources.trending import trending_keys, usable_growth_records
-from plinth.streaming.common import (landing, line_stream, read_latest,
-                                     run_until_caught_up, stream_session, write_version)
+from plinth.streaming.common import (committed_versions, landing, line_stream, read_latest, read_segments,
+                                     run_until_caught_up, stream_session, write_merged, write_segment,
+                                     write_version)
 
 REACH_SCHEMA = "category string, videos bigint, video_countries bigint, avg_countries double"
 TOTALS_SCHEMA = "category string, videos bigint, video_countries bigint"
-TOP_SCHEMA = "rank int, video_id string, growth bigint, category string, country string"
 
 
 # ---------------------------------------------------------------- reach
@@ -81,40 +81,44 @@ FIRST_TWO_SCHEMA = ("video_id string, category string, country string, trending_
 
 
 def start_controversial_top10(spark: SparkSession, source: str, checkpoint: str, output: str,
-                              k: int = 10, trigger: dict | None = None,
+                              trigger: dict | None = None,
                               max_files_per_trigger: int | None = None, glob: str | None = None,
                               state_partitions: int | None = None):
-    """Start the stream with its state as a versioned table of every group's
-    two earliest records (``<output>/first_two/v=<n>``).
-
-    Each batch merges its usable records into the previous version with a
-    per-group limit of two (limited per task before the shuffle, all on the
-    JVM), writes the next version, and ranks the groups' growth into
-    ``<output>/top/v=<n>``. A late line with an earlier date displaces a
-    group's first two like any other.
+    """Start the stream. A batch writes the two earliest records of each group
+    that it touches (``<output>/v=<n>``); :func:`current_top` merges and ranks them.
+
+    A late line with an earlier date displaces a group's first two like any other.
     """
     session = stream_session(spark, state_partitions)
     lines = line_stream(session, source, max_files_per_trigger, glob)
-    state_out, top_out = f"{output}/first_two", f"{output}/top"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        ss = batch.sparkSession
-        recs = usable_growth_records(batch).select(*GROUP, *APPEARANCE_ORDER)
-        if batch_id == 0:
-            base = ss.createDataFrame([], FIRST_TWO_SCHEMA)
-        else:
-            base = ss.read.schema(FIRST_TWO_SCHEMA).parquet(f"{state_out}/v={batch_id}")
-        merged = first_n(base.unionByName(recs), GROUP, [F.col(c) for c in APPEARANCE_ORDER], 2, "rn")
-        write_version(merged.drop("rn"), state_out, batch_id + 1)
-        state = ss.read.schema(FIRST_TWO_SCHEMA).parquet(f"{state_out}/v={batch_id + 1}")
-        ranked = top_k(dislike_growth_from(state), [F.col("growth").desc(), *[F.col(c) for c in GROUP]], k)
-        write_version(ranked.select("rank", "video_id", "growth", "category", "country"),
-                      top_out, batch_id + 1)
+        write_segment(first_two(usable_growth_records(batch)), output, batch_id)
 
     return (lines.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
+def first_two(records: DataFrame) -> DataFrame:
+    """The two earliest records of every group; each task hands on two per group at most."""
+    ordered = first_n(records.select(*GROUP, *APPEARANCE_ORDER), GROUP, [F.col(c) for c in APPEARANCE_ORDER], 2, "rn")
+    return ordered.drop("rn")
+
+
+def current_top(spark: SparkSession, output: str, k: int = 10) -> DataFrame:
+    """The k largest dislike growths over everything the stream has written."""
+    growth = dislike_growth_from(read_segments(spark, output, FIRST_TWO_SCHEMA))
+    return top_k(growth, [F.col("growth").desc(), *[F.col(c) for c in GROUP]], k).select(
+        "rank", "video_id", "growth", "category", "country")
+
+
+def compact_first_two(spark: SparkSession, output: str) -> None:
+    """Merge all segments written so far into one table, to keep later reads short."""
+    versions = committed_versions(spark, output)
+    if versions:
+        write_merged(first_two(read_segments(spark, output, FIRST_TWO_SCHEMA)), output, versions[-1])
+
+
 # ---------------------------------------------------------------- runners
 
 def category_reach_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,4 +136,4 @@ def controversial_top10_stream_job(spark: SparkSession, data_dir: str) -> DataFr
     source = landing(data_dir, "trend_lines")
     q = start_controversial_top10(spark, source, f"{base}/checkpoint", f"{base}/out")
     run_until_caught_up(q)
-    return read_latest(spark, f"{base}/out/top", TOP_SCHEMA)
+    return current_top(spark, f"{base}/out")

@@ -139,6 +139,13 @@ def test_duplicate_files(spark):
     assert got == {"/z": (10, 2, "/a"), "/a": (10, 2, "/a"), "/e1": (0, 2, "/e1"), "/e2": (0, 2, "/e1")}
 
 
+def test_files_with_equal_keys_are_compared_by_their_bytes(spark):
+    rows = [("/a", b"xy"), ("/b", b"xy"), ("/c", b"zz"), ("/d", b"one"), ("/e", b"one")]
+    df = spark.createDataFrame([(p, bytearray(c), len(c)) for p, c in rows], "path string, content binary, length int")
+    got = {(r["path"], r["copies"], r["original"]) for r in I.equal_files(df, ["length"]).collect()}
+    assert got == {("/a", 2, "/a"), ("/b", 2, "/a"), ("/d", 2, "/d"), ("/e", 2, "/d")}
+
+
 def test_split_profile_from_real_file_splits(spark, scratch):
     path = os.path.join(scratch, "damaged.log")
     with open(path, "w", encoding="utf-8") as f:

@@ -7,6 +7,7 @@ import io
 import pytest
 
 from plinth.plans import integrity, keyed, revenue, trending, validation
+from plinth.sources.lines import load_lines
 
 
 def plan(df):
@@ -20,11 +21,18 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGro
                 "PythonUDF", "pythonUDF")
 
 
+@pytest.mark.parametrize("table, function", [
+    ("trend_lines", trending.category_reach), ("trend_lines", trending.controversial_top_k),
+    ("revenue_lines", revenue.avg_revenue), ("text_lines", integrity.split_profile)])
+def test_no_python_evaluation_over_lines(spark, small_dir, table, function):
+    text = plan(function(load_lines(spark, small_dir, table)))
+    assert not any(node in text for node in PYTHON_NODES)
+
+
 @pytest.mark.parametrize("job", [
-    trending.category_reach_job, trending.dislike_growth_job, trending.controversial_top10_job,
-    trending.trending_daily_videos_job, revenue.avg_revenue_job, revenue.revenue_summary_job,
+    trending.dislike_growth_job, trending.trending_daily_videos_job, revenue.revenue_summary_job,
     keyed.sensor_batch_latest_job, keyed.lookup_keys_job, keyed.missing_keys_job,
-    integrity.split_profile_job, integrity.suspect_splits_job, integrity.longest_line_per_file_job,
+    integrity.split_profile_job, integrity.longest_line_per_file_job,
     integrity.file_checksums_crc32_job, integrity.duplicate_files_job, validation.rejects_summary_job,
 ])
 def test_no_python_evaluation(spark, small_dir, job):
@@ -49,7 +57,7 @@ def test_lookup_reads_only_requested_cells(spark, small_dir):
 
 
 def test_trending_scan_reads_only_the_line(spark, small_dir):
-    text = plan(trending.category_reach_job(spark, small_dir))
+    text = plan(trending.category_reach(load_lines(spark, small_dir, "trend_lines")))
     schemas = [line for line in text.splitlines() if "ReadSchema" in line]
     assert schemas and all("path" not in line and "offset" not in line for line in schemas)
 
@@ -61,7 +69,7 @@ def test_first_two_are_limited_before_the_shuffle(spark, small_dir):
 
 
 def test_top10_is_a_take_ordered(spark, small_dir):
-    assert "TakeOrderedAndProject" in plan(trending.controversial_top10_job(spark, small_dir))
+    assert "TakeOrderedAndProject" in plan(trending.controversial_top_k(load_lines(spark, small_dir, "trend_lines")))
 
 
 def test_sequential_reads_prune_the_scan_to_the_key_range(spark, small_dir):

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from plinth.plans import integrity, keyed, revenue, trending
+from plinth.plans import integrity, keyed, revenue, trending, vectors
 from plinth.sources.lines import load_lines, read_text_lines
 from tests.conftest import lines_df
 
@@ -22,6 +22,30 @@ def test_written_lines_are_returned_and_kept(spark, small_dir, scratch, report,
         report(lines, path)
 
 
+@pytest.mark.parametrize("job", [
+    trending.category_reach_job, trending.controversial_top10_job, trending.controversial_top10_positive_job,
+    revenue.avg_revenue_job, integrity.suspect_splits_job, keyed.import_key_manifest_job])
+def test_jobs_leave_a_report_beside_their_table(spark, small_dir, job):
+    table = job(spark, small_dir)
+    folder = os.path.dirname(os.path.dirname(table.inputFiles()[0]))
+    assert folder.count("plinth-work") == 1
+    assert spark.read.option("lineSep", "\n").text(f"{folder}/report").count() == table.count() > 0
+
+
+@pytest.mark.parametrize("job", [
+    trending.trending_typed_job, trending.trending_dedup_job, revenue.revenue_typed_job, keyed.sensor_typed_job])
+def test_jobs_return_the_table_they_wrote(spark, small_dir, job):
+    assert all("plinth-work" in name for name in job(spark, small_dir).inputFiles())
+
+
+def test_vector_table_comes_with_its_count_and_rejects(spark, scratch):
+    lines_df(spark, ["1 2 3", "1 2 3\r", "4 5 6"]).write.parquet(f"{scratch}/vector_lines.parquet")
+    table = vectors.prepare_vectors_job(spark, scratch)
+    folder = os.path.dirname(os.path.dirname(table.inputFiles()[0]))
+    assert spark.read.parquet(f"{folder}/count").first()["written"] == table.count() == 2
+    assert spark.read.parquet(f"{folder}/rejects").count() == 1
+
+
 def test_loaded_table_holds_every_distinct_record(spark, scratch):
     record = "v,18.01.02,1,M,t,1,2,3,4,false,false,US"
     lines = lines_df(spark, ["video_id" + record[1:], record, record, "short,line", record.replace("v,", "w,")])

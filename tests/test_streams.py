@@ -63,8 +63,15 @@ def test_trending_streams_resume_and_match_batch(spark, scratch):
     everything = spark.read.parquet(land)
     reach = read_latest(spark, out1, TS.REACH_SCHEMA).collect()
     assert same_rows(reach, trending.category_reach(everything).collect())
-    top = read_latest(spark, f"{out2}/top", TS.TOP_SCHEMA).collect()
+    top = TS.current_top(spark, out2).collect()
     assert same_rows(top, trending.controversial_top_k(everything, 10).collect())
+    os.rename(f"{out2}/v=2", f"{out2}/lost")
+    with pytest.raises(FileNotFoundError, match="v=2"):
+        TS.current_top(spark, out2)
+    os.rename(f"{out2}/lost", f"{out2}/v=2")
+    TS.compact_first_two(spark, out2)
+    os.rename(f"{out2}/v=2", f"{out2}/lost")  # merged, so no longer read
+    assert same_rows(TS.current_top(spark, out2).collect(), top)
     assert {r["video_id"]: r["growth"] for r in top if r["country"] == "US"}["a"] == (31 - 1) - (12 - 10)
 
 
@@ -92,6 +99,9 @@ def test_sensor_stream_upserts_and_ignores_replayed_older_lines(spark, scratch):
     run_until_caught_up(SS.start_sensor_import(spark, store, land, ck, out, max_files_per_trigger=1))
     _land(spark, land, "batch-0002", b2, "/s/batch-0002/gw000.csv")
     run_until_caught_up(SS.start_sensor_import(spark, store, land, ck, out, max_files_per_trigger=1))
+    # A batch writes only the keys that it touched.
+    assert spark.read.parquet(f"{out}/table/v=2").count() == 2
+    SS.compact_table(spark, out)
     # The first batch's file is re-sent under an older name: it must not win.
     _land(spark, land, "batch-0003", b1[:1], "/s/batch-0001/gw000.csv")
     run_until_caught_up(SS.start_sensor_import(spark, store, land, ck, out))

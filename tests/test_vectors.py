@@ -61,6 +61,15 @@ def test_kmeans_matches_brute_force(spark):
     assert np.allclose([got[i][1] for i in range(len(pts))], dist)
 
 
+def test_kmeans_of_coordinates_near_the_largest_double(spark):
+    rows = [(0, [1.7e308, 0.0]), (1, [-1.7e308, 0.0]), (2, [1.5e308, 0.0]), (3, [-1.7e308, 0.0])]
+    df = spark.createDataFrame(rows, "id bigint, features array<double>")
+    result, centers, _ = kmeans(df, [rows[0][1], rows[1][1]])
+    got = {r["id"]: (r["cluster"], r["distance"]) for r in result.collect()}
+    assert [got[i][0] for i in range(4)] == [0, 1, 0, 1] and np.allclose(centers[0][0] / 1.6e308, 1)
+    assert np.allclose([got[i][1] / 1e307 for i in range(4)], [1, 0, 1, 0])
+
+
 def test_vector_kmeans_skips_non_finite(spark):
     rows = ["0 0 0", "NaN 0 0", "10 10 10", "0 1 0", "10 11 10", "Infinity 1 1", "5 5 5", "1 0 0",
             "9 9 9"]
