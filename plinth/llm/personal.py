@@ -60,7 +60,7 @@ def pattern_spans(text: str) -> list[Span]:
             out.append((0, start, last))
         at = text.find("@", max(at + 1, last))
     for m in ADDRESS.finditer(text):
-        if m[1] and all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m.groups()):
+        if m[1] and all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in m.groups())):
             out.append((1, m.start(), m.end()))
     for m in CARD.finditer(text):
         digits = NOT_DIGIT.sub("", m[0])

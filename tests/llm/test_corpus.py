@@ -124,6 +124,8 @@ def test_personal_data_patterns_and_masks():
     found = personal.pattern_spans(text)
     assert [text[a:b] for _, a, b in found] == ["a.b@mail.example.com", "10.0.0.25", "4111 1111 1111 1111", "+1 (555) 555-0100"]
     assert personal.mask(text, found).endswith("[IP], [PHONE]; [CARD]")
+    zeros = "0" * 5000
+    assert personal.pattern_spans(f"{zeros}.0.0.{zeros}7 0.0.0.{zeros}256") == [(1, 0, 10006)]
 
 
 def test_repeated_mentions_share_a_label():
