@@ -6,11 +6,14 @@ weight up to one, and one for every doubling beyond it, in which a document
 takes part up to its own weight. The earliest point in a register is the same
 in two documents with the probability of their weighted Jaccard similarity.
 Bands of equal registers give candidates, which are verified on their texts.
+Most links come from a few comparisons per text; texts that share a band and
+are still in different groups are then all compared with each other.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +30,8 @@ REGISTERS = BANDS * ROWS
 DEPTHS = (1, 2, 3)
 #: Up to so many pairs, they are broadcast to the scan of the texts.
 BROADCAST_PAIRS = 500_000
+#: Texts compared all with all in one task have about so many shingles; each text counts as TEXT_LOAD more.
+BLOCK_LOAD, TEXT_LOAD = 500_000, 500
 
 
 def shingle_bags(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -94,7 +99,7 @@ def signatures(text: np.ndarray, value: np.ndarray, weight: np.ndarray, count: i
 
 
 def sign(documents: DataFrame, key: str) -> DataFrame:
-    """Key, a 128-bit digest of the shingle bag, and the band hashes of every document.
+    """Key, a 128-bit digest of the shingle bag, its size, and the band hashes of every document.
 
     Texts without words share one digest and have no bands.
     """
@@ -109,11 +114,11 @@ def sign(documents: DataFrame, key: str) -> DataFrame:
         digest = np.zeros((2, len(texts)), np.uint64)
         for k in range(2):
             np.add.at(digest[k], text, mix(value + np.uint64(k)) * weight.astype(np.uint64))
-        some = np.bincount(text, minlength=len(texts)) > 0
+        size = np.bincount(text, weight, len(texts)).astype(np.int64)
         return {"key": texts.batch.column(key), "high": digest[0].view(np.int64), "low": digest[1].view(np.int64),
-                "bands": [row if ok else row[:0] for row, ok in zip(band.view(np.int64), some)]}
+                "size": size, "bands": [row if n else row[:0] for row, n in zip(band.view(np.int64), size)]}
 
-    return map_texts(documents, [key], work, f"key {kind}, high long, low long, bands array<long>")
+    return map_texts(documents, [key], work, f"key {kind}, high long, low long, size long, bands array<long>")
 
 
 def similarity(one: Texts, two: Texts) -> np.ndarray:
@@ -165,20 +170,105 @@ def candidates(copies: DataFrame) -> DataFrame:
             .where("a != b").distinct())
 
 
+def shared_counts(owner: np.ndarray, element: np.ndarray, count: int) -> np.ndarray:
+    """Number of elements that each two of ``count`` texts share; no text has an element twice."""
+    _, column, uses = np.unique(element, return_inverse=True, return_counts=True)
+    # Elements of many texts are counted by a matrix product, the others pair by pair.
+    often = (uses > 1) & (8 * uses > count)
+    some = often[column]
+    has = np.zeros((count, np.count_nonzero(often)), np.float32)
+    has[owner[some], (np.cumsum(often) - 1)[column[some]]] = 1
+    shared = has @ has.T
+    rest = np.flatnonzero(~some & (uses[column] > 1))
+    rest = rest[np.argsort(column[rest], kind="stable")]
+    column, owner = column[rest], owner[rest]
+    for step in range(1, len(rest)):
+        pair = np.flatnonzero(column[step:] == column[:-step])
+        if not len(pair):
+            break
+        np.add.at(shared, (owner[pair], owner[pair + step]), 1)
+        np.add.at(shared, (owner[pair + step], owner[pair]), 1)
+    return shared
+
+
+def link_block(block: pa.Table) -> pa.Table:
+    """Compare all texts of a block; similar ones are connected by links (a, b) between different groups."""
+    bags, group = block["bag"].combine_chunks(), block["group_id"].combine_chunks().dictionary_encode().indices.to_numpy()
+    size = np.diff(bags.offsets.to_numpy())
+    shared = shared_counts(np.repeat(np.arange(len(size)), size), bags.flatten().to_numpy(), len(size))
+    left, one, two = np.ones(len(size), bool), [], []
+    for first in range(len(size)):
+        queue = [first] if left[first] else []
+        left[first] = False
+        while queue:
+            i = queue.pop()
+            both = shared[i].astype(np.float64)
+            near = np.flatnonzero(left & (both / (size[i] + size - both) >= SIMILARITY))
+            left[near] = False
+            queue.extend(near.tolist())
+            near = near[group[near] != group[i]]
+            one.extend([i] * len(near))
+            two.extend(near.tolist())
+    key = block["first"].combine_chunks()
+    return pa.table({"a": key.take(pa.array(one, pa.int64())), "b": key.take(pa.array(two, pa.int64()))})
+
+
+def missing_links(documents: DataFrame, key: str, copies: DataFrame, groups: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all similar texts which share a band but are in different groups.
+
+    The texts of a band's bucket are compared all with all, in numpy. A large
+    bucket is dealt into parts, and every two parts meet in a block of their own.
+    """
+    member = (copies.join(groups, F.col("first") == F.col("node"), "left")
+              .select("first", F.coalesce("component", "first").alias("group_id"), "size", F.explode("bands").alias("place")))
+    mixed = (member.groupBy("place").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high"),
+                                         F.ceil(F.sum(F.col("size") + TEXT_LOAD) / BLOCK_LOAD).cast("int").alias("parts"))
+             .where("low < high").select("place", "parts"))
+    part = "cast(pmod(xxhash64(first), parts) as int)"
+    blocks = F.expr(f"""transform(filter(sequence(0, parts - 1), i -> parts = 1 or i != {part}),
+        i -> xxhash64(place, least(i, {part}), greatest(i, {part})))""")
+    apart = (member.join(mixed, "place").select("first", "group_id", blocks.alias("blocks"))
+             .groupBy("first", "group_id").agg(F.flatten(F.collect_list("blocks")).alias("blocks")).checkpoint())
+    texts = documents.select(F.col(key).alias("first"), "text")
+    if apart.count() <= BROADCAST_PAIRS:  # then only the texts to compare are shuffled
+        texts = texts.join(F.broadcast(apart.select("first")), "first", "left_semi")
+
+    def work(part: Texts) -> dict:
+        text, value, weight, _ = shingle_bags(part)
+        # A shingle that occurs n times is n elements, so that sets of elements compare like bags.
+        owner = np.repeat(np.arange(len(text)), weight)
+        turn = np.arange(len(owner)) - np.repeat(np.cumsum(weight) - weight, weight)
+        element = mix(value[owner] + turn.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)
+        order = np.argsort(text[owner], kind="stable")
+        bounds = np.searchsorted(text[owner][order], np.arange(len(part) + 1))
+        return {"first": part.batch.column("first"), "group_id": part.batch.column("group_id"),
+                "blocks": part.batch.column("blocks"),
+                "bag": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(element[order]))}
+
+    kind = documents.schema[key].dataType.simpleString()
+    return (map_texts(texts.join(apart, "first"), ["first", "group_id", "blocks"], work,
+                      f"first {kind}, group_id {kind}, blocks array<long>, bag array<long>")
+            .select("first", "group_id", F.explode("blocks").alias("block"), "bag")
+            .groupBy("block").applyInArrow(link_block, f"a {kind}, b {kind}")
+            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+
+
 def near_duplicates(documents: DataFrame, key: str = "doc_id") -> DataFrame:
     """One row per document: key, group_id (its group's least key), group_size, n_links, kept.
 
     Documents with the same bag of shingles are copies; one of them stands for
     all. Every text is first compared with the least key that shares a band
     with it, which joins most of a large group. Then texts are compared with
-    the ends of their buckets that are still in other groups. ``n_links``
-    counts the verified links of a document's text. ``kept`` marks the least
+    the ends of their buckets that are still in other groups, and at last with
+    all texts of their buckets that are. ``n_links`` counts the verified links
+    of a document's text. ``kept`` marks the least
     key of each group. Null and empty texts are copies of each other.
     """
     checkpoint_dir(documents.sparkSession)
     documents = documents.where(F.col(key).isNotNull())
     signed = sign(documents, key).checkpoint()
-    copies = signed.groupBy("high", "low").agg(F.min("key").alias("first"), F.min_by("bands", "key").alias("bands"))
+    copies = signed.groupBy("high", "low").agg(F.min("key").alias("first"), F.min_by("bands", "key").alias("bands"),
+                                                F.max("size").alias("size"))
     copies = copies.checkpoint()
     ends = candidates(copies).checkpoint()
     nearest = ends.where("b < a").groupBy("a").agg(F.min("b").alias("b")).checkpoint()
@@ -190,6 +280,10 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id") -> DataFrame:
              .join(nearest, ["a", "b"], "left_anti").checkpoint())
     links = links.union(verify(documents, key, pairs).select("a", "b")).checkpoint()
     groups = components(links)
+    missing = missing_links(documents, key, copies, groups).checkpoint()
+    if not missing.isEmpty():
+        links = links.union(missing)
+        groups = components(links)
     degree = links.select(F.explode(F.array("a", "b")).alias("a")).groupBy("a").agg(F.count("*").alias("n_links"))
     text_groups = (copies.select("high", "low", "first").join(groups, F.col("first") == F.col("node"), "left")
                    .join(degree, F.col("first") == F.col("a"), "left")

@@ -57,6 +57,26 @@ def test_near_duplicates_follow_weighted_similarity(spark):
     assert neardup.near_duplicates(table(spark, texts).limit(0)).count() == 0
 
 
+def test_no_near_duplicate_is_missed_in_a_family_of_variants(spark):
+    # Made-up variants of one text, many of them just below and above the similarity that counts.
+    draw = random.Random(11)
+    base, texts = [f"w{i}" for i in range(250)], []
+    for i in range(300):
+        words = list(base)
+        for at in draw.sample(range(250), draw.choice([2, 4, 5, 6])):
+            words[at] = f"v{draw.randrange(10**6)}"
+        texts.append(" ".join(words))
+    bags = [set(zip(*(t.split()[k:] for k in range(5)))) for t in texts]
+    group = list(range(len(texts)))
+    for i, one in enumerate(bags):
+        for j, two in enumerate(bags[:i]):
+            if len(one & two) >= 0.8 * len(one | two) and group[i] != group[j]:
+                low, high = sorted([group[i], group[j]])
+                group = [low if g == high else g for g in group]
+    got = {r.doc_id: r.group_id for r in neardup.near_duplicates(table(spark, texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == group
+
+
 def test_signatures_estimate_weighted_similarity():
     rows = np.arange(400, dtype=np.uint64)
     one, two = np.where(rows < 200, 3, 1), np.where(rows < 200, 1, 1)
