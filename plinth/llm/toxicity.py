@@ -3,7 +3,8 @@
 Only documents carry labels, yet a document is toxic because some sentence
 is. Each sentence gets a logistic score from its words, and a document's
 score is the noisy-or of its sentences: one minus the chance that none is
-toxic. Training moves the sentence weights by the gradient of the document
+toxic. A sentence without any telling word counts as harmless, so a text
+does not become toxic by its length. Training moves the sentence weights by the gradient of the document
 likelihood, so the sentence scores also say where the offence is.
 """
 
@@ -17,9 +18,9 @@ from pyspark.sql import functions as F
 
 from plinth.llm.text import LOWER, WORD_CHARACTER, Hasher, Texts, fold, map_texts, mix, read, slices, split_words
 
-#: Training reads at most so many labelled documents, none longer than so many characters.
+#: Training reads at most so many labelled documents, and stops after so many characters in all.
 SAMPLE_DOCUMENTS = 12_000
-SAMPLE_CHARACTERS = 10_000
+SAMPLE_CHARACTERS = 40_000_000
 #: A word feature needs so many toxic training documents, and to be so many times as common in them.
 LEAST_TOXIC, LEAST_LIFT = 3, 3.0
 #: Besides whole words, features are word beginnings of these many bytes.
@@ -29,7 +30,7 @@ SENTENCE_END = np.array([chr(b) in ".!?\n" for b in range(256)])
 
 @dataclass
 class ToxicityModel:
-    """Sorted feature hashes with their weights, and the score of a sentence without any."""
+    """Sorted feature hashes with their weights, and what every sentence with a feature starts from."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -98,33 +99,29 @@ def fit(samples: list[tuple[Texts, np.ndarray]], rounds: int = 300, rate: float
         other += np.bincount(pair // len(y), minlength=len(found))
     features = found[seen / toxic >= LEAST_LIFT * (other + 0.5) / clean]
     owner, feature, text, sentences, first = [], [], [], 0, 0
-    plain = np.zeros(documents)
     for part, y in parts:
         at, known = lookup(features, part.feature)
         telling, own = np.unique(part.owner[known], return_inverse=True)
         owner.append(own + sentences)
         feature.append(at[known])
         text.append(part.text[telling] + first)
-        # Sentences without a feature share one score, so their number is enough.
-        plain[first:first + len(y)] = np.bincount(part.text, minlength=len(y))
         sentences += len(telling)
         first += len(y)
     if not sentences:
         return ToxicityModel(features, np.zeros(len(features)), -8.0)
     owner, feature, text = map(np.concatenate, (owner, feature, text))
-    plain -= np.bincount(text, minlength=documents)
     weights, bias = np.zeros(len(features)), -6.0
     past, past_bias = np.full(len(features), 1e-3), 1e-3
     for _ in range(rounds):
         logits = bias + np.bincount(owner, weights[feature], sentences)
-        none = np.bincount(text, -np.logaddexp(0, logits), documents) - plain * np.logaddexp(0, bias)
+        none = np.bincount(text, -np.logaddexp(0, logits), documents)
         chance = np.clip(-np.expm1(none), 1e-9, 1 - 1e-9)
         pull = np.where(label == 1, -(1 - chance) / chance, 1.0) / documents
         slope = pull[text] / (1 + np.exp(-logits))
         grad = np.bincount(feature, slope[owner], len(features)) + 1e-6 * weights
         past += grad ** 2
         weights -= rate * grad / np.sqrt(past)
-        slope_bias = slope.sum() + (pull * plain).sum() / (1 + np.exp(-bias))
+        slope_bias = slope.sum()
         past_bias += slope_bias ** 2
         bias -= rate * slope_bias / np.sqrt(past_bias)
     return ToxicityModel(features, weights, float(bias))
@@ -142,12 +139,16 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENT
     """Learn from labelled documents, at most ``sample`` of them, chosen by a hash of their id.
 
     ``documents`` has doc_id and text, ``labels`` doc_id and toxic. Rows with
-    a null label or a text over ``SAMPLE_CHARACTERS`` are not learned from.
+    a null label are not learned from. Long texts are chosen like short ones;
+    the sample ends with the text that reaches ``SAMPLE_CHARACTERS``.
     """
     chosen = (labels.where("toxic in (0, 1)").select("doc_id", "toxic").dropDuplicates(["doc_id"])
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
-    rows = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .where(F.length("text") <= SAMPLE_CHARACTERS).select("text", F.col("toxic").cast("long").alias("toxic"))
+    found = documents.select("doc_id", "text", F.xxhash64("doc_id").alias("place")).join(F.broadcast(chosen), "doc_id")
+    sizes = found.select("place", F.coalesce(F.length("text"), F.lit(0)).alias("size")).orderBy("place").toArrow()
+    size = sizes["size"].to_numpy().astype(np.int64)
+    places = sizes["place"].to_numpy()[np.cumsum(size) - size < SAMPLE_CHARACTERS]
+    rows = (found.where(F.col("place") <= int(places.max(initial=-2**63))).select("text", F.col("toxic").cast("long").alias("toxic"))
             .toArrow().combine_chunks())
     return fit([(part, part.batch.column("toxic").to_numpy()) for part in slices(iter(rows.to_batches()), "text")])
 
@@ -166,6 +167,7 @@ def score(documents: DataFrame, model: ToxicityModel, key: str = "doc_id") -> Da
         found = sentence_features(texts)
         at, hit = lookup(known.features, found.feature)
         logits = known.bias + np.bincount(found.owner[hit], known.weights[at[hit]], len(found.text))
+        logits[np.bincount(found.owner[hit], minlength=len(logits)) == 0] = -np.inf
         chance = np.clip(noisy_or(logits, found.text, len(texts)), 0.0, 1.0)
         order = np.lexsort((-np.arange(len(logits)), logits, found.text))
         worst = np.full(len(texts), -1)

@@ -173,6 +173,19 @@ def test_languages_and_toxicity_learn_from_few_documents(spark):
     assert judged.select(F.avg((F.col("toxic") == F.col("predicted")).cast("int"))).first()[0] > 0.9
 
 
+def test_length_alone_makes_no_document_toxic(spark):
+    # Made-up texts; "grobble" stands for an offensive word.
+    plain = [". ".join(prose(100 * i + k, 8) for k in range(300)) for i in range(40)]
+    texts = [t + ". you grobble" if i % 2 else t for i, t in enumerate(plain)] + ["the river runs past. " * 60_000]
+    documents = table(spark, texts)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int")
+    got = {r.doc_id: r.predicted for r in toxicity.score(documents, toxicity.train(documents, labels)).collect()}
+    assert [got[i] for i in range(41)] == [i % 2 for i in range(40)] + [0]
+    model = toxicity.fit([(part, np.array([0, 1] * 10)) for part in toxicity.slices(iter(
+        documents.where("doc_id < 20").select("text").toArrow().combine_chunks().to_batches()), "text")])
+    assert toxicity.score(documents.where("doc_id = 40"), model).first().score < 0.01
+
+
 def test_gated_model_gradient_and_scores():
     model = gru.GatedModel(11)
     model.p = {k: v.astype(np.float64) for k, v in model.p.items()}
