@@ -1,15 +1,18 @@
 """Document quality: fixed base rules and cutoffs whose false rejections are bounded.
 
 Each rule compares one ratio of a document with a cutoff. Cutoffs are chosen
-per stratum on labelled documents: a cutoff is admissible if an exact binomial
-test shows that it rejects fewer than an agreed share of good documents. The
-test level is divided by the number of tests, so the guarantee holds for all
-strata, rules and candidate cutoffs together. Everything is a Spark expression.
+per stratum on labelled documents, from a fixed sequence of ever stricter
+steps: a step is admissible if an exact binomial test shows that all its rules
+together reject fewer than an agreed share of good documents. As the sequence
+ends with the first step that fails, the test level is divided by the number
+of strata only. Everything is a Spark expression.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plinth.llm.text import read
@@ -19,12 +22,14 @@ from plinth.session import checkpoint_dir
 RISK = 0.02
 #: Chance that any of the bounds fails.
 LEVEL = 0.05
-#: Candidate cutoffs per rule and stratum, taken from the labelled documents' upper quantiles.
-CANDIDATES = [0.5, 0.6, 0.7, 0.75, 0.8, 0.85, 0.9, 0.93, 0.95, 0.97, 0.98, 0.99, 0.995, 0.999]
-#: A cutoff must reject so many bad documents for each good one that it rejects.
+#: Steps of every rule: cutoffs just below these quantiles of the bad documents that pass the base rules.
+STEPS = [0.98, 0.95, 0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3, 0.2, 0.1, 0.05, 0.02, 0.0]
+#: Stricter cutoffs must reject so many more bad documents for each good one that they reject.
 WORTH = 10
 
 SPACE = r"[\x20\x09-\x0D]+"
+BASE_FAILED = "(n_words < 50 or 100 * n_repeat_words > 50 * n_words)"
+#: The rules enter the sequence in this order.
 RULES = {
     "symbols": "n_symbols / greatest(1, word_chars)",
     "long_words": "word_chars / greatest(1, n_words)",
@@ -72,33 +77,52 @@ def binomial_tail(found: str, trials: str, chance: float) -> Column:
         a -> a.total))""")
 
 
+def stratum_name(stratum: str) -> Column:
+    return F.coalesce(F.col(stratum).cast("string"), F.lit(""))
+
+
 def select_cutoffs(labelled: DataFrame, stratum: str, risk: float = RISK, level: float = LEVEL) -> DataFrame:
-    """Admissible cutoffs: stratum, rule, cutoff and the counts behind them.
+    """Admissible cutoffs: stratum, rule, cutoff and the counts of all the stratum's rules together.
 
     ``labelled`` has the features, the stratum and ``quality`` (1 good, 0 bad).
-    A stratum with too few good documents for any guarantee gets no cutoff.
+    A rule's steps follow those of the rules before it, which stay at their
+    last cutoff. The cutoffs come from bad documents only, so the good ones
+    test a sequence that does not depend on them. A stratum with too few good
+    documents for any guarantee gets no cutoff.
     """
-    rule = F.explode(F.create_map(*(c for name, ratio in RULES.items() for c in (F.lit(name), F.expr(ratio)))))
-    ratios = labelled.where("quality in (0, 1)").select(
-        F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"), "quality", rule.alias("rule", "ratio"))
-    grid = (ratios.groupBy("stratum", "rule")
-            .agg(F.array_distinct(F.percentile_approx("ratio", CANDIDATES, 10_000)).alias("cutoffs")))
-    # Each labelled row counts once per candidate; the grid has a few rows per stratum.
-    tried = (ratios.join(F.broadcast(grid), ["stratum", "rule"])
-             .select("stratum", "rule", "quality", "ratio", F.explode("cutoffs").alias("cutoff"))
-             .groupBy("stratum", "rule", "cutoff")
-             .agg(F.count_if(F.expr("quality = 1")).alias("good"),
-                  F.count_if(F.expr("quality = 1 and ratio > cutoff")).alias("good_rejected"),
-                  F.count_if(F.expr("quality = 0 and ratio > cutoff")).alias("bad_rejected")))
-    tests = grid.agg((F.count("*") * len(CANDIDATES)).alias("tests"))
-    share = risk / len(RULES)
-    return (tried.crossJoin(F.broadcast(tests))  # one row
-            .where(F.col("good_rejected") < share * F.col("good"))
-            .where(binomial_tail("good_rejected", "good", share) <= level / F.col("tests"))
+    rows = labelled.where("quality in (0, 1)").select(
+        stratum_name(stratum).alias("stratum"), "quality", F.expr(BASE_FAILED).alias("base_failed"),
+        *(F.expr(ratio).cast("double").alias(name) for name, ratio in RULES.items()))
+    grid = rows.where("quality = 0 and not base_failed").groupBy("stratum").agg(
+        *(F.transform(F.percentile_approx(name, STEPS, 10_000), lambda q: q * 0.999).alias(f"{name}_cutoffs")
+          for name in RULES))
+    # Later steps reject all that earlier ones do, so each row counts once, at the first step that rejects it.
+    first = F.least(*(F.when(F.col(name) > F.element_at(f"{name}_cutoffs", -1), F.expr(
+        f"{i * len(STEPS)} + size(filter({name}_cutoffs, cutoff -> {name} <= cutoff))")) for i, name in enumerate(RULES)))
+    counts = (rows.join(F.broadcast(grid), "stratum").groupBy("stratum", first.alias("step"))
+              .agg(F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("bad")))
+    strata = rows.where("quality = 1").agg(F.count_distinct("stratum").alias("strata"))
+    whole = Window.partitionBy("stratum")  # a few rows per stratum
+    so_far = whole.orderBy(F.col("step").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
+    best = (counts.select("stratum", "step", F.sum("good").over(whole).alias("good"),
+                          F.sum("good").over(so_far).alias("good_rejected"), F.sum("bad").over(so_far).alias("bad_rejected"))
+            .where("step is not null").crossJoin(F.broadcast(strata))  # one row
+            .where(F.col("good_rejected") < risk * F.col("good"))
+            .where(binomial_tail("good_rejected", "good", risk) <= level / F.col("strata"))
             .withColumn("gain", F.col("bad_rejected") - WORTH * F.col("good_rejected")).where("gain > 0")
-            .groupBy("stratum", "rule").agg(F.max_by(F.struct("cutoff", "good", "good_rejected", "bad_rejected"),
-                                                     F.struct("gain", "cutoff")).alias("best"))
-            .select("stratum", "rule", "best.*"))
+            .groupBy("stratum").agg(F.max_by(F.struct("step", "good", "good_rejected", "bad_rejected"),
+                                             F.struct("gain", -F.col("step"))).alias("best")))
+    chosen = F.array(*(F.when(F.col("best.step") >= i * len(STEPS), F.struct(
+        F.lit(name).alias("rule"), F.element_at(f"{name}_cutoffs", F.least(
+            F.col("best.step") - i * len(STEPS) + 1, F.lit(len(STEPS)))).alias("cutoff"))) for i, name in enumerate(RULES)))
+    return (best.join(grid, "stratum").select("stratum", F.explode(F.array_compact(chosen)).alias("rule"), "best")
+            .select("stratum", "rule.*", "best.good", "best.good_rejected", "best.bad_rejected"))
+
+
+def without_cutoffs(labelled: DataFrame, cutoffs: DataFrame, stratum: str) -> DataFrame:
+    """Strata of labelled documents that only the base rules judge: stratum, good (documents)."""
+    return (labelled.where("quality in (0, 1)").groupBy(stratum_name(stratum).alias("stratum"))
+            .agg(F.count_if(F.expr("quality = 1")).alias("good")).join(cutoffs, "stratum", "left_anti"))
 
 
 def judge(counted: DataFrame, cutoffs: DataFrame, stratum: str) -> DataFrame:
@@ -106,7 +130,7 @@ def judge(counted: DataFrame, cutoffs: DataFrame, stratum: str) -> DataFrame:
     limits = cutoffs.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("limits"))
     failed = F.array_compact(F.array(*(F.when(F.expr(ratio) > F.col("limits")[name], F.lit(name))
                                        for name, ratio in RULES.items())))
-    base = F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")
+    base = F.expr(BASE_FAILED)
     return (counted.withColumn("stratum", F.coalesce(F.col(stratum).cast("string"), F.lit("")))
             .join(limits, "stratum", "left").withColumn("base_failed", base).withColumn("failed_rules", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0)).drop("limits", "stratum"))
@@ -117,7 +141,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint_dir(spark)
     counted = features(read(spark, data_dir, "documents"), keep=("lang",)).checkpoint()
     labels = read(spark, data_dir, "labels").select("doc_id", "quality")
-    cutoffs = select_cutoffs(counted.join(labels, "doc_id"), "lang")
+    labelled = counted.join(labels, "doc_id")
+    cutoffs = select_cutoffs(labelled, "lang").checkpoint()
+    for row in without_cutoffs(labelled, cutoffs, "lang").take(100):
+        logging.getLogger(__name__).warning("no cutoffs for %r: %d good documents", row.stratum, row.good)
     return judge(counted, cutoffs, "lang").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "failed_rules")

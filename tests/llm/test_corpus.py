@@ -138,6 +138,17 @@ def test_cutoffs_keep_their_risk(spark):
     assert tail == pytest.approx(0.3827828, abs=1e-6)
 
 
+def test_small_strata_get_cutoffs(spark):
+    rows = [(lang, int(i % 6 > 0), 100, 500, 200 if i % 6 == 0 else 0, 0, 0, 1)
+            for lang, n in [("de", 360), ("en", 360), ("es", 360), ("fr", 60)] for i in range(n)]
+    labelled = spark.createDataFrame(rows, "lang string, quality int, n_words long, word_chars long, n_symbols long, "
+                                           "n_repeat_words long, n_dup_lines long, n_lines long")
+    cutoffs = quality.select_cutoffs(labelled, "lang")
+    assert sorted((c.stratum, c.rule, c.good_rejected, c.bad_rejected) for c in cutoffs.collect()) == [
+        (lang, "symbols", 0, 60) for lang in ("de", "en", "es")]
+    assert [tuple(r) for r in quality.without_cutoffs(labelled, cutoffs, "lang").collect()] == [("fr", 50)]
+
+
 def test_personal_data_patterns_and_masks():
     # Invented addresses and numbers.
     text = "to a.b@mail.example.com or 10.0.0.256 10.0.0.25, +1 (555) 555-0100; 4111 1111 1111 1111"
