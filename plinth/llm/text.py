@@ -16,6 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from plinth.session import table_path
 
@@ -91,20 +93,21 @@ def map_texts(df: DataFrame, columns: list[str], work: Callable[[Texts], pa.Reco
     """Apply ``work`` to every slice of ``df``; it returns the output columns by name.
 
     Only ``columns`` and the text are read, so other columns of ``df`` may
-    have any name.
+    have any name. Every column gets the type that ``schema`` declares, also
+    in a slice whose values would not tell it, such as only empty lists.
     """
-    names = [part.split()[0] for part in schema.split(",")]
+    kinds = {field.name: field.type for field in to_arrow_schema(StructType.fromDDL(schema))}
 
     def run(batches):
         for part in slices(batches, text, size):
             out = work(part)
-            yield pa.RecordBatch.from_arrays([as_array(out[name]) for name in names], names)
+            yield pa.RecordBatch.from_arrays([as_array(out[name], kind) for name, kind in kinds.items()], list(kinds))
 
     return df.select(*dict.fromkeys([*columns, text])).mapInArrow(run, schema)
 
 
-def as_array(values) -> pa.Array:
-    return values if isinstance(values, pa.Array) else pa.array(values)
+def as_array(values, kind: pa.DataType) -> pa.Array:
+    return values if isinstance(values, pa.Array) else pa.array(values, kind)
 
 
 def split_words(texts: Texts, inside: np.ndarray = NOT_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -103,6 +103,16 @@ def test_removed_passages_equal_a_plain_search(spark):
         assert (got[i].n_removed, got[i].kept_sha256) == (gone.sum(), hashlib.sha256(kept).hexdigest())
 
 
+def test_removal_in_some_slices_only(spark):
+    # One made-up text fills a slice of its own and repeats nothing; the two short ones are equal.
+    draw = random.Random(6)
+    long = " ".join(str(draw.random()) for _ in range(125_000))
+    texts = [long, prose(8, 60), prose(8, 60)]
+    got = {r.doc_id: r for r in repeats.remove_repeats(table(spark, texts).coalesce(1)).collect()}
+    assert len(long) > 2 << 20 and [(got[i].n_removed, got[i].removed) for i in range(3)] == [
+        (0, []), (len(texts[1]), [0, len(texts[1])]), (len(texts[1]), [0, len(texts[1])])]
+
+
 def test_benchmark_passages(spark):
     item = prose(7, 25)
     words = item.split()
