@@ -24,6 +24,8 @@ from plinth.session import checkpoint_dir
 #: Children of a node.
 RUN = 16
 BLOCK = RUN * RUN
+#: Successive rows that are told together which part of a tree they are.
+STRETCH = 1 << 16
 #: Columns of a document that its leaf covers, in this order.
 COVERED = ("doc_id", "source", "lang", "n_chars", "text")
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -95,9 +97,13 @@ def descend(steps: list[DataFrame], ends: DataFrame, carried: list[str]) -> Data
 
 def numbered(rows: DataFrame, order: list[str]) -> DataFrame:
     """Add ``place``, from 0 in every tree by ``order``, and ``n``, the number of the tree's rows."""
-    every = with_dense_ids(rows, ["tree", *order], "place")
-    trees = every.groupBy("tree").agg(F.min("place").alias("_first"), F.count("*").alias("n"))
-    return every.join(trees, "tree").withColumn("place", F.col("place") - F.col("_first")).drop("_first")
+    every = with_dense_ids(rows, ["tree", *order], "place").withColumn("stretch", F.floor(F.col("place") / STRETCH))
+    # Rows learn about their tree by stretches of it, so that a large tree stays spread over many tasks.
+    stretches = every.groupBy("tree", "stretch").agg(F.min("place").alias("_first"), F.count("*").alias("n"))
+    tree = Window.partitionBy("tree")
+    known = stretches.select("tree", "stretch", F.min("_first").over(tree).alias("_first"), F.sum("n").over(tree).alias("n"))
+    return every.join(known, ["tree", "stretch"]).withColumn(
+        "place", F.col("place") - F.col("_first")).drop("_first", "stretch")
 
 
 def build_manifest(leaves: DataFrame, key: str = "doc_id", group: str = "source") -> DataFrame:
