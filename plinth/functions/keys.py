@@ -22,6 +22,8 @@ SEQ_LETTER_BASE = 65
 SEQ_LETTER_SKIP_FROM = 90
 SEQ_LETTER_SKIP = 7
 SEQ_DIGITS = 8
+# Keys end where their letter would be past the last character; surrogates (D800-DFFF) are no characters.
+SEQ_LETTER_END = 0x110000
 
 
 def metric_code(data_name: Column) -> Column:
@@ -41,7 +43,7 @@ def sensor_row_key(id_col: Column, metric: Column, time_text: Column) -> Column:
 
 
 def sequential_letter_code(i: Column) -> Column:
-    code = F.lit(SEQ_LETTER_BASE) + F.floor(i / SEQ_KEYS_PER_LETTER).cast("int")
+    code = F.lit(SEQ_LETTER_BASE) + F.floor(i / SEQ_KEYS_PER_LETTER).cast("bigint")
     return F.when(code >= SEQ_LETTER_SKIP_FROM, code + SEQ_LETTER_SKIP).otherwise(code)
 
 
@@ -57,8 +59,10 @@ def sequential_number(key: Column) -> Column:
     """Inverse of :func:`sequential_key`: the number i, or null when ``key``
     is not exactly the key of any i."""
     digits = F.substr(key, F.lit(2))
+    end = (SEQ_LETTER_END - SEQ_LETTER_BASE - SEQ_LETTER_SKIP) * SEQ_KEYS_PER_LETTER
     i = F.when(digits.rlike(f"^[0-9]{{{SEQ_DIGITS},}}\\z"), digits.try_cast("bigint") - 1)
-    return F.when((i >= 0) & (sequential_key(i) == key), i)
+    i = F.when((i >= 0) & (i < end) & ~sequential_letter_code(i).between(0xD800, 0xDFFF), i)
+    return F.when(sequential_key(i) == key, i)
 
 
 def sequential_key_text(i: int) -> str:

@@ -37,23 +37,22 @@ def split_fields(line, sep: str = ",") -> Column:
 
 
 def field_count(line, sep: str = ",") -> Column:
-    """Number of fields that remain; a line of only separators, or empty, has 0."""
+    """Number of fields that remain: 0 for a line of only separators, 1 (an empty one) for an empty line."""
     stripped = strip_trailing(line, sep)
-    return F.when(stripped == "", F.lit(0)).otherwise(
+    return F.when((stripped == "") & (_col(line) != ""), F.lit(0)).otherwise(
         F.size(F.split(stripped, re.escape(sep))))
 
 
 def with_fields(lines, sep: str = ",", line: str = "line"):
-    """Add ``fields`` (the split line) and ``n_fields`` (its count, 0 for a
-    line of only separators or an empty line).
+    """Add ``fields`` (the split line) and ``n_fields`` (its count as in :func:`field_count`).
 
     The split is produced by a generator (``explode`` of a one-element
     array), so it is computed once per line: filters on the fields cannot be
     pushed beneath it and re-evaluate the split in every condition.
     """
     t = lines.withColumn("fields", F.explode(F.array(split_fields(line, sep))))
-    empty = (F.size("fields") == 1) & (F.get("fields", 0) == "")
-    return t.withColumn("n_fields", F.when(empty, F.lit(0)).otherwise(F.size("fields")))
+    separators = (F.size("fields") == 1) & (F.get("fields", 0) == "") & (F.col(line) != "")
+    return t.withColumn("n_fields", F.when(separators, F.lit(0)).otherwise(F.size("fields")))
 
 
 def field(fields, i: int) -> Column:

@@ -82,3 +82,30 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
         *df.columns, (F.col("_n") + F.coalesce("_before", F.lit(0))).cast("int").alias("appearance"),
         *[F.when(F.col("_n") > 1, F.col(f"_lag_{v}")).otherwise(F.col(f"_carried_{v}")).alias(f"prev_{v}")
           for v in values])
+
+
+def fill_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str],
+                 partitions: int | None = None) -> DataFrame:
+    """Replace nulls in ``values`` by the group's last earlier value in ``order``; nulls before the first stay.
+
+    Works like :func:`with_previous`: a huge group lies on many range
+    partitions, and each one gets the last values of those before it.
+    """
+    checkpoint_dir(df.sparkSession)
+    by = [F.col(c) for c in (*keys, *order)]
+    ranged = df.repartitionByRange(partitions, *by) if partitions else df.repartitionByRange(*by)
+    placed = (ranged.sortWithinPartitions(*by).checkpoint()
+              .withColumn("_part", F.shiftright(F.monotonically_increasing_id(), _POSITION_BITS)))
+    so_far = Window.partitionBy("_part", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    filled = placed.select("_part", *[F.last(c, ignorenulls=True).over(so_far).alias(c) if c in values else F.col(c)
+                                      for c in df.columns])
+    # Only the last group of a partition can go on in the next one.
+    tails = filled.groupBy("_part").agg(F.max_by(
+        F.struct(*keys, *values), F.struct(*keys, *order)).alias("t")).select("_part", "t.*")
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, 0)
+    carried = tails.select(F.lead("_part").over(Window.orderBy("_part")).alias("_part"), *keys,
+                           *[F.last(v, ignorenulls=True).over(earlier).alias(f"_carried_{v}") for v in values])
+    same = [F.col(f"f.{k}").eqNullSafe(F.col(f"c.{k}")) for k in keys]
+    joined = filled.alias("f").join(F.broadcast(carried).alias("c"), [F.col("f._part") == F.col("c._part"), *same], "left")
+    return joined.select(*[F.coalesce(f"f.{c}", f"_carried_{c}").alias(c) if c in values else F.col(f"f.{c}")
+                           for c in df.columns])

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from plinth.functions.keys import sequential_key, sequential_key_text, sequential_number
 from plinth.operators.lookup import lookup, lookup_few, missing
-from plinth.operators.sequence import with_dense_ids
+from plinth.operators.sequence import fill_forward, with_dense_ids
 from plinth.operators.upsert import latest_per_key
-from plinth.session import work_path
+from plinth.session import table_path, work_path
 from plinth.sinks.tables import with_report, write_key_manifest, write_keyed, write_table
+from plinth.sources.keyed import read_keyed, sequential_keys
 from plinth.sources.lines import load_lines, load_table
-from plinth.sources.keyed import sequential_keys
 from plinth.sources.sensor import (readings_from_tagged, rejects_from_tagged, sensor_readings,
                                    sensor_rejects, tag_sensor)
 
@@ -37,20 +37,35 @@ def sensor_batch_latest(lines: DataFrame) -> DataFrame:
     return latest_per_key(r, KEY, CELLS, F.struct("path", "offset"), count_col="lines")
 
 
-def sensor_hours(lines: DataFrame) -> DataFrame:
-    """Per device and hour: readings, and the mean of each climate metric.
-
-    Only the current reading of a row key counts, and only if it is a climate
-    metric with a plain decimal value and a real time.
-    """
-    cells = ["dev_addr", "data_name", "datas", "data_time"]
+def climate_readings(lines: DataFrame) -> DataFrame:
+    """Current readings of climate metrics with a plain decimal value and a real time:
+    id, dev_addr, data_name, datas, data_time. No earlier reading stands in for one that is not."""
+    cells = ["id", "dev_addr", "data_name", "datas", "data_time"]
     readings = readings_from_tagged(tag_sensor(lines), device=True)
     now = latest_per_key(readings, KEY, cells, F.struct("path", "offset"))
-    usable = now.where(
+    return now.where(
         F.col("data_name").isin(*CLIMATE) & F.col("datas").rlike(r"^-?[0-9]+(\.[0-9]+)?\z")
         & F.col("data_time").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
         & F.expr("try_cast(data_time as timestamp_ntz) is not null"))
-    return usable.groupBy("dev_addr", F.substring("data_time", 1, 13).alias("hour")).agg(
+
+
+def readings_as_of(lines: DataFrame) -> DataFrame:
+    """State of every device at each time it reports: the last known value of each climate metric.
+
+    A value stays known until the device reports a new one, however long that
+    takes; before its first reading a metric is null. Of readings of one metric
+    at the same time the greatest reading number counts.
+    """
+    reported = climate_readings(lines).groupBy("dev_addr", "data_time").agg(*[
+        F.max_by(F.when(F.col("data_name") == name, F.col("datas").cast("double")),
+                 F.when(F.col("data_name") == name, F.col("id"))).alias(column)
+        for name, column in CLIMATE.items()])
+    return fill_forward(reported, ["dev_addr"], ["data_time"], list(CLIMATE.values()))
+
+
+def sensor_hours(lines: DataFrame) -> DataFrame:
+    """Per device and hour: readings, and the mean of each climate metric (see :func:`climate_readings`)."""
+    return climate_readings(lines).groupBy("dev_addr", F.substring("data_time", 1, 13).alias("hour")).agg(
         F.count(F.lit(1)).alias("readings"),
         *[F.avg(F.when(F.col("data_name") == name, F.col("datas").cast("double"))).alias(column)
           for name, column in CLIMATE.items()])
@@ -223,7 +238,7 @@ def _sensor_lines(spark, data_dir):
 
 
 def _store(spark, data_dir):
-    return load_table(spark, data_dir, "sensor_store")
+    return read_keyed(spark, table_path(data_dir, "sensor_store"), CELLS)
 
 
 def _requests(spark, data_dir):
@@ -245,6 +260,11 @@ def sensor_hours_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensor_hours(_sensor_lines(spark, data_dir))
 
 
+def readings_as_of_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state history of every device in the sensor batch."""
+    return readings_as_of(_sensor_lines(spark, data_dir))
+
+
 def sensor_batch_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current reading per row key within the sensor batch."""
     return sensor_batch_latest(_sensor_lines(spark, data_dir))
@@ -306,14 +326,14 @@ def store_range_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_range_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps and empty cells among the sequential keys."""
-    return key_range_audit(load_table(spark, data_dir, "seq_cells"))
+    return key_range_audit(read_keyed(spark, table_path(data_dir, "seq_cells"), ["c"]))
 
 
 def sequential_key_reads_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first hundred thousand sequential keys, read in one batch."""
-    return sequential_key_reads(load_table(spark, data_dir, "seq_cells"), 100000)
+    return sequential_key_reads(read_keyed(spark, table_path(data_dir, "seq_cells"), ["c"]), 100000)
 
 
 def point_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A handful of literal sequential keys, one row each."""
-    return point_lookup(load_table(spark, data_dir, "seq_cells"), PROBE_KEYS)
+    return point_lookup(read_keyed(spark, table_path(data_dir, "seq_cells"), ["c"]), PROBE_KEYS)

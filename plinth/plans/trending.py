@@ -8,7 +8,7 @@ are different categories.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plinth.functions.numeric import diff_long, growth_expr, wrap_long
@@ -83,6 +83,24 @@ def country_overlap(lines: DataFrame) -> DataFrame:
                  F.sum(F.when(F.col("later") < 0, F.col("n")).otherwise(0)).alias("first_in_b")))
 
 
+def trending_runs(lines: DataFrame) -> DataFrame:
+    """Per video and country, every run of successive days on the trending list, and the pause before it.
+
+    Lines shrink to distinct days first, already on the task that reads them.
+    So even a video with most of all lines has no more rows than there are
+    days (a date has a year of this century), and a window can hold them.
+    """
+    days = (trending_records(lines, keep_position=False).where(F.col("trending_date").isNotNull())
+            .select("video_id", "country", F.col("trending_date").alias("day")).distinct())
+    series = Window.partitionBy("video_id", "country")
+    # Within a run, days and their numbers grow alike, so their difference names the run.
+    run = F.date_sub("day", F.row_number().over(series.orderBy("day"))).alias("run")
+    runs = days.select("*", run).groupBy("video_id", "country", "run").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count(F.lit(1)).cast("int").alias("days"))
+    pause = F.date_diff("first_day", F.lag("last_day").over(series.orderBy("first_day"))) - 1
+    return runs.select("video_id", "country", "first_day", "last_day", "days", pause.alias("pause"))
+
+
 def category_reach_approx(lines: DataFrame, lg_k: int = 14) -> DataFrame:
     """Category reach from HyperLogLog sketches: one pass, no distinct shuffle.
 
@@ -336,6 +354,11 @@ def country_overlap_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return country_overlap(_lines(spark, data_dir))
 
 
+def trending_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long videos trend in a country without a break, and after what pause they come back."""
+    return trending_runs(_lines(spark, data_dir))
+
+
 def trending_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the trending files and account for their lines, per file."""
     return trending_load(_lines(spark, data_dir), work_path(spark, "trending-load"))

@@ -19,18 +19,7 @@ from pyspark.sql import functions as F
 from plinth.functions.checksum import CRC32C_POLY, chunk_crcs
 
 
-def read_blobs(spark: SparkSession, paths, glob: str | None = None) -> DataFrame:
-    """Raw files as (path, modification_time, length, content) rows.
-
-    Spark's ``binaryFile`` reader; note that it lists non-empty files only.
-    """
-    reader = spark.read.format("binaryFile")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.load(paths)
-
-
-def _filesystem(path: str) -> tuple[fs.FileSystem, str]:
+def open_filesystem(path: str) -> tuple[fs.FileSystem, str]:
     """File system and inner path of a path or URI; ``s3a`` is Hadoop's name for S3."""
     if path.startswith("file:") or "://" not in path:
         return fs.LocalFileSystem(), path.removeprefix("file:").removeprefix("//")
@@ -43,7 +32,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     Only names and sizes are listed (on the driver, as any file source
     does); contents are read later, block by block, by the executors.
     """
-    filesystem, inner = _filesystem(root)
+    filesystem, inner = open_filesystem(root)
     local = isinstance(filesystem, fs.LocalFileSystem)
     prefix = root[: len(root) - len(inner)] if not local and root.endswith(inner) else ""
     infos = filesystem.get_file_info(fs.FileSelector(inner, recursive=True))
@@ -91,6 +80,6 @@ def file_block_digests(files: DataFrame, block_bytes: int, bytes_per_crc: int =
 
 
 def _read_range(path: str, start: int, size: int) -> bytes:
-    filesystem, inner = _filesystem(path)
+    filesystem, inner = open_filesystem(path)
     with filesystem.open_input_file(inner) as f:
         return f.read_at(size, start)

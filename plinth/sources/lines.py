@@ -94,20 +94,24 @@ def check_rejects(rejects: DataFrame, on_error: str) -> None:
         raise ValueError(f"rejected input line: {first[0].asDict()}")
 
 
-def read_split_lines(spark: SparkSession, paths, split_bytes: int) -> DataFrame:
+def read_split_lines(spark: SparkSession, paths, split_bytes: int | None = None) -> DataFrame:
     """Read text files as Spark splits them, each line tagged with its file and
-    the byte range (split) it was read in: ``path, start, length, line``.
+    the byte range (split) it was read in: ``path, start, length, line``. Only
+    a newline byte ends a line; a carriage return is part of it.
 
-    The split size is pinned by setting both the partition ceiling and the
-    per-file open cost to ``split_bytes`` in a separate session (they are read
-    when the scan is planned, so the caller's session is left as it is). A
+    By default the splits are those that Spark reads anyway. ``split_bytes``
+    pins their size by setting both the partition ceiling and the per-file
+    open cost in a separate session (they are read when the scan is planned,
+    so the caller's session is left as it is). A
     split reader skips the partial first line and reads past its end, so a
     line starting at byte o lands in the split ``(max(o - 1, 0) div S) * S``.
     """
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
-    session.conf.set("spark.sql.files.openCostInBytes", str(split_bytes))
-    text = session.read.text(paths if isinstance(paths, str) else list(paths))
+    session = spark
+    if split_bytes:
+        session = spark.newSession()
+        session.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
+        session.conf.set("spark.sql.files.openCostInBytes", str(split_bytes))
+    text = session.read.option("lineSep", "\n").text(paths if isinstance(paths, str) else list(paths))
     return text.select(F.col("_metadata.file_path").alias("path"),
                        F.col("_metadata.file_block_start").alias("start"),
                        F.col("_metadata.file_block_length").alias("length"),

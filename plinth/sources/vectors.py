@@ -20,10 +20,8 @@ SEPARATOR = " "
 def tag_vectors(lines: DataFrame, dim: int = 3) -> DataFrame:
     """Add ``fields`` and ``reason`` (null when accepted)."""
     t = with_fields(lines, SEPARATOR)
-    # An empty line is one empty field (not a line of separators only).
-    n = F.when(F.col("line") == "", F.lit(1)).otherwise(F.col("n_fields"))
     all_numbers = F.forall("fields", lambda x: is_number(x))
-    reason = (F.when(n != dim, F.lit("fields"))
+    reason = (F.when(F.col("n_fields") != dim, F.lit("fields"))
                .when(~all_numbers, F.lit("number")))
     return t.withColumn("reason", reason)
 

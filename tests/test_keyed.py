@@ -85,13 +85,14 @@ def test_sequential_keys_both_ways(spark):
                      sequential_number(sequential_key(F.col("i"))).alias("back")).collect()}
     assert got == {i: (k, i) for i, k in cases.items()}
     assert all(sequential_key_text(i) == k for i, k in cases.items())
-    bad = spark.createDataFrame([("Z00000001",), ("A0000001",), ("B00000001",), ("A00000000",)], "k string")
-    assert [r[0] for r in bad.select(sequential_number(F.col("k"))).collect()] == [None] * 4
+    bad = spark.createDataFrame([("Z00000001",), ("A0000001",), ("B00000001",), ("A00000000",),
+                                 ("A999999999999999999",), ("A9999999999999999999999",), ("\ufffd13823000000",)], "k string")
+    assert [r[0] for r in bad.select(sequential_number(F.col("k"))).collect()] == [None] * 7
 
 
 def test_key_range_audit_and_reads(spark):
     rows = [(sequential_key_text(i), None if i == 3 else f"c{i}") for i in range(10) if i not in (2, 5)]
-    rows.append(("junk", "x"))
+    rows += [("junk", "x"), ("A999999999999999999", "x")]
     table = spark.createDataFrame(rows, "row_key string, c string")
     audit = {r["i"]: (r["row_key"], r["reason"]) for r in K.key_range_audit(table).collect()}
     assert audit == {2: ("A00000003", "absent"), 3: ("A00000004", "null"), 5: ("A00000006", "absent")}

@@ -138,7 +138,7 @@ def test_rejects_and_typed_records(spark):
     df = lines_df(spark, rows)
     rej = {r["line"]: r["fields"] for r in T.trending_rejects(df).collect()}
     assert rej == {"d,18.01.02,23,Comedy,2018-01-28,30,4,4,0,False,False,": 11, "too,short": 2,
-                   "": 0, ",,,": 0, "a,18.01.02,10,Music,x,1.2K,n/a,-,NaN,yes,FALSE,US,extra": 13}
+                   "": 1, ",,,": 0, "a,18.01.02,10,Music,x,1.2K,n/a,-,NaN,yes,FALSE,US,extra": 13}
     typed = T.trending_records(lines_df(spark, ["a,18.01.02,x,M,p,1.2K,-5,,7,TRUE,no,US"]))
     r = typed.first()
     assert (r["category_id"], r["views"], r["likes"], r["dislikes"], r["comment_count"],
