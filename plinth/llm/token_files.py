@@ -9,73 +9,113 @@ none behind and the folder may lie on any file system Spark can write to.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from plinth.llm.text import NOT_SPACE, SLICE_BYTES, Texts, read, slices, split_words
+from plinth.llm.text import LOWER, NOT_SPACE, Texts, read, slices, split_words
 from plinth.llm.wavelet import TokenFile, pack
 from plinth.session import checkpoint_dir, work_path
 
 #: A file is closed once it holds so many ids; a longer document makes a longer file.
 FILE_TOKENS = 1 << 22
-#: Words whose ids a worker remembers.
+#: Pieces of words whose ids a worker remembers.
 REMEMBERED = 500_000
 #: Stands after the last byte of every file. Spark's writer ends a record with it.
 END_MARK = "\n"
+#: Text that is encoded at once, in bytes.
+ENCODED = 6 << 20
+#: Words of these characters are cut here: all visible ones of ASCII but ' (as in "it's") and < (as in special
+#: tokens), and the accented letters of Western Europe, which take two bytes, the first of them ACCENT.
+ACCENT = 0xC3
+PLAIN_WORD = re.compile(rb"(?:[!-&(-;=-~]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])+")
+#: Sort of each byte in plain words: 0 if none has it, else letter, digit or sign.
+LETTER, DIGIT, SIGN = 1, 2, 3
+SORT = np.array([0 if not PLAIN_WORD.fullmatch(bytes([b])) else LETTER if chr(b).isalpha() else DIGIT if chr(b).isdigit()
+                 else SIGN for b in range(256)], np.uint8)
+SECOND = np.array([bool(PLAIN_WORD.fullmatch(bytes([ACCENT, b]))) for b in range(256)])
+
+
+def sort_bytes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort of every byte of some words, and the bytes in lower case."""
+    sort, low = SORT[data], LOWER[data]
+    second = np.flatnonzero(data[:-1] == ACCENT) + 1
+    second = second[SECOND[data[second]]]
+    sort[second] = sort[second - 1] = LETTER
+    capital = second[data[second] < 0x9F]
+    low[capital] += 0x20
+    return sort, low
 
 
 class WordEncoder:
-    """Token ids of texts, by a tokenizer that never joins characters across ASCII white space.
+    """Token ids of texts, by a lower-casing tokenizer that never joins characters across white space.
 
-    Each distinct word goes through the tokenizer once and is remembered.
+    Plain words are cut here where the tokenizer cuts them: into runs of
+    letters, single digits and runs of signs. Each distinct piece goes through
+    its merges once. Words with other characters go through the whole
+    tokenizer, once too.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
         self.__setstate__(Tokenizer.from_file(path))
 
     def __getstate__(self):
         return self.tokenizer
 
     def __setstate__(self, tokenizer):
-        self.tokenizer = tokenizer
+        self.tokenizer, self.merges = tokenizer, tokenizer.model
+        self.spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self._forget()
 
     def _forget(self) -> None:
         self._number: dict[bytes, int] = {}
-        self._ids, self._ends = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)]
+        self._ids, self._ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def _learn(self, words: list[bytes]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words],
-                                                                 add_special_tokens=False)]
-        self._number.update(zip(words, range(len(self._number), len(self._number) + len(words))))
-        self._ids = [np.concatenate([*self._ids, np.array([i for ids in found for i in ids], np.uint32)])]
-        self._ends = [np.concatenate([*self._ends, self._ends[-1][-1] + np.cumsum([len(ids) for ids in found])])]
+    def _encode(self, piece: bytes) -> list[int]:
+        text = piece.decode("utf-8", "replace")
+        if PLAIN_WORD.fullmatch(piece):
+            return [token.id for token in self.merges.tokenize(text if text.isascii() else self.spell(text)[0][0])]
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _learn(self, pieces: list[bytes]) -> None:
+        found = [self._encode(piece) for piece in pieces]
+        self._number.update(zip(pieces, range(len(self._number), len(self._number) + len(pieces))))
+        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(found), np.uint32)])
+        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum([len(ids) for ids in found])])
 
     def __call__(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and where each text's ids begin."""
         starts, ends, bounds = split_words(texts)
         if not len(starts):
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
-        letters = np.append(0, np.cumsum(ends - starts)).astype(np.int64)
-        words = pa.Array.from_buffers(pa.large_binary(), len(starts), [
-            None, pa.py_buffer(letters), pa.py_buffer(texts.buf[NOT_SPACE[texts.buf]])]).dictionary_encode()
-        distinct = words.dictionary.to_pylist()
+        letters = np.append(0, np.cumsum(ends - starts))
+        data = texts.buf[NOT_SPACE[texts.buf]]
+        sort, low = sort_bytes(data)
+        plain = np.repeat(np.logical_and.reduceat(sort > 0, letters[:-1]), ends - starts)
+        data = np.where(plain, low, data)
+        cut = np.append(True, (sort[1:] != sort[:-1]) | (sort[1:] == DIGIT)) & plain
+        cut[letters[:-1]] = True
+        edge = np.append(np.flatnonzero(cut), len(data))
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(edge) - 1, [
+            None, pa.py_buffer(edge), pa.py_buffer(data)]).dictionary_encode()
+        distinct = pieces.dictionary.to_pylist()
         if len(self._number) > REMEMBERED:
             self._forget()
-        fresh = [word for word in distinct if word not in self._number]
-        if fresh:
-            self._learn(fresh)
-        number = np.array([self._number[word] for word in distinct])[words.indices.to_numpy()]
-        first = self._ends[0][number]
-        size = self._ends[0][number + 1] - first
-        edge = np.append(0, np.cumsum(size))
-        return self._ids[0][np.repeat(first - edge[:-1], size) + np.arange(edge[-1])], edge[bounds]
+        self._learn([piece for piece in distinct if piece not in self._number])
+        number = np.fromiter(map(self._number.__getitem__, distinct), np.int64)[pieces.indices.to_numpy()]
+        first = self._ends[number]
+        size = self._ends[number + 1] - first
+        place = np.append(0, np.cumsum(size))
+        return (self._ids[np.repeat(first - place[:-1], size) + np.arange(place[-1])],
+                place[np.searchsorted(edge, letters[bounds])])
 
 
 def with_end(ids: np.ndarray, bounds: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
@@ -104,7 +144,7 @@ def write_token_files(documents: DataFrame, encoder: WordEncoder, end: int, fold
             data = pack(np.concatenate([ids for ids, _, _ in held]), about.to_batches()[0])
             return pa.RecordBatch.from_arrays([pa.array([data], pa.binary())], ["file"])
 
-        for part in slices(batches, "text", min(SLICE_BYTES, file_tokens)):
+        for part in slices(batches, "text", min(ENCODED, file_tokens)):
             ids, lengths = with_end(*shared.value(part), end)
             held.append((ids, lengths, part.batch.select(["key"])))
             size += len(ids)

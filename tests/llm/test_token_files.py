@@ -39,7 +39,7 @@ def test_documents_read_back_equal_the_library(spark, scratch):
     library = Tokenizer.from_file(PATH)
     draw = random.Random(2)
     texts = [None, "", " ", "\n\n", "a b c", "é ́x É ΑΣ ς", "it's I'LL 'S", "<|endoftext|>x <|startoftext|>",
-             "a\x00b\x1cc\x85d", "漢字 😀 가각", "x" * 3000, "the river " * 60_000]
+             "a\x00b\x1cc\x85d", "ÀÖ×ØÞ÷ßÿ Ã\u0303 \xa0", "x1y22--z?É9", "漢字 😀 가각", "x" * 3000, "the river " * 60_000]
     texts += ["".join(draw.choice("ab theringon  'sÉé́漢 😀\n\t.,#1|<>") for _ in range(40)) for _ in range(300)]
     keys = [None, *random.Random(3).sample(range(-500, 500), len(texts) - 1)]
     rows = [(k, t, "clash") for k, t in zip(keys, texts)]
