@@ -22,6 +22,8 @@ from pyspark.sql.types import StructType
 from plinth.session import table_path
 
 SLICE_BYTES = 2 << 20
+#: Rows reach a Python worker in batches of about so many bytes.
+BATCH_BYTES = 4 << 20
 
 #: Bytes that separate words: space and the control characters 9 to 13.
 SPACES = b" \t\n\x0b\x0c\r"
@@ -88,6 +90,11 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYT
             first = last
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Let the session send texts to Python in small batches; by default they grow to 64 MB on either side."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def map_texts(df: DataFrame, columns: list[str], work: Callable[[Texts], pa.RecordBatch | dict],
               schema: str, text: str = "text", size: int = SLICE_BYTES) -> DataFrame:
     """Apply ``work`` to every slice of ``df``; it returns the output columns by name.
@@ -103,6 +110,7 @@ def map_texts(df: DataFrame, columns: list[str], work: Callable[[Texts], pa.Reco
             out = work(part)
             yield pa.RecordBatch.from_arrays([as_array(out[name], kind) for name, kind in kinds.items()], list(kinds))
 
+    small_batches(df.sparkSession)
     return df.select(*dict.fromkeys([*columns, text])).mapInArrow(run, schema)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from plinth.llm.text import LOWER, NOT_SPACE, Texts, read, slices, split_words
+from plinth.llm.text import LOWER, NOT_SPACE, Texts, read, slices, small_batches, split_words
 from plinth.llm.wavelet import TokenFile, pack
 from plinth.session import checkpoint_dir, work_path
 
@@ -132,6 +132,7 @@ def write_token_files(documents: DataFrame, encoder: WordEncoder, end: int, fold
     stand next to each other in any order. An empty table gives an empty folder.
     """
     spark = documents.sparkSession
+    small_batches(spark)
     shared = spark.sparkContext.broadcast(encoder)
 
     def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
