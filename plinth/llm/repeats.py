@@ -209,8 +209,20 @@ def _sorted_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield ranges(held)
 
 
+def owned_texts(documents: DataFrame, key: str) -> DataFrame:
+    """Texts with their key in a struct, which is never null.
+
+    Both joins with the texts therefore read them alike, and Spark shuffles
+    the texts once for the two.
+    """
+    return documents.select(F.struct(key).alias("owner"), "text")
+
+
 def repeated_ranges(documents: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Ranges of bytes that lie in a repeated passage: key, ranges (start, end, start, end ...)."""
+    """Ranges of bytes that lie in a repeated passage: owner, ranges (start, end, start, end ...).
+
+    ``owner`` is the key in a struct, as in :func:`owned_texts`.
+    """
     checkpoint_dir(documents.sparkSession)
     kind = documents.schema[key].dataType.simpleString()
 
@@ -226,9 +238,9 @@ def repeated_ranges(documents: DataFrame, key: str = "doc_id") -> DataFrame:
     # One run of each content goes to the suffix arrays; equal runs are repeated as a whole.
     mixed = (shared.where("differ or inner").groupBy("piece", "content")
              .agg(F.count("*").alias("copies"), F.min(F.struct("key", "start", "size")).alias("one")))
-    wanted = mixed.groupBy(F.col("one.key").alias("key")).agg(
+    wanted = mixed.groupBy(F.struct(F.col("one.key").alias(key)).alias("owner")).agg(
         F.collect_list(F.struct("one.start", "one.size", "piece", "content")).alias("runs"))  # at most one text's runs
-    texts = documents.select(F.col(key).alias("key"), "text").join(wanted, "key")
+    texts = owned_texts(documents, key).join(wanted, "owner")
 
     def spell(batches):
         for part in slices(batches, "text"):
@@ -248,7 +260,7 @@ def repeated_ranges(documents: DataFrame, key: str = "doc_id") -> DataFrame:
     whole = shared.where("not differ and not inner").select("key", "start", copied.alias("ranges"))
     return (whole.union(partial).where("size(ranges) > 0")
             .select("key", F.transform("ranges", lambda x: x + F.col("start")).alias("ranges"))
-            .groupBy("key").agg(F.flatten(F.collect_list("ranges")).alias("ranges")).withColumnRenamed("key", key))
+            .groupBy(F.struct(F.col("key").alias(key)).alias("owner")).agg(F.flatten(F.collect_list("ranges")).alias("ranges")))
 
 
 def remove_repeats(documents: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -258,7 +270,8 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id") -> DataFrame:
     null text is empty; a text shorter than a passage keeps every byte.
     """
     kind = documents.schema[key].dataType.simpleString()
-    texts = documents.select(key, "text").join(repeated_ranges(documents, key), key, "left")
+    texts = (owned_texts(documents, key).join(repeated_ranges(documents, key), "owner", "left")
+             .select(F.col("owner")[key].alias(key), "text", "ranges"))
 
     def work(part: Texts) -> dict:
         out = {"n_removed": [], "n_spans": [], "kept_sha256": [], "removed": []}

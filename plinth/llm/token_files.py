@@ -89,7 +89,7 @@ class WordEncoder:
         found = [self._encode(piece) for piece in pieces]
         self._number.update(zip(pieces, range(len(self._number), len(self._number) + len(pieces))))
         self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(found), np.uint32)])
-        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum([len(ids) for ids in found])])
+        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum([len(ids) for ids in found], dtype=np.int64)])
 
     def __call__(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and where each text's ids begin."""

@@ -55,6 +55,13 @@ def test_documents_read_back_equal_the_library(spark, scratch):
         start += len(ids)
 
 
+def test_texts_of_known_words():
+    encode = token_files.WordEncoder(PATH)
+    part = next(token_files.slices(iter([pa.RecordBatch.from_pydict({"text": ["the river", None, "river"]})]), "text"))
+    first, again = encode(part), encode(part)
+    assert first[0].tolist() == again[0].tolist() and first[1].tolist() == again[1].tolist() == [0, 2, 2, 3]
+
+
 def test_no_documents(spark, scratch):
     token_files.write_token_files(spark.createDataFrame([], "doc_id long, text string"), token_files.WordEncoder(PATH), 2,
                                   f"{scratch}/none")
