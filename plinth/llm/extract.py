@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plinth.llm.text import Texts, map_texts, read
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|[^<]+|<", re.S)
+#: A comment, a tag or text. What is not closed reaches to the end of the page, so each character is read once.
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)
+    |<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))|[^>])*+)(?:>|\Z)|[^<]+|<""", re.S | re.X)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 #: Elements whose text is not shown, or is never an article.
@@ -31,11 +33,14 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small "
                    "span strike strong sub sup time tt u var".split())
 ARTICLE = frozenset(["article", "main"])
-#: Words in class names, ids and roles that mark parts other than the article.
+#: Words in class names, ids and roles that mark parts other than the article. All words of a name must be of these or
+#: of SHAPES: "cookie-notice" and "sidebar-left" are marks, "has-cookie-notice", "ad-free" and "related-work" are not.
 MARKS = frozenset("ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
                   "cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice overlay popup "
                   "promo promoted recommended related replies share sharing sidebar social sponsor sponsored subscribe "
                   "toolbar widget".split())
+SHAPES = frozenset("area bar block bottom box container content footer header inner item items left links list main outer panel "
+                   "right section slot thread title top wrap wrapper".split())
 
 
 @dataclass
@@ -44,9 +49,10 @@ class Element:
 
     tag: str
     parent: Element | None
-    path: str
+    path: int
     skipped: bool
     article: Element | None
+    form: Element | None = None
 
 
 @dataclass
@@ -58,10 +64,21 @@ class Block:
     text: str = ""
 
 
+def is_marked(attributes: str) -> bool:
+    """Whether a class name, id or role says that an element is not part of the article."""
+    for found in NAMES.finditer(attributes):
+        for name in (found[1] or found[2] or found[3] or "").lower().split():
+            words = set(re.findall("[a-z]+", name))
+            if words & MARKS and words <= MARKS | SHAPES:
+                return True
+    return False
+
+
 def parse(html: str) -> list[Block]:
     """Text blocks of a page in order. Missing and stray end tags are put up with."""
-    root = Element("", None, "", False, None)
+    root = Element("", None, 0, False, None)
     here, block, blocks, at = root, Block(root), [], 0
+    elements, paths = [], {}
     depth = {"": 1}
 
     def close(element: Element) -> None:
@@ -83,8 +100,7 @@ def parse(html: str) -> list[Block]:
         tag = token[2].lower() if token[2] else None
         if tag is None:
             if token[0][0] != "<" or token[0] == "<":
-                if not (here.skipped and not block.parts):
-                    block.parts.append(token[0])
+                block.parts.append(token[0])
             continue
         if tag == "br":
             block.parts.append(" ")
@@ -104,24 +120,29 @@ def parse(html: str) -> list[Block]:
                     element = element.parent
                 if element.tag == "p" or element.tag == tag:
                     close(element)
-            names = {w for m in NAMES.finditer(token[3]) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-            skipped = here.skipped or tag in SKIPPED or tag not in ("html", "body") and bool(names & MARKS)
+            skipped = tag in SKIPPED or tag not in ("html", "body", *ARTICLE) and is_marked(token[3])
             if tag == "header" and here.article is None:
                 skipped = True
-            path = here.path if tag in INLINE else f"{here.path}/{tag}"[-500:]
-            here = Element(tag, here, path, skipped, here.article)
+            path = here.path if tag in INLINE else paths.setdefault((here.path, tag), len(paths) + 1)
+            here = Element(tag, here, path, skipped, here.article, here.form)
+            elements.append(here)
             if tag in ARTICLE:
                 here.article = here
+            if tag in ARTICLE or tag == "h1":  # a form around the page is no part of it to leave out
+                while here.form:
+                    here.form.skipped = False
+                    here.form = here.form.parent.form
+            if tag == "form":
+                here.form = here
             depth[tag] = depth.get(tag, 0) + 1
             if tag in RAW:
                 end = re.compile(rf"</{tag}\b", re.I).search(html, at)
-                if not here.skipped:
-                    block = Block(here, [html[at:end.start() if end else len(html)]])
-                    blocks.append(block)
                 at = end.start() if end else len(html)
         if tag not in INLINE:
             block = Block(holder())
     blocks.append(block)
+    for element in elements:  # parents come first
+        element.skipped |= element.parent.skipped
     for block in blocks:
         block.text = " ".join(unescape("".join(block.parts)).split())
     return [block for block in blocks if block.text]

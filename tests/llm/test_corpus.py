@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -181,6 +182,18 @@ def test_main_text_of_a_page():
         <div class="ad">Buy it now.</div><article><h1>A &amp; B</h1><p>First <b>bold</b> line.<br>Next,
         one.<p>Second.</article><div id="comments"><p>Nice, very nice article indeed.</p></div><footer>Foot</footer>"""
     assert extract.main_text(page) == "A & B\n\nFirst bold line. Next, one.\n\nSecond."
+    article = "<article><h1>On rivers</h1><p>The river runs past old stone walls, while grey birds turn.</p></article>"
+    want = "On rivers\n\nThe river runs past old stone walls, while grey birds turn."
+    for wrapper in ("div class='page with-sidebar'", "div class='has-cookie-notice'", "div class='ad-free'", "form id=f",
+                    "form><div><form", "p it's"):
+        assert extract.main_text(f"<body><div class='sidebar-left'>Aside.</div><{wrapper}>{article}</{wrapper.split()[0]}>") == want
+    section = "<section class='related-work'><p>Others wrote about rivers too.</p></section></article>"
+    assert extract.main_text(article.replace("</article>", section)) == want + "\n\nOthers wrote about rivers too."
+    assert extract.main_text(article + "<form><label>Name</label></form><div class='comments-list'>Nice.</div>") == want
+    began = time.monotonic()
+    for part in ("<a ", "<!", "<a '", "<a =\"", "<b>", "<b><div>", "<!--", "<script "):
+        extract.main_text(part * (300_000 // len(part)))
+    assert time.monotonic() - began < 20
     assert extract.main_text("") == "" and extract.main_text("<nav>x</nav>") == ""
 
 
