@@ -4,28 +4,49 @@ from __future__ import annotations
 
 import numpy as np
 
-HIDDEN = 24
-#: Steps of truncated backpropagation, and texts trained side by side.
-WINDOW, LANES = 16, 64
+HIDDEN = 16
+#: Steps of truncated backpropagation, and stretches of text trained side by side.
+WINDOW, LANES = 16, 256
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=-1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=-1, keepdims=True))
+def _softmax(x: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Log-probability of entry ``at`` of each row; e to the power of all entries, and its sum. ``x`` is overwritten."""
+    x -= x.max(axis=1, keepdims=True)
+    row = np.arange(len(x))
+    chosen = x[row, at]
+    np.exp(x, out=x)
+    total = x.sum(axis=1)
+    return chosen - np.log(total), x, total
+
+
+def _slope(x: np.ndarray, total: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """Gradient of the loss over ``size`` predictions, from what :func:`_softmax` returned."""
+    x *= (1 / (total * size))[:, None]
+    x[np.arange(len(x)), at] -= x.dtype.type(1 / size)
+    return x
+
+
+def _add_rows(out: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
+    """Add each of ``rows`` to row ``at`` of ``out``; positions may repeat."""
+    order = np.argsort(at, kind="stable")
+    first = np.flatnonzero(np.diff(at[order], prepend=-1))
+    out[at[order[first]]] += np.add.reduceat(rows[order], first, axis=0)
 
 
 class GatedModel:
     """Predicts token t + 1 from tokens up to t. Token 0 starts a text.
 
     Tokens 0 .. size - 1 are dealt to classes of ``width`` neighbours; a
-    prediction is that of the class times that of the token within it.
+    prediction is that of the class times that of the token within it. Before
+    any training it predicts about the shares that ``counts`` has.
     """
 
-    def __init__(self, size: int, seed: int = 7):
+    def __init__(self, counts: np.ndarray, seed: int = 7):
+        size = len(counts)
         self.width = max(2, int(np.ceil(np.sqrt(size))))
         self.classes = -(-size // self.width)
         draw = np.random.default_rng(seed)
@@ -36,7 +57,25 @@ class GatedModel:
         spare = self.classes * self.width - size
         if spare:
             self.p["wb"][-1, self.width - spare:] = -1e9
+        share = np.zeros(self.classes * self.width)
+        share[:size] = (counts + 0.1) / (counts + 0.1).sum()
+        share = share.reshape(self.classes, self.width)
+        self.p["cb"] += np.log(share.sum(axis=1))
+        self.p["wb"] += np.log(np.maximum(share, 1e-30) / share.sum(axis=1, keepdims=True))
         self.p = {k: v.astype(np.float32) for k, v in self.p.items()}
+        self.moments = [{k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2)]
+        self.turn = 0
+
+    def weights(self) -> np.ndarray:
+        """All weights as one array."""
+        return np.concatenate([v.ravel() for v in self.p.values()])
+
+    def load(self, weights: np.ndarray) -> None:
+        """Take over weights as :meth:`weights` returns them."""
+        at = 0
+        for k, v in self.p.items():
+            self.p[k] = weights[at:at + v.size].reshape(v.shape).astype(np.float32)
+            at += v.size
 
     def step(self, token: np.ndarray, state: np.ndarray):
         """New state, and what the backward pass needs."""
@@ -49,12 +88,15 @@ class GatedModel:
     def log_chance(self, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Natural log-probability of each target after each state."""
         kind, place = targets // self.width, targets % self.width
-        out = _log_softmax(states @ self.p["c"] + self.p["cb"])[np.arange(len(targets)), kind]
         order = np.argsort(kind, kind="stable")
-        ends = np.searchsorted(kind[order], np.arange(self.classes + 1))
+        states, kind, place = states[order], kind[order], place[order]
+        found = _softmax(states @ self.p["c"] + self.p["cb"], kind)[0]
+        ends = np.searchsorted(kind, np.arange(self.classes + 1))
         for k in np.flatnonzero(np.diff(ends)):
-            own = order[ends[k]:ends[k + 1]]
-            out[own] += _log_softmax(states[own] @ self.p["w"][k].T + self.p["wb"][k])[np.arange(len(own)), place[own]]
+            own = slice(ends[k], ends[k + 1])
+            found[own] += _softmax(states[own] @ self.p["w"][k].T + self.p["wb"][k], place[own])[0]
+        out = np.empty_like(found)
+        out[order] = found
         return out
 
     def gradient(self, tokens: np.ndarray, targets: np.ndarray, state: np.ndarray):
@@ -66,20 +108,27 @@ class GatedModel:
             state, cache = self.step(token, np.where((token == 0)[:, None], 0, state).astype(np.float32))
             kept.append(cache)
             states.append(state)
-        flat, goal = np.concatenate(states), targets.ravel()
-        kind, place, row = goal // self.width, goal % self.width, np.arange(goal.size)
-        by_class = _log_softmax(flat @ p["c"] + p["cb"])
-        within = _log_softmax(np.einsum("mh,msh->ms", flat, p["w"][kind]) + p["wb"][kind])
-        loss = -(by_class[row, kind] + within[row, place]).mean()
-        d_class, d_within = np.exp(by_class), np.exp(within)
-        d_class[row, kind] -= 1
-        d_within[row, place] -= 1
-        d_class /= goal.size
-        d_within /= goal.size
+        goal = targets.ravel()
+        order = np.argsort(goal, kind="stable")
+        flat, goal = np.concatenate(states)[order], goal[order]
+        kind, place = goal // self.width, goal % self.width
+        found, *by_class = _softmax(flat @ p["c"] + p["cb"], kind)
+        loss = -found.sum()
+        d_class = _slope(*by_class, kind, goal.size)
         grad["c"], grad["cb"] = flat.T @ d_class, d_class.sum(axis=0)
-        np.add.at(grad["w"], kind, d_within[:, :, None] * flat[:, None, :])
-        np.add.at(grad["wb"], kind, d_within)
-        d_states = (d_class @ p["c"].T + np.einsum("ms,msh->mh", d_within, p["w"][kind])).reshape(len(tokens), -1, h)
+        d_flat = d_class @ p["c"].T
+        ends = np.searchsorted(kind, np.arange(self.classes + 1))
+        for k in np.flatnonzero(np.diff(ends)):
+            own = slice(ends[k], ends[k + 1])
+            found, *within = _softmax(flat[own] @ p["w"][k].T + p["wb"][k], place[own])
+            loss -= found.sum()
+            d_within = _slope(*within, place[own], goal.size)
+            grad["w"][k], grad["wb"][k] = d_within.T @ flat[own], d_within.sum(axis=0)
+            d_flat[own] += d_within @ p["w"][k]
+        d_states = np.empty_like(d_flat)
+        d_states[order] = d_flat
+        d_states = d_states.reshape(len(tokens), -1, h)
+        d_inputs = []
         later = np.zeros_like(state)
         for (token, before, z, r, inner, new), d in zip(reversed(kept), d_states[::-1]):
             d = d + later
@@ -88,29 +137,32 @@ class GatedModel:
             d_u = np.concatenate([d_gate, d_new * r], axis=1)
             grad["b"] += (d_new * r).sum(axis=0)
             grad["u"] += before.T @ d_u
-            np.add.at(grad["x"], token, np.concatenate([d_gate, d_new], axis=1))
+            d_inputs.append(np.concatenate([d_gate, d_new], axis=1))
             later = np.where((token == 0)[:, None], 0, d * z + d_u @ p["u"].T)
-        return grad, loss, state
-
-    def fit(self, stream: np.ndarray, rate: float = 0.01) -> list[float]:
-        """One pass of Adam over a token stream in which every text begins with token 0."""
-        length = (len(stream) - 1) // LANES
-        if length < 1:
-            return []
-        tokens = stream[:length * LANES].reshape(LANES, length).T
-        targets = stream[1:length * LANES + 1].reshape(LANES, length).T
+        _add_rows(grad["x"], tokens[::-1].ravel(), np.concatenate(d_inputs))
+        return grad, loss / goal.size, state
+
+    def fit(self, stream: np.ndarray, rate: float) -> list[float]:
+        """One pass of Adam over a token stream in which every text begins with token 0.
+
+        The stream is cut into ``LANES`` stretches of equal length; the last
+        one is filled up from the start of the stream. Returns the losses.
+        """
+        length = -(-(len(stream) - 1) // LANES)
+        stream = np.resize(stream, LANES * length + 1)
+        tokens, targets = stream[:-1].reshape(LANES, length).T, stream[1:].reshape(LANES, length).T
         state = np.zeros((LANES, HIDDEN), np.float32)
-        first = {k: np.zeros_like(v) for k, v in self.p.items()}
-        second = {k: np.zeros_like(v) for k, v in self.p.items()}
+        first, second = self.moments
         losses = []
-        for turn, at in enumerate(range(0, length, WINDOW), 1):
+        for at in range(0, length, WINDOW):
             grad, loss, state = self.gradient(tokens[at:at + WINDOW], targets[at:at + WINDOW], state)
             losses.append(float(loss))
-            pace = rate * (1 - 0.9 * at / length)
+            self.turn += 1
+            pace, scale = rate / (1 - 0.9 ** self.turn), 1 / (1 - 0.99 ** self.turn)
             for k, g in grad.items():
                 first[k] += 0.1 * (g - first[k])
                 second[k] += 0.01 * (g * g - second[k])
-                self.p[k] -= pace * (first[k] / (1 - 0.9 ** turn)) / (np.sqrt(second[k] / (1 - 0.99 ** turn)) + 1e-6)
+                self.p[k] -= pace * first[k] / (np.sqrt(second[k] * scale) + 1e-6)
         return losses
 
     def score(self, tokens: np.ndarray, bounds: np.ndarray, block: int = 16_384) -> np.ndarray:

@@ -1,32 +1,35 @@
 """Log-probability of whole documents under a unigram and a recurrent model.
 
-Word counts cover all training documents. Frequent words reach the tasks as a
-table of bounded size, rare words are joined with their counts. The recurrent
-model predicts the most frequent words and a stand-in for all others; the
+Word counts and the recurrent model cover all training documents, each whole.
+Frequent words reach the tasks as a table of bounded size, rare words are
+joined with their counts. The recurrent model is trained in tasks: each one runs
+over its own texts, then the weights of all tasks are averaged. It predicts the most frequent words and a stand-in for all others; the
 stand-in's probability is shared out among them by the unigram model, so the
 result is a probability of the text itself.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from copy import deepcopy
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plinth.llm.gru import GatedModel
-from plinth.llm.text import Hasher, Texts, fold, map_texts, read, slices, split_words
+from plinth.llm.text import Hasher, Texts, fold, map_texts, read, slices, small_batches, split_words
 from plinth.llm.toxicity import lookup
 from plinth.session import checkpoint_dir
 
 #: Words that the recurrent model predicts by name. Token 0 is the end of a text, 1 any other word.
-VOCABULARY = 2_000
+VOCABULARY = 1_000
 #: A word is frequent if it makes up more than one in so many tokens, so there are at most so many.
 FREQUENT = 500_000
-#: Training reads at most so many documents, none longer than so many characters.
-SAMPLE_DOCUMENTS = 3_000
-SAMPLE_CHARACTERS = 10_000
+#: Pace of training in each round. A round takes its share of the documents; then the weights are averaged.
+RATES = (0.02, 0.02, 0.01)
 #: Texts that run through the recurrent model side by side, in bytes.
 SIDE_BY_SIDE = 6 << 20
 
@@ -63,8 +66,35 @@ class WordModel:
         return np.log10((count + 0.1) / (self.tokens + 0.1 * (self.distinct + 1)))
 
 
+def fit_round(documents: DataFrame, words: np.ndarray, token: np.ndarray, gated: GatedModel, rate: float) -> None:
+    """Train ``gated`` on all texts of ``documents``: every partition on its own, then the mean by tokens read.
+
+    The weights have a fixed size and are added up in a tree of tasks, so few copies reach the driver.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(gated)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, read_tokens = deepcopy(shared.value), 0
+        for part in slices(batches, "text"):
+            hashes, bounds = word_hashes(part)
+            at, known = lookup(words, hashes)
+            named = np.where(known, token[at] if len(token) else 1, 1)
+            stream = np.concatenate([np.zeros(1, np.int64), np.insert(named, bounds[1:], 0)])
+            own.fit(stream, rate)
+            read_tokens += len(stream) - 1
+        if read_tokens:
+            weights = np.append(own.weights().astype(np.float64), 1.0) * read_tokens
+            yield pa.RecordBatch.from_arrays([pa.array([weights.tobytes()], pa.binary())], ["weights"])
+
+    small_batches(documents.sparkSession)
+    sums = (documents.select("text").mapInArrow(work, "weights binary").rdd.map(lambda row: np.frombuffer(row.weights))
+            .treeAggregate(np.zeros(1), np.add, np.add, depth=4))
+    if sums[-1]:
+        gated.load(sums[:-1] / sums[-1])
+
+
 def train(documents: DataFrame, counts: DataFrame, key: str = "doc_id") -> WordModel:
-    """Fit the recurrent model on a sample of at most ``SAMPLE_DOCUMENTS`` documents."""
+    """Fit the recurrent model on all documents; ``counts`` are their words. Without documents it stays untrained."""
     texts = documents.select(F.lit(1)).count()
     total = counts.agg(F.sum("n").alias("n"), F.count("*").alias("v")).first()
     tokens, distinct = (total.n or 0) + texts, total.v + (texts > 0)
@@ -75,18 +105,14 @@ def train(documents: DataFrame, counts: DataFrame, key: str = "doc_id") -> WordM
     token = np.ones(len(words), np.int64)
     top = np.lexsort((words, -n))[:VOCABULARY]
     token[top] = np.arange(len(top)) + 2
-    model = WordModel(words, n, token, GatedModel(len(top) + 2), tokens, distinct, 0.0)
+    shares = np.concatenate([[texts, tokens - texts - n[top].sum()], n[top]])
+    model = WordModel(words, n, token, GatedModel(shares), tokens, distinct, 0.0)
     named = (10 ** model.chance(n[top])).sum() + 10 ** model.chance(texts)
-    model.other = float(np.log10(max(1e-12, 1 - named)))
-    chosen = (documents.select(key).orderBy(F.xxhash64(key), key).limit(SAMPLE_DOCUMENTS))
-    sample = (documents.join(F.broadcast(chosen), key, "left_semi").where(F.length("text") <= SAMPLE_CHARACTERS)
-              .select("text").toArrow().combine_chunks())
-    stream = [np.zeros(1, np.int64)]
-    for part in slices(iter(sample.to_batches()), "text"):
-        hashes, bounds = word_hashes(part)
-        at, known = lookup(words, hashes)
-        stream.append(np.insert(np.where(known, token[at] if len(token) else 1, 1), bounds[1:], 0))
-    model.gated.fit(np.concatenate(stream))
+    model.other = float(np.log10(max(1e-12, 1 - named))) if tokens else 0.0
+    top = np.sort(top)
+    for turn, rate in enumerate(RATES):
+        share = documents.where(F.pmod(F.xxhash64(key), F.lit(len(RATES))) == turn)
+        fit_round(share, words[top], token[top], model.gated, rate)
     return model
 
 

@@ -221,7 +221,7 @@ def test_length_alone_makes_no_document_toxic(spark):
 
 
 def test_gated_model_gradient_and_scores():
-    model = gru.GatedModel(11)
+    model = gru.GatedModel(np.arange(11))
     model.p = {k: v.astype(np.float64) for k, v in model.p.items()}
     draw = np.random.default_rng(0)
     tokens, targets = draw.integers(0, 11, (5, 3)), draw.integers(0, 11, (5, 3))
@@ -245,3 +245,42 @@ def test_scores_of_odd_texts(spark):
     got = {r.doc_id: r for r in language_model.score(documents, counts, model, documents.count()).collect()}
     assert got[0].n_tokens == got[1].n_tokens == 1 and got[0].base_score == got[1].base_score
     assert all(r.score < 0 and r.n_known == r.n_tokens for r in got.values())
+
+
+def test_every_text_trains_the_model_and_base_scores_equal_plain_counts(spark):
+    order = {w: VOCABULARY[(i * 7 + 3) % len(VOCABULARY)] for i, w in enumerate(VOCABULARY)}
+
+    def chain(seed, words):
+        """Text in which each word mostly decides the next, so that context pays."""
+        draw, word, out = random.Random(seed), VOCABULARY[seed % len(VOCABULARY)], []
+        for _ in range(words):
+            out.append(word)
+            word = order[word] if draw.random() < 0.9 else draw.choice(VOCABULARY)
+        return " ".join(out)
+
+    learned = table(spark, [*ODD, *(chain(i, 400) for i in range(299)), chain(299, 60_000)]).repartition(3)
+    unseen = [None, "", "The unheard river river", *(chain(i, 300) for i in range(300, 320))]
+    counts = language_model.count_words(learned).checkpoint()
+    model = language_model.train(learned, counts)
+    got = {r.doc_id: r for r in language_model.score(table(spark, unseen), counts, model, learned.count()).collect()}
+
+    def words(text):
+        return SPACED.findall("".join(c.lower() if c.isascii() else c for c in text or ""))
+
+    plain = collections.Counter(w for r in learned.collect() for w in words(r.text))
+    plain["\n"] = learned.count()  # the end of each text
+    total = sum(plain.values())
+    for i, text in enumerate(unseen):
+        tokens = [*words(text), "\n"]
+        base = sum(np.log10((plain[w] + 0.1) / (total + 0.1 * (len(plain) + 1))) for w in tokens)
+        assert got[i].base_score == pytest.approx(base)
+        assert (got[i].n_tokens, got[i].n_known) == (len(tokens), sum(plain[w] > 0 for w in tokens))
+    assert sum(got[i].score for i in range(3, 23)) > 0.9 * sum(got[i].base_score for i in range(3, 23))
+
+
+def test_language_model_of_an_empty_table(spark):
+    documents = table(spark, ["a"]).limit(0)
+    counts = language_model.count_words(documents).checkpoint()
+    model = language_model.train(documents, counts)
+    assert language_model.score(documents, counts, model, 0).count() == 0
+    assert language_model.score(table(spark, ["a b", None]), counts, model, 0).where("score < 0").count() == 2
