@@ -1,5 +1,5 @@
 """Vector jobs: validate numeric text into a dense vector table with
-consecutive ids, and cluster it."""
+consecutive ids, cluster it, and find each vector's nearest others."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plinth.operators.kmeans import kmeans
+from plinth.operators.neighbours import nearest
 from plinth.operators.sequence import with_dense_ids
 from plinth.session import work_path
 from plinth.sources.lines import load_lines
@@ -14,6 +15,7 @@ from plinth.sources.vectors import vector_records, vector_rejects
 
 K = 5
 MAX_ROUNDS = 50
+NEIGHBOURS = 5
 
 
 def prepare_vectors(lines: DataFrame, dim: int = 3, partitions: int | None = None,
@@ -46,9 +48,14 @@ def write_vectors(vectors: DataFrame, path: str, mode: str = "errorifexists") ->
     return int(obs.get["written"])
 
 
+def finite_vectors(vectors: DataFrame) -> DataFrame:
+    """Vectors without NaN or infinite features."""
+    return vectors.where(F.forall("features", lambda x: ~F.isnan(x) & (F.abs(x) < float("inf"))))
+
+
 def vector_kmeans(vectors: DataFrame, k: int = K, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """k-means over the finite vectors; initial centers are the k smallest ids."""
-    finite = vectors.where(F.forall("features", lambda x: ~F.isnan(x) & (F.abs(x) < float("inf"))))
+    finite = finite_vectors(vectors)
     initial = [list(r["features"]) for r in finite.orderBy("id").limit(k).collect()]
     if not initial:
         spark = vectors.sparkSession
@@ -87,3 +94,14 @@ def vector_kmeans_job(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_path(spark, "vectors")
     write_vectors(prepare_vectors(_lines(spark, data_dir)), path)
     return vector_kmeans(spark.read.parquet(path))
+
+
+def nearest_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepare the vector table, then list the five nearest others of every finite vector.
+
+    Vectors far from their neighbours are outliers; those at distance 0 or
+    close to it are copies that would weigh on a clustering.
+    """
+    path = work_path(spark, "vectors")
+    write_vectors(prepare_vectors(_lines(spark, data_dir)), path)
+    return nearest(finite_vectors(spark.read.parquet(path)), NEIGHBOURS)
