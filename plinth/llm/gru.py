@@ -7,6 +7,26 @@ import numpy as np
 HIDDEN = 16
 #: Steps of truncated backpropagation, and stretches of text trained side by side.
 WINDOW, LANES = 16, 256
+#: Up to so many multiplications BLAS works on a single thread. More threads only wait for each other here.
+SMALL = 1 << 18
+
+
+def _product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a @ b`` by small blocks of rows."""
+    rows = max(1, SMALL // b.size)
+    even = len(a) // rows * rows
+    out = np.empty((len(a), b.shape[1]), np.result_type(a, b))
+    np.matmul(a[:even].reshape(-1, rows, a.shape[1]), b, out=out[:even].reshape(-1, rows, b.shape[1]))
+    np.matmul(a[even:], b, out=out[even:])
+    return out
+
+
+def _crossed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a.T @ b`` by small blocks of rows."""
+    rows = max(1, SMALL // (a.shape[1] * b.shape[1]))
+    even = len(a) // rows * rows
+    blocks = np.matmul(a[:even].reshape(-1, rows, a.shape[1]).transpose(0, 2, 1), b[:even].reshape(-1, rows, b.shape[1]))
+    return blocks.sum(axis=0) + a[even:].T @ b[even:]
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -79,7 +99,7 @@ class GatedModel:
 
     def step(self, token: np.ndarray, state: np.ndarray):
         """New state, and what the backward pass needs."""
-        h, x, u = HIDDEN, self.p["x"][token], state @ self.p["u"]
+        h, x, u = HIDDEN, self.p["x"][token], _product(state, self.p["u"])
         gate = _sigmoid(x[:, :2 * h] + u[:, :2 * h])
         z, r, inner = gate[:, :h], gate[:, h:], u[:, 2 * h:] + self.p["b"]
         new = np.tanh(x[:, 2 * h:] + r * inner)
@@ -90,11 +110,11 @@ class GatedModel:
         kind, place = targets // self.width, targets % self.width
         order = np.argsort(kind, kind="stable")
         states, kind, place = states[order], kind[order], place[order]
-        found = _softmax(states @ self.p["c"] + self.p["cb"], kind)[0]
+        found = _softmax(_product(states, self.p["c"]) + self.p["cb"], kind)[0]
         ends = np.searchsorted(kind, np.arange(self.classes + 1))
         for k in np.flatnonzero(np.diff(ends)):
             own = slice(ends[k], ends[k + 1])
-            found[own] += _softmax(states[own] @ self.p["w"][k].T + self.p["wb"][k], place[own])[0]
+            found[own] += _softmax(_product(states[own], self.p["w"][k].T) + self.p["wb"][k], place[own])[0]
         out = np.empty_like(found)
         out[order] = found
         return out
@@ -112,19 +132,19 @@ class GatedModel:
         order = np.argsort(goal, kind="stable")
         flat, goal = np.concatenate(states)[order], goal[order]
         kind, place = goal // self.width, goal % self.width
-        found, *by_class = _softmax(flat @ p["c"] + p["cb"], kind)
+        found, *by_class = _softmax(_product(flat, p["c"]) + p["cb"], kind)
         loss = -found.sum()
         d_class = _slope(*by_class, kind, goal.size)
-        grad["c"], grad["cb"] = flat.T @ d_class, d_class.sum(axis=0)
-        d_flat = d_class @ p["c"].T
+        grad["c"], grad["cb"] = _crossed(flat, d_class), d_class.sum(axis=0)
+        d_flat = _product(d_class, p["c"].T)
         ends = np.searchsorted(kind, np.arange(self.classes + 1))
         for k in np.flatnonzero(np.diff(ends)):
             own = slice(ends[k], ends[k + 1])
-            found, *within = _softmax(flat[own] @ p["w"][k].T + p["wb"][k], place[own])
+            found, *within = _softmax(_product(flat[own], p["w"][k].T) + p["wb"][k], place[own])
             loss -= found.sum()
             d_within = _slope(*within, place[own], goal.size)
-            grad["w"][k], grad["wb"][k] = d_within.T @ flat[own], d_within.sum(axis=0)
-            d_flat[own] += d_within @ p["w"][k]
+            grad["w"][k], grad["wb"][k] = _crossed(d_within, flat[own]), d_within.sum(axis=0)
+            d_flat[own] += _product(d_within, p["w"][k])
         d_states = np.empty_like(d_flat)
         d_states[order] = d_flat
         d_states = d_states.reshape(len(tokens), -1, h)
@@ -136,9 +156,9 @@ class GatedModel:
             d_gate = np.concatenate([d * (before - new) * z * (1 - z), d_new * inner * r * (1 - r)], axis=1)
             d_u = np.concatenate([d_gate, d_new * r], axis=1)
             grad["b"] += (d_new * r).sum(axis=0)
-            grad["u"] += before.T @ d_u
+            grad["u"] += _crossed(before, d_u)
             d_inputs.append(np.concatenate([d_gate, d_new], axis=1))
-            later = np.where((token == 0)[:, None], 0, d * z + d_u @ p["u"].T)
+            later = np.where((token == 0)[:, None], 0, d * z + _product(d_u, p["u"].T))
         _add_rows(grad["x"], tokens[::-1].ravel(), np.concatenate(d_inputs))
         return grad, loss / goal.size, state
 
