@@ -22,6 +22,8 @@ from pyspark.sql.types import StructType
 from plinth.session import table_path
 
 SLICE_BYTES = 2 << 20
+#: ``map_texts`` works on smaller slices, as a worker keeps several times as much memory afterwards.
+MAP_BYTES = 512 << 10
 #: Rows reach a Python worker in batches of about so many bytes.
 BATCH_BYTES = 4 << 20
 
@@ -96,7 +98,7 @@ def small_batches(spark: SparkSession) -> None:
 
 
 def map_texts(df: DataFrame, columns: list[str], work: Callable[[Texts], pa.RecordBatch | dict],
-              schema: str, text: str = "text", size: int = SLICE_BYTES) -> DataFrame:
+              schema: str, text: str = "text", size: int = MAP_BYTES) -> DataFrame:
     """Apply ``work`` to every slice of ``df``; it returns the output columns by name.
 
     Only ``columns`` and the text are read, so other columns of ``df`` may
@@ -154,7 +156,7 @@ class Hasher:
 
     def __init__(self, buf: np.ndarray):
         size = len(buf) + 1
-        self.up, self.down = _powers(max(SLICE_BYTES + 1, 1 << (size - 1).bit_length()))
+        self.up, self.down = _powers(max(2 * MAP_BYTES, 1 << (size - 1).bit_length()))
         self.sums = np.zeros(size, np.uint64)
         np.cumsum(_CODES[buf] * self.up[:size - 1], out=self.sums[1:])
 

@@ -25,6 +25,8 @@ SAMPLE_CHARACTERS = 40_000_000
 LEAST_TOXIC, LEAST_LIFT = 3, 3.0
 #: Besides whole words, features are word beginnings of these many bytes.
 BEGINNINGS = (4, 5, 6, 7)
+#: Steps of the fit, and how far the first ones go.
+ROUNDS, RATE = 300, 0.3
 SENTENCE_END = np.array([chr(b) in ".!?\n" for b in range(256)])
 
 
@@ -76,57 +78,80 @@ def noisy_or(scores: np.ndarray, text: np.ndarray, count: int) -> np.ndarray:
     return -np.expm1(np.bincount(text, none, count))
 
 
-def fit(samples: list[tuple[Texts, np.ndarray]], rounds: int = 300, rate: float = 0.3) -> ToxicityModel:
-    """Fit sentence weights from document labels by full-batch AdaGrad."""
-    parts = [(sentence_features(texts), np.asarray(labels)) for texts, labels in samples]
-    documents = sum(len(y) for _, y in parts)
-    label = np.concatenate([y for _, y in parts]) if parts else np.zeros(0)
-    toxic = max(1.0, label.sum())
-    clean = max(1.0, documents - label.sum())
-    hits = [np.zeros(0, np.uint64)]
-    for part, y in parts:
-        own = part.text[part.owner]
-        guilty = y[own] == 1
-        pair = mix(part.feature[guilty] ^ mix(own[guilty].astype(np.uint64)))
-        hits.append(part.feature[guilty][np.unique(pair, return_index=True)[1]])
-    found, seen = np.unique(np.concatenate(hits), return_counts=True)
-    found, seen = found[seen >= LEAST_TOXIC], seen[seen >= LEAST_TOXIC]
-    other = np.zeros(len(found))
-    for part, y in parts:
-        at, known = lookup(found, part.feature)
-        own = part.text[part.owner[known]]
-        pair = np.unique(at[known][y[own] == 0] * len(y) + own[y[own] == 0])
-        other += np.bincount(pair // len(y), minlength=len(found))
-    features = found[seen / toxic >= LEAST_LIFT * (other + 0.5) / clean]
-    owner, feature, text, sentences, first = [], [], [], 0, 0
-    for part, y in parts:
-        at, known = lookup(features, part.feature)
-        telling, own = np.unique(part.owner[known], return_inverse=True)
-        owner.append(own + sentences)
-        feature.append(at[known])
-        text.append(part.text[telling] + first)
-        sentences += len(telling)
-        first += len(y)
-    if not sentences:
-        return ToxicityModel(features, np.zeros(len(features)), -8.0)
-    owner, feature, text = map(np.concatenate, (owner, feature, text))
-    weights, bias = np.zeros(len(features)), -6.0
-    past, past_bias = np.full(len(features), 1e-3), 1e-3
-    for _ in range(rounds):
+def feature_counts(texts: Texts, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Features of one slice, and how many toxic and how many clean texts have each."""
+    part = sentence_features(texts)
+    feature, place = np.unique(part.feature, return_inverse=True)
+    pair = np.unique(place * len(texts) + part.text[part.owner])
+    guilty = toxic[pair % len(texts)] == 1
+    place = pair // len(texts)
+    return feature, np.bincount(place[guilty], minlength=len(feature)), np.bincount(place[~guilty], minlength=len(feature))
+
+
+def choose_features(feature: np.ndarray, toxic: np.ndarray, clean: np.ndarray, label: np.ndarray) -> np.ndarray:
+    """Features that tell toxic texts from clean ones, sorted; a feature may have counts from several slices."""
+    found, place = np.unique(feature, return_inverse=True)
+    toxic, clean = np.bincount(place, toxic, len(found)), np.bincount(place, clean, len(found))
+    share = toxic / max(1.0, label.sum())
+    other = (clean + 0.5) / max(1.0, len(label) - label.sum())
+    return found[(toxic >= LEAST_TOXIC) & (share >= LEAST_LIFT * other)]
+
+
+def telling_words(texts: Texts, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every occurrence of one of ``features`` in a slice: text, sentence, and place in ``features``."""
+    part = sentence_features(texts)
+    at, known = lookup(features, part.feature)
+    owner = part.owner[known]
+    return part.text[owner], owner, at[known]
+
+
+def fit_weights(features: np.ndarray, documents: int, label: np.ndarray, text: np.ndarray, sentence: np.ndarray,
+                feature: np.ndarray) -> ToxicityModel:
+    """Fit sentence weights from document labels by full-batch AdaGrad.
+
+    The last four arrays have one entry per occurrence of a feature: the label
+    and number of its text, its sentence within the text, and the feature's place.
+    """
+    weights = np.zeros(len(features))
+    if not len(feature):
+        return ToxicityModel(features, weights, -8.0)
+    order = np.lexsort((feature, sentence, text))
+    label, text, sentence, feature = (x[order] for x in (label, text, sentence, feature))
+    fresh = np.ones(len(text), bool)
+    fresh[1:] = (text[1:] != text[:-1]) | (sentence[1:] != sentence[:-1])
+    owner, sentences = np.cumsum(fresh) - 1, int(fresh.sum())
+    first, text = np.unique(text[fresh], return_index=True, return_inverse=True)[1:]
+    label = label[fresh][first]
+    bias, past, past_bias = -6.0, np.full(len(features), 1e-3), 1e-3
+    for _ in range(ROUNDS):
         logits = bias + np.bincount(owner, weights[feature], sentences)
-        none = np.bincount(text, -np.logaddexp(0, logits), documents)
+        none = np.bincount(text, -np.logaddexp(0, logits))
         chance = np.clip(-np.expm1(none), 1e-9, 1 - 1e-9)
         pull = np.where(label == 1, -(1 - chance) / chance, 1.0) / documents
         slope = pull[text] / (1 + np.exp(-logits))
         grad = np.bincount(feature, slope[owner], len(features)) + 1e-6 * weights
         past += grad ** 2
-        weights -= rate * grad / np.sqrt(past)
+        weights -= RATE * grad / np.sqrt(past)
         slope_bias = slope.sum()
         past_bias += slope_bias ** 2
-        bias -= rate * slope_bias / np.sqrt(past_bias)
+        bias -= RATE * slope_bias / np.sqrt(past_bias)
     return ToxicityModel(features, weights, float(bias))
 
 
+def fit(samples: list[tuple[Texts, np.ndarray]]) -> ToxicityModel:
+    """Fit a model to texts at hand: slices, each with the labels of its texts."""
+    if not samples:
+        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -8.0)
+    label = np.concatenate([toxic for _, toxic in samples])
+    features = choose_features(*map(np.concatenate, zip(*(feature_counts(*sample) for sample in samples))), label)
+    found, first = [], 0
+    for texts, _ in samples:
+        text, sentence, feature = telling_words(texts, features)
+        found.append((label[text + first], text + first, sentence, feature))
+        first += len(texts)
+    return fit_weights(features, len(label), *map(np.concatenate, zip(*found)))
+
+
 def lookup(known: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Place of each value in the sorted array ``known``, and whether it is there."""
     if not len(known):
@@ -140,17 +165,37 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENT
 
     ``documents`` has doc_id and text, ``labels`` doc_id and toxic. Rows with
     a null label are not learned from. Long texts are chosen like short ones;
-    the sample ends with the text that reaches ``SAMPLE_CHARACTERS``.
+    the sample ends with the text that reaches ``SAMPLE_CHARACTERS``. Tasks
+    read the texts; only counts and places of telling features are gathered.
     """
     chosen = (labels.where("toxic in (0, 1)").select("doc_id", "toxic").dropDuplicates(["doc_id"])
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
     found = documents.select("doc_id", "text", F.xxhash64("doc_id").alias("place")).join(F.broadcast(chosen), "doc_id")
-    sizes = found.select("place", F.coalesce(F.length("text"), F.lit(0)).alias("size")).orderBy("place").toArrow()
-    size = sizes["size"].to_numpy().astype(np.int64)
-    places = sizes["place"].to_numpy()[np.cumsum(size) - size < SAMPLE_CHARACTERS]
-    rows = (found.where(F.col("place") <= int(places.max(initial=-2**63))).select("text", F.col("toxic").cast("long").alias("toxic"))
-            .toArrow().combine_chunks())
-    return fit([(part, part.batch.column("toxic").to_numpy()) for part in slices(iter(rows.to_batches()), "text")])
+    toxic = F.col("toxic").cast("long").alias("toxic")
+    sizes = (found.select("place", F.coalesce(F.length("text"), F.lit(0)).alias("size"), toxic)
+             .orderBy("place").toArrow())
+    size, places = sizes["size"].to_numpy().astype(np.int64), sizes["place"].to_numpy()
+    last = int(places[np.cumsum(size) - size < SAMPLE_CHARACTERS].max(initial=-2**63))
+    label = sizes["toxic"].to_numpy()[places <= last]
+    rows = found.where(F.col("place") <= last).select("text", toxic, F.monotonically_increasing_id().alias("number"))
+
+    def count(texts: Texts) -> dict:
+        feature, guilty, clean = feature_counts(texts, texts.batch.column("toxic").to_numpy())
+        return {"feature": feature.view(np.int64), "guilty": guilty, "clean": clean}
+
+    counts = (map_texts(rows, ["toxic"], count, "feature long, guilty long, clean long")
+              .groupBy("feature").agg(F.sum("guilty").alias("guilty"), F.sum("clean").alias("clean"))
+              .where(F.col("guilty") >= LEAST_TOXIC).toArrow())
+    features = choose_features(counts["feature"].to_numpy().view(np.uint64), counts["guilty"].to_numpy(),
+                               counts["clean"].to_numpy(), label)
+
+    def tell(texts: Texts) -> dict:
+        text, sentence, feature = telling_words(texts, features)
+        return {"toxic": texts.batch.column("toxic").to_numpy()[text], "sentence": sentence, "feature": feature,
+                "number": texts.batch.column("number").to_numpy()[text]}
+
+    words = map_texts(rows, ["toxic", "number"], tell, "toxic long, number long, sentence long, feature long").toArrow()
+    return fit_weights(features, len(label), *(words[name].to_numpy() for name in ("toxic", "number", "sentence", "feature")))
 
 
 def score(documents: DataFrame, model: ToxicityModel, key: str = "doc_id") -> DataFrame:

@@ -6,6 +6,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -220,6 +221,24 @@ def test_length_alone_makes_no_document_toxic(spark):
     assert toxicity.score(documents.where("doc_id = 40"), model).first().score < 0.01
 
 
+def test_toxicity_learns_in_tasks_what_it_learns_from_texts_at_hand(spark):
+    # Made-up texts; "grobble" stands for an offensive word.
+    texts = [f"{prose(i, 200)}. " * 20 + "you grobble" * (i % 2) for i in range(200)]
+    documents = table(spark, [*texts, None, ""])
+    documents = documents.union(documents.where("doc_id < 4")).repartition(5).localCheckpoint()
+    labels = spark.createDataFrame([(i, i % 2) for i in range(202)], "doc_id long, toxic int")
+    tracemalloc.start()
+    model = toxicity.train(documents, labels)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < sum(map(len, texts)) / 2  # neither the texts nor their words are gathered
+    rows = documents.select("doc_id", "text").toArrow().combine_chunks().to_batches()
+    near = toxicity.fit([(part, part.batch.column("doc_id").to_numpy() % 2) for part in toxicity.slices(iter(rows), "text")])
+    assert len(model.features) and (model.features == near.features).all()
+    assert model.weights == pytest.approx(near.weights) and model.bias == pytest.approx(near.bias)
+    assert not len(toxicity.train(documents, labels.limit(0)).features)
+
+
 def test_gated_model_gradient_and_scores():
     model = gru.GatedModel(np.arange(11))
     model.p = {k: v.astype(np.float64) for k, v in model.p.items()}
